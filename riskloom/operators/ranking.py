@@ -5,22 +5,32 @@ one task. ``global_rank`` instead range-partitions the rows by the ordering
 (bounds from sampling, so partitions are balanced), sorts inside each
 partition, and numbers rows as "rows in earlier partitions + position in
 this partition". The per-partition counts are a table with one row per
-partition, the only thing broadcast. The partition count is fixed explicitly,
-so adaptive coalescing cannot change the numbering between the two branches.
+partition, the only thing broadcast.
+
+Range bounds come from sampling, and a shuffled input has no fixed row order,
+so two evaluations of the same range partitioning may cut differently. The
+partition id and in-partition position are therefore computed in one pass and
+stored (``barrier``) before the counts are taken from the stored rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.files import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "rank",
+    partitions: int | None = None,
+    barrier: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``name``: 1-based position in ``order`` with no gaps.
 
@@ -36,7 +46,9 @@ def global_rank(
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_id"), _ROW_BITS))
         .withColumn("_local", F.col("_row_id") - F.shiftleft(F.col("_part"), _ROW_BITS) + F.lit(1))
+        .drop("_row_id")
     )
+    ordered = barrier(ordered, "ranked_rows")
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -48,7 +60,7 @@ def global_rank(
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_row_id", "_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset")
     )
 
 

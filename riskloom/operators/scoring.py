@@ -20,7 +20,7 @@ are one-row aggregates broadcast back to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ from riskloom.operators.stats import (
     group_mean_std,
 )
 
+# A lineage cut applied between stages: (frame, stage name) -> equivalent frame.
+Barrier = Callable[[DataFrame, str], DataFrame]
+
 DEFAULT_WEIGHTS = (40.0, 30.0, 20.0, 10.0)
 UPCODING_FACTOR = 2.5
 FLAG_QUANTILE = 0.92
@@ -92,9 +95,18 @@ def volume_features(df: DataFrame, entity: str = "provider_id") -> DataFrame:
     return df.join(volumes, on=entity, how="left")
 
 
-def risk_indicators(current: DataFrame) -> DataFrame:
-    """The four indicators (and their statistics) for each current claim."""
-    df = duplicate_flag(clean_amounts(current))
+def _no_barrier(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def risk_indicators(current: DataFrame, barrier: Barrier = _no_barrier) -> DataFrame:
+    """The four indicators (and their statistics) for each current claim.
+
+    ``barrier(df, name)`` is applied to the cleaned claims before the two
+    statistics are taken from them; pass ``materialize`` to compute the
+    claims once instead of once per statistic.
+    """
+    df = barrier(duplicate_flag(clean_amounts(current)), "current_claims")
     df = category_features(df)
     return volume_features(df)
 
@@ -130,16 +142,29 @@ def flag_top_quantile(
     )
 
 
-def score_claims(current: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, q: float = FLAG_QUANTILE) -> DataFrame:
-    """Full scoring chain: current claims in, claims plus the nine score columns out."""
+def score_claims(
+    current: DataFrame,
+    weights: Sequence[float] = DEFAULT_WEIGHTS,
+    q: float = FLAG_QUANTILE,
+    barrier: Barrier = _no_barrier,
+    keep_raw: bool = False,
+) -> DataFrame:
+    """Full scoring chain: current claims in, claims plus the nine score columns out.
+
+    ``barrier`` cuts the plan before the statistics and again before the two
+    whole-table barriers (score range, quantile), so each is computed from
+    stored indicator rows instead of re-running the joins.
+    """
     base_cols = [c for c in current.columns if c not in SCORE_COLUMNS]
-    df = raw_risk_score(risk_indicators(current), weights)
+    df = barrier(raw_risk_score(risk_indicators(current, barrier), weights), "claim_indicators")
     df = flag_top_quantile(minmax_score(df), "risk_score", q)
-    return df.select(*base_cols, *SCORE_COLUMNS)
+    extra = ["raw_score"] if keep_raw else []
+    return df.select(*base_cols, *SCORE_COLUMNS, *extra)
 
 
-def risk_scores(current: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
+def risk_scores(
+    current: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, barrier: Barrier = _no_barrier
+) -> DataFrame:
     """Per claim the raw weighted score and its normalised 0-100 value."""
-    return minmax_score(raw_risk_score(risk_indicators(current), weights)).select(
-        "claim_id", "raw_score", "risk_score"
-    )
+    df = barrier(raw_risk_score(risk_indicators(current, barrier), weights), "claim_indicators")
+    return minmax_score(df).select("claim_id", "raw_score", "risk_score")

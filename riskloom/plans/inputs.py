@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.current import current_claims
 from riskloom.operators.scoring import clean_amounts, score_claims
 from riskloom.sources import read_claims
+from riskloom.sources.files import materialize
 
 
 def load_current_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +26,9 @@ def load_clean_current_claims(spark: SparkSession, tables_dir: str) -> DataFrame
     return clean_amounts(load_current_claims(spark, tables_dir))
 
 
-def load_scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored current claims, as one lazy plan."""
-    return score_claims(load_current_claims(spark, tables_dir))
+def load_scored_claims(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
+    """Scored current claims; the claims and indicators are stored once in the work folder."""
+    return score_claims(load_current_claims(spark, tables_dir), barrier=materialize, keep_raw=keep_raw)
 
 
 # Current claims in DuckDB: latest delivery per claim id, NaN amounts as null.

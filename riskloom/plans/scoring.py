@@ -30,7 +30,7 @@ from riskloom.plans.inputs import (
     with_scored,
 )
 from riskloom.session import run_dir
-from riskloom.sources.files import write_table, write_text_file
+from riskloom.sources.files import materialize, write_table, write_text_file
 
 SCORE_CLAIMS_COLUMNS = [
     "claim_id",
@@ -218,7 +218,7 @@ FROM scored_claims, m"""
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted raw risk score of each claim and its 0-100 normalised value."""
-    return ops.risk_scores(load_current_claims(spark, tables_dir))
+    return ops.risk_scores(load_current_claims(spark, tables_dir), barrier=materialize)
 
 
 RISK_SCORES_SQL = with_scored("SELECT claim_id, raw_score, risk_score FROM scored_claims")

@@ -76,3 +76,19 @@ def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True)
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV report back with every column as text."""
     return spark.read.option("header", True).csv(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared work folder and read it back.
+
+    This is the lineage cut used between whole-table barriers: later stages
+    read a columnar table (pruned to the columns they need) instead of
+    recomputing the plan, and a lost executor re-reads files rather than
+    re-running the shuffles that produced them.
+    """
+    from riskloom.session import run_dir
+
+    spark = df.sparkSession
+    path = run_dir(spark, name) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
