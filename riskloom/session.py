@@ -3,8 +3,9 @@
 Jobs that must write tables (scored claims, models, dashboard files) or cut
 lineage write under a folder that every executor can reach. That folder is
 taken from the session: ``spark.riskloom.workDir`` when set, otherwise the
-cluster's ``spark.checkpoint.dir``. Nothing here invents a machine-local
-folder; callers that run locally (tests) set the checkpoint folder themselves.
+cluster's ``spark.checkpoint.dir``, otherwise a folder inside the session's
+table warehouse (``spark.sql.warehouse.dir``), which a cluster keeps on shared
+storage. Nothing here invents a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -41,17 +42,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for written tables and models.
-
-    Raises when the session names neither ``spark.riskloom.workDir`` nor a
-    checkpoint folder, rather than falling back to a local temporary folder.
-    """
+    """Shared folder for written tables and models (see the module docstring)."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     found = checkpoint_dir(spark)
     if found:
         return found.rstrip("/") + "/riskloom"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/riskloom-work"
     raise RuntimeError(
         "No shared work folder: set spark.checkpoint.dir (or "
         f"{WORK_DIR_CONF}) on the session."
