@@ -50,45 +50,64 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _evaluate_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The optimiser substitutes a projected expression into every filter and
+    projection that uses it, so a costly parse referenced many times would be
+    re-run for each reference. A one-row ``inline`` generator is a boundary it
+    does not inline through.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach parsed fields, ``skip`` and ``reason`` (null for a valid line) to each raw line."""
-    bare = F.regexp_replace(F.col("line"), "^\ufeff", "")
-    parts = F.split(F.col("line"), _FIELD_SPLIT, -1)
-    staged = lines.withColumn("_bare", bare).withColumn("_parts", parts)
-    fields = {name: _field(F.col("_parts")[i]) for i, name in enumerate(CLAIM_COLUMNS)}
-    staged = staged.select(
-        "*", *[F.when(F.size("_parts") == 10, expr).alias(f"_f_{name}") for name, expr in fields.items()]
+    raw = ["file_name", "line_no", "line"]
+    parts = _evaluate_once(lines, raw, {"_parts": F.split(F.col("line"), _FIELD_SPLIT, -1)})
+    fields = _evaluate_once(
+        parts,
+        raw,
+        {
+            "_n": F.size("_parts"),
+            **{f"_f_{name}": F.when(F.size("_parts") == 10, _field(F.col("_parts")[i]))
+               for i, name in enumerate(CLAIM_COLUMNS)},
+        },
     )
     f = {name: F.col(f"_f_{name}") for name in CLAIM_COLUMNS}
-    date_ok = f["claim_date"].rlike(_DATE) & F.try_to_date(f["claim_date"], "yyyy-MM-dd").isNotNull()
+    parsed_date = F.try_to_date(f["claim_date"], "yyyy-MM-dd")
+    date_ok = f["claim_date"].rlike(_DATE) & parsed_date.isNotNull()
     count_ok = f["submission_count"].rlike(_COUNT) & (
-        F.coalesce(F.col("_f_submission_count").try_cast("int"), F.lit(0)) >= 1
+        F.coalesce(f["submission_count"].try_cast("int"), F.lit(0)) >= 1
     )
     reason = (
-        F.when(F.size("_parts") != 10, F.lit("field_count"))
+        F.when(F.col("_n") != 10, F.lit("field_count"))
         .when(f["claim_id"] == "", F.lit("missing_claim_id"))
         .when(~f["claim_amount"].rlike(_AMOUNT), F.lit("bad_claim_amount"))
         .when(~date_ok, F.lit("bad_claim_date"))
         .when(~count_ok, F.lit("bad_submission_count"))
         .when(~f["is_fraud_ground_truth"].isin("", "0", "1"), F.lit("bad_fraud_verdict"))
     )
-    skip = (F.trim(F.col("line")) == "") | (F.trim(F.col("_bare")) == CLAIM_FILE_HEADER)
-    return staged.withColumn("skip", skip).withColumn("reason", F.when(~skip, reason)).select(
-        "file_name",
-        "line_no",
-        "line",
-        "skip",
-        "reason",
-        _blank_to_null(f["claim_id"]).alias("claim_id"),
-        _blank_to_null(f["provider_id"]).alias("provider_id"),
-        _blank_to_null(f["provider_category"]).alias("provider_category"),
-        _blank_to_null(f["drug_code"]).alias("drug_code"),
-        f["claim_amount"].try_cast("double").alias("claim_amount"),
-        F.try_to_date(f["claim_date"], "yyyy-MM-dd").alias("claim_date"),
-        _blank_to_null(f["patient_id"]).alias("patient_id"),
-        f["submission_count"].try_cast("int").alias("submission_count"),
-        _blank_to_null(f["region"]).alias("region"),
-        _blank_to_null(f["is_fraud_ground_truth"]).try_cast("int").alias("is_fraud_ground_truth"),
+    bare = F.regexp_replace(F.col("line"), "^\ufeff", "")
+    skip = (F.trim(F.col("line")) == "") | (F.trim(bare) == CLAIM_FILE_HEADER)
+    return _evaluate_once(
+        fields,
+        raw,
+        {
+            "skip": skip,
+            "reason": F.when(~skip, reason),
+            "claim_id": _blank_to_null(f["claim_id"]),
+            "provider_id": _blank_to_null(f["provider_id"]),
+            "provider_category": _blank_to_null(f["provider_category"]),
+            "drug_code": _blank_to_null(f["drug_code"]),
+            "claim_amount": f["claim_amount"].try_cast("double"),
+            "claim_date": parsed_date,
+            "patient_id": _blank_to_null(f["patient_id"]),
+            "submission_count": f["submission_count"].try_cast("int"),
+            "region": _blank_to_null(f["region"]),
+            "is_fraud_ground_truth": _blank_to_null(f["is_fraud_ground_truth"]).try_cast("int"),
+        },
     )
 
 
