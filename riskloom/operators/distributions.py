@@ -49,9 +49,11 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
     """Gaussian kernel density on ``grid`` points over [min, max], scaled to bin counts.
 
     Bandwidth is ``s * n^(-1/5)`` (Scott's rule, s the sample std). Values are
-    first counted per distinct value, then one aggregate computes all grid
-    points at once (``grid`` sums in one pass), so no value-by-grid pairs are
-    materialised. No rows when fewer than two values or a zero std.
+    first counted per distinct value; each distinct value then contributes to
+    the fixed ``grid`` points through a generator that feeds a partial
+    aggregate in the same stage, so the expansion is never stored or shuffled
+    and only ``grid`` rows per task reach the final sum. No rows when fewer
+    than two values or a zero std.
     """
     spark: SparkSession = df.sparkSession
     values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
@@ -64,20 +66,14 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
         return spark.createDataFrame([], schema)
     h = s * n ** (-1.0 / 5.0)
     step = (hi - lo) / (grid - 1)
-    xs = [lo + j * step for j in range(grid)]
     inv = 1.0 / (2.0 * h * h)
     scale = ((hi - lo) / bins) / (h * math.sqrt(2.0 * math.pi))
+    x = F.lit(float(lo)) + F.col("point").cast("double") * F.lit(float(step))
     distinct = values.groupBy("_v").agg(F.count(F.lit(1)).cast("double").alias("_c"))
-    sums = [
-        F.sum(F.col("_c") * F.exp(-((F.lit(x) - F.col("_v")) ** 2) * F.lit(inv))).alias(f"p{j}")
-        for j, x in enumerate(xs)
-    ]
-    row = distinct.agg(*sums)
-    points = row.select(F.posexplode(F.array(*[F.col(f"p{j}") for j in range(grid)])).alias("point", "_sum"))
-    return points.select(
-        F.col("point").cast("int").alias("point"),
-        (F.lit(float(lo)) + F.col("point").cast("double") * F.lit(float(step))).alias("x"),
-        (F.col("_sum") * F.lit(scale)).alias("density"),
+    spread = distinct.select("_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
+    sums = spread.groupBy("point").agg(F.sum(F.col("_c") * F.exp(-((x - F.col("_v")) ** 2) * F.lit(inv))).alias("_sum"))
+    return sums.select(
+        F.col("point").cast("int").alias("point"), x.alias("x"), (F.col("_sum") * F.lit(scale)).alias("density")
     ).orderBy("point")
 
 

@@ -33,10 +33,15 @@ def _rate(x: float | None) -> float | None:
 
 
 def split_feature_matrix(
-    spark: SparkSession, tables_dir: str, test_size: float = ops.TEST_SIZE, seed: int = ops.SEED
+    spark: SparkSession,
+    tables_dir: str,
+    test_size: float = ops.TEST_SIZE,
+    seed: int = ops.SEED,
+    scored: DataFrame | None = None,
 ) -> DataFrame:
     """Labelled feature rows with their holdout assignment, stored once."""
-    matrix = ops.feature_matrix(load_scored_claims(spark, tables_dir))
+    scored = load_scored_claims(spark, tables_dir) if scored is None else scored
+    matrix = materialize(ops.feature_matrix(scored), "feature_matrix")
     return materialize(ops.stratified_holdout(matrix, test_size, seed), "split_features")
 
 
@@ -152,13 +157,14 @@ def train_fraud_classifier_run(
 ) -> tuple[str, DataFrame]:
     """Train on the split, save the model, write metrics and holdout predictions; return (folder, row)."""
     out = run_dir(spark, "fraud_classifier")
-    split = split_feature_matrix(spark, tables_dir, test_size, seed)
+    scored = materialize(load_scored_claims(spark, tables_dir), "scored_claims")
+    split = split_feature_matrix(spark, tables_dir, test_size, seed, scored)
     model, _ = _fit_on_training_rows(split)
     save_model(model, f"{out}/model")
     predictions = ops.predict(model, split.filter(F.col("in_holdout") == 1), keep=("claim_id", "label"))
     write_table(predictions, f"{out}/holdout_predictions")
     held = holdout_metrics(spark.read.parquet(f"{out}/holdout_predictions"))
-    rules = rule_effectiveness_frame(load_scored_claims(spark, tables_dir)).first()
+    rules = rule_effectiveness_frame(scored).first()
     document = {
         "holdout": {
             "n_test": held["n_test"],
