@@ -124,7 +124,7 @@ def _scaling_stage(stats: ScalerStats) -> SQLTransformer:
 
 
 def fit_classifier(
-    train: DataFrame, stats: ScalerStats, max_iter: int = 1000, tol: float = 1e-9, label: str = "label"
+    train: DataFrame, stats: ScalerStats, max_iter: int = 1000, tol: float = 1e-6, label: str = "label"
 ) -> PipelineModel:
     """Fit the class-weighted L2 logistic regression on ``train`` (raw feature columns + label)."""
     weights = class_weights(train, label).select(F.col("label").alias(label), "weight")
