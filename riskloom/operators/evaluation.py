@@ -5,18 +5,20 @@ Counts come from one aggregate with conditional counts, so empty cells of
 the confusion matrix are 0 rather than missing.
 
 The exact ROC curve and AUC work on per-score counts: rows are first counted
-per (group, distinct score), with map-side combining, and the running sums
-run over that count table. Its size is bounded by the score domain (for
-six-decimal probabilities, at most 1,000,001 values per group), not by the
-number of scored rows. ``binned_roc_auc`` bounds it further with fixed bins.
+per (group, distinct score), with map-side combining, and running totals over
+that count table are taken with range partitions and per-partition offsets,
+so no group has to fit in one task. ``binned_roc_auc`` bounds the count table
+by fixed score bins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import safe_ratio
+from riskloom.operators.ranking import global_rank, running_totals
+from riskloom.operators.sequence import previous_in_order
 
 
 def confusion_counts(df: DataFrame, group: str = "model_version") -> DataFrame:
@@ -106,36 +108,36 @@ def score_counts(df: DataFrame, group: str = "model_version", score: str = "scor
 
 
 def roc_curve(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
-    """ROC points per group with collinear intermediate points dropped, after a (0, 0) point."""
+    """ROC points per group with collinear intermediate points dropped, after a (0, 0) point.
+
+    With scores in descending order, tp and fp are running totals of the
+    per-score counts. The second difference of tp at a score equals the
+    positives at the next lower score minus those at this score (likewise fp),
+    so a point is kept when its counts differ from the next lower score's, or
+    when it is the highest or lowest score of its group.
+    """
     counts = score_counts(df, group, score)
-    totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    desc = Window.partitionBy(group).orderBy(F.col(score).desc())
-    running = desc.rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select(
-        group,
-        score,
-        F.sum("pos").over(running).alias("tp"),
-        F.sum("neg").over(running).alias("fp"),
+    totals = counts.groupBy(group).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max(score).alias("_top")
+    ).filter((F.col("P") > 0) & (F.col("N") > 0))
+    cum = running_totals(counts, [group], [F.col(score).desc()], ["pos", "neg"])
+    lower = previous_in_order(cum, [group], [score], ["pos", "neg"], prefix="_lower_")
+    kept = lower.join(totals, group).filter(
+        (F.col(score) == F.col("_top"))
+        | F.col("_lower_pos").isNull()
+        | (F.col("_lower_pos") != F.col("pos"))
+        | (F.col("_lower_neg") != F.col("neg"))
     )
-    second = lambda c: F.lag(c).over(desc) - 2 * F.col(c) + F.lead(c).over(desc)  # second difference
-    flagged = cum.select(
-        "*",
-        F.lag("tp").over(desc).isNull().alias("_first"),
-        F.lead("tp").over(desc).isNull().alias("_last"),
-        (second("tp") != 0).alias("_bend_tp"),
-        (second("fp") != 0).alias("_bend_fp"),
-    )
-    kept = flagged.filter(
-        F.col("_first") | F.col("_last") | F.coalesce(F.col("_bend_tp") | F.col("_bend_fp"), F.lit(False))
-    ).join(totals, group).filter((F.col("P") > 0) & (F.col("N") > 0))
-    points = kept.select(
+    ranked = global_rank(kept, [F.col(group).asc(), F.col(score).desc()], name="_rank")
+    first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+    points = ranked.join(first, group).select(
         group,
-        F.row_number().over(Window.partitionBy(group).orderBy(F.col(score).desc())).cast("int").alias("point"),
-        (F.col("fp") / F.col("N")).alias("fpr"),
-        (F.col("tp") / F.col("P")).alias("tpr"),
+        (F.col("_rank") - F.col("_first") + 1).cast("int").alias("point"),
+        (F.col("cum_neg") / F.col("N")).alias("fpr"),
+        (F.col("cum_pos") / F.col("P")).alias("tpr"),
         F.col(score).cast("double").alias("threshold"),
     )
-    origin = totals.filter((F.col("P") > 0) & (F.col("N") > 0)).select(
+    origin = totals.select(
         group,
         F.lit(0).alias("point"),
         F.lit(0.0).alias("fpr"),
@@ -146,12 +148,17 @@ def roc_curve(df: DataFrame, group: str = "model_version", score: str = "score")
 
 
 def roc_auc(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
-    """Exact AUC per group: P(positive scored above negative), ties counting half."""
+    """Exact AUC per group: P(positive scored above negative), ties counting half.
+
+    Each distinct score's negatives win against the positives scored above it
+    (a running total in descending score order) and tie with half of the
+    positives at the same score.
+    """
     counts = score_counts(df, group, score)
-    above = Window.partitionBy(group).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("_pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    won = F.col("neg").cast("double") * (F.col("_pos_above").cast("double") + F.col("pos").cast("double") / 2.0)
-    agg = pairs.groupBy(group).agg(
+    cum = running_totals(counts, [group], [F.col(score).desc()], ["pos"])
+    above = F.col("cum_pos") - F.col("pos")
+    won = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0)
+    agg = cum.groupBy(group).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(won).alias("_won")
     )
     return agg.select(

@@ -73,3 +73,47 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     order = list(order)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    prefix: str = "cum_",
+    partitions: int | None = None,
+    barrier: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
+    """Add ``prefix + v``: the sum of ``v`` over the rows up to and including this one,
+    in ``order`` within each ``keys`` group.
+
+    Rows are range-partitioned on (keys, order), so one large group is spread
+    over many tasks. Each task sums its own rows in order; the totals of each
+    (partition, group) pair then give every partition the sum carried in from
+    earlier partitions of the same group.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    key_cols = [F.col(k) for k in keys]
+    staged = (
+        df.repartitionByRange(partitions, *key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_row_id"), _ROW_BITS))
+    )
+    staged = barrier(staged, "running_rows")
+    upto = Window.partitionBy("_part", *keys).orderBy("_row_id").rowsBetween(Window.unboundedPreceding, 0)
+    local = staged
+    for v in values:
+        local = local.withColumn("_local_" + v, F.sum(v).over(upto))
+    totals = staged.groupBy("_part", *keys).agg(*[F.sum(v).alias("_t_" + v) for v in values])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *keys, *[F.coalesce(F.sum("_t_" + v).over(before), F.lit(0)).alias("_o_" + v) for v in values]
+    )
+    out = local.join(offsets, ["_part", *keys])
+    for v in values:
+        out = out.withColumn(prefix + v, F.col("_o_" + v) + F.col("_local_" + v))
+    drop = ["_row_id", "_part", *[p + v for v in values for p in ("_local_", "_o_")]]
+    return out.drop(*drop)
