@@ -6,19 +6,21 @@ the confusion matrix are 0 rather than missing.
 
 The exact ROC curve and AUC work on per-score counts: rows are first counted
 per (group, distinct score), with map-side combining, and running totals over
-that count table are taken with range partitions and per-partition offsets,
-so no group has to fit in one task. ``binned_roc_auc`` bounds the count table
-by fixed score bins.
+that count table are taken in one ordered window per group when the table's
+measured size is within a limit, and otherwise over range partitions with
+per-partition offsets, so no unbounded group has to fit in one task.
+``binned_roc_auc`` bounds the count table by fixed score bins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import safe_ratio
 from riskloom.operators.ranking import global_rank, running_totals
 from riskloom.operators.sequence import previous_in_order
+from riskloom.sources.files import materialize
 
 
 def confusion_counts(df: DataFrame, group: str = "model_version") -> DataFrame:
@@ -107,32 +109,69 @@ def score_counts(df: DataFrame, group: str = "model_version", score: str = "scor
     )
 
 
-def roc_curve(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
+# Largest per-group count table ordered in a single task; beyond it the running
+# totals are taken over range partitions. Six-decimal probabilities give at most
+# 1,000,001 distinct scores per group, which stays under this bound.
+WINDOW_ROWS_LIMIT = 2_000_000
+
+
+def _largest_group(counts: DataFrame, group: str) -> int:
+    row = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def _cumulate(counts: DataFrame, group: str, score: str, values: list[str], limit: int) -> DataFrame:
+    """Running totals of ``values`` in descending score order within each group.
+
+    Also attaches ``_lower_<v>``: the value at the next lower score (null at
+    the lowest score).
+    """
+    if _largest_group(counts, group) <= limit:
+        desc = Window.partitionBy(group).orderBy(F.col(score).desc())
+        upto = desc.rowsBetween(Window.unboundedPreceding, 0)
+        out = counts
+        for v in values:
+            out = out.withColumn("cum_" + v, F.sum(v).over(upto)).withColumn("_lower_" + v, F.lead(v).over(desc))
+        return out
+    lower = previous_in_order(counts, [group], [score], values, prefix="_lower_")
+    return running_totals(lower, [group], [F.col(score).desc()], values)
+
+
+def roc_curve(
+    df: DataFrame, group: str = "model_version", score: str = "score", limit: int = WINDOW_ROWS_LIMIT
+) -> DataFrame:
     """ROC points per group with collinear intermediate points dropped, after a (0, 0) point.
 
     With scores in descending order, tp and fp are running totals of the
     per-score counts. The second difference of tp at a score equals the
     positives at the next lower score minus those at this score (likewise fp),
     so a point is kept when its counts differ from the next lower score's, or
-    when it is the highest or lowest score of its group.
+    when it is the highest or lowest score of its group; points are numbered
+    in descending score order.
     """
-    counts = score_counts(df, group, score)
+    counts = materialize(score_counts(df, group, score), "score_counts")
     totals = counts.groupBy(group).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max(score).alias("_top")
     ).filter((F.col("P") > 0) & (F.col("N") > 0))
-    cum = running_totals(counts, [group], [F.col(score).desc()], ["pos", "neg"])
-    lower = previous_in_order(cum, [group], [score], ["pos", "neg"], prefix="_lower_")
-    kept = lower.join(totals, group).filter(
+    cum = _cumulate(counts, group, score, ["pos", "neg"], limit).join(totals, group)
+    keep = (
         (F.col(score) == F.col("_top"))
         | F.col("_lower_pos").isNull()
         | (F.col("_lower_pos") != F.col("pos"))
         | (F.col("_lower_neg") != F.col("neg"))
     )
-    ranked = global_rank(kept, [F.col(group).asc(), F.col(score).desc()], name="_rank")
-    first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
-    points = ranked.join(first, group).select(
+    kept = cum.filter(keep)
+    if _largest_group(counts, group) <= limit:
+        numbered = kept.withColumn(
+            "point", F.row_number().over(Window.partitionBy(group).orderBy(F.col(score).desc()))
+        )
+    else:
+        ranked = global_rank(kept, [F.col(group).asc(), F.col(score).desc()], name="_rank")
+        first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+        numbered = ranked.join(first, group).withColumn("point", F.col("_rank") - F.col("_first") + 1)
+    points = numbered.select(
         group,
-        (F.col("_rank") - F.col("_first") + 1).cast("int").alias("point"),
+        F.col("point").cast("int").alias("point"),
         (F.col("cum_neg") / F.col("N")).alias("fpr"),
         (F.col("cum_pos") / F.col("P")).alias("tpr"),
         F.col(score).cast("double").alias("threshold"),
@@ -147,15 +186,17 @@ def roc_curve(df: DataFrame, group: str = "model_version", score: str = "score")
     return origin.unionByName(points).orderBy(group, "point")
 
 
-def roc_auc(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
+def roc_auc(
+    df: DataFrame, group: str = "model_version", score: str = "score", limit: int = WINDOW_ROWS_LIMIT
+) -> DataFrame:
     """Exact AUC per group: P(positive scored above negative), ties counting half.
 
     Each distinct score's negatives win against the positives scored above it
     (a running total in descending score order) and tie with half of the
     positives at the same score.
     """
-    counts = score_counts(df, group, score)
-    cum = running_totals(counts, [group], [F.col(score).desc()], ["pos"])
+    counts = materialize(score_counts(df, group, score), "score_counts")
+    cum = _cumulate(counts, group, score, ["pos"], limit)
     above = F.col("cum_pos") - F.col("pos")
     won = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0)
     agg = cum.groupBy(group).agg(

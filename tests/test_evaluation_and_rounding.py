@@ -70,3 +70,17 @@ def test_exact_auc_matches_pair_count(spark):
     assert evaluation.roc_auc(df, "g").first()["roc_auc"] == pytest.approx(brute)
     assert evaluation.roc_auc(df.repartition(7), "g").first()["roc_auc"] == pytest.approx(brute)
     assert df.select(F.count("*")).first()[0] == 300
+
+
+def test_distributed_path_matches_window_path(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(g, rng.randint(0, 1), round(rng.random(), 3), 0) for g in ("a", "b") for _ in range(400)]
+    df = spark.createDataFrame(rows, "g STRING, label INT, score DOUBLE, prediction INT")
+    for fn in (evaluation.roc_auc, evaluation.roc_curve):
+        small = sorted(map(tuple, fn(df, "g").collect()), key=str)
+        split = sorted(map(tuple, fn(df, "g", limit=0).collect()), key=str)
+        assert len(small) == len(split)
+        for a, b in zip(small, split):
+            assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:])
