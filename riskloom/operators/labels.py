@@ -82,7 +82,7 @@ def top_up_labels(
     need = max(0, min(int(math.floor(rate * n)) - p, n - p))
     draw = seeded_unit(seed, "top_up", key)
     negatives = df.filter(F.col(label) == 0).select(key, draw.alias("_draw"))
-    cutoff = smallest_k_cutoff(negatives, "_draw", key, need)
+    cutoff = smallest_k_cutoff(negatives, "_draw", key, need, n - p)
     chosen = (F.col(label) == 0) & cutoff.predicate(draw, F.col(key))
     return df.withColumn("topped_up", as_flag(chosen)).withColumn(
         "label", F.greatest(F.col(label), F.col("topped_up")).cast("int")

@@ -65,7 +65,7 @@ def stratified_holdout(
     staged = matrix.withColumn("_draw", draw)
     chosen = F.lit(False)
     for cls, k in per_class.items():
-        cut = smallest_k_cutoff(staged.filter(F.col(label) == cls).select(key, "_draw"), "_draw", key, k)
+        cut = smallest_k_cutoff(staged.filter(F.col(label) == cls).select(key, "_draw"), "_draw", key, k, sizes[cls])
         chosen = chosen | ((F.col(label) == cls) & cut.predicate(F.col("_draw"), F.col(key)))
     return staged.withColumn("in_holdout", as_flag(chosen)).drop("_draw")
 

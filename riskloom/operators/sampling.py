@@ -37,11 +37,11 @@ class Cutoff:
         return (draw < F.lit(self.draw)) | ((draw == F.lit(self.draw)) & (key <= F.lit(self.key)))
 
 
-def smallest_k_cutoff(df: DataFrame, draw: str, key: str, k: int) -> Cutoff:
-    """The cut-off selecting the ``k`` rows with the smallest (draw, key)."""
+def smallest_k_cutoff(df: DataFrame, draw: str, key: str, k: int, n: int | None = None) -> Cutoff:
+    """The cut-off selecting the ``k`` rows with the smallest (draw, key); ``n`` is the row count if known."""
     if k <= 0:
         return Cutoff(0, None, None)
-    n = df.count()
+    n = df.count() if n is None else n
     if k >= n:
         top = df.agg(F.max(F.struct(F.col(draw), F.col(key))).alias("m")).first()["m"]
         return Cutoff(k, top[0], top[1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import labels as ops
 from riskloom.plans.inputs import load_clean_current_claims, load_current_claims, with_current
 from riskloom.session import run_dir
-from riskloom.sources.files import write_table
+from riskloom.sources.files import materialize, write_table
 
 
 def amount_rule_hits(spark: SparkSession, tables_dir: str, factor: float = ops.AMOUNT_RULE_FACTOR) -> DataFrame:
@@ -83,13 +83,13 @@ SELECT *, CASE WHEN duplicate_rule + amount_rule + repeat_rule > 0 THEN 1 ELSE 0
 
 def top_up_labels(spark: SparkSession, tables_dir: str, rate: float = ops.TOP_UP_RATE, seed: int = 42) -> DataFrame:
     """Raise the rule-label prevalence to ``rate`` with an exact number of random extra positives."""
-    labelled = rule_labels(spark, tables_dir).select("claim_id", "rule_label")
+    labelled = materialize(rule_labels(spark, tables_dir).select("claim_id", "rule_label"), "rule_labels")
     return ops.top_up_labels(labelled, rate, seed).select("claim_id", "rule_label", "label", "topped_up")
 
 
 def label_claims_by_rules_frame(current: DataFrame, rate: float = ops.TOP_UP_RATE, seed: int = 42) -> DataFrame:
     """Rule flags, rule label and topped-up label per current claim."""
-    rules = ops.rule_labels(current)
+    rules = materialize(ops.rule_labels(current), "rule_labels")
     return ops.top_up_labels(rules, rate, seed)
 
 
