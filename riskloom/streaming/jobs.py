@@ -5,16 +5,21 @@ micro-batches through ``foreachBatch`` with a checkpoint folder (so a
 restarted query resumes at the first unfinished batch), and commits each
 batch's outputs exactly once (see ``riskloom.streaming.batches``).
 
-Keyed state lives in tables rather than in memory: the current-claims
-snapshot written after each batch is the state of the claim-level jobs. A
-batch reads the previous snapshot, merges its own deliveries (latest
-``received_at`` wins, so late or out-of-order corrections are handled), and
-derives its changes from the claims it touched only:
-
-* counts per month or per provider are kept as per-batch deltas (old value
-  -1, new value +1), pre-aggregated to one row per key and batch;
-* repeat-claim alerts are recomputed only for the (patient, drug) pairs the
-  batch touched, whose alerts replace the previous ones.
+Keyed state:
+
+* first-time duplicate alerts keep a per-claim flag in Spark's state store
+  (``riskloom.streaming.state``), so a batch touches only its own claims;
+* counts per month or per provider keep the current-claims snapshot as state:
+  a batch looks up the previous version of the claims it touched (the latest
+  delivery decides a claim's key, late or out-of-order corrections included)
+  and stores its count changes (-1 for the key a claim leaves, +1 for the key
+  it joins), pre-aggregated to one row per key;
+* merged tables (current claims, latest model scores, accepted claim lines)
+  are snapshots: a batch reads the previous snapshot, merges its own rows
+  (latest delivery wins) and writes the next one;
+* repeat-claim alerts are recomputed only for the (patient, drug) pairs a
+  batch touched, from the current-claims snapshot, and replace their
+  previous alerts.
 
 The ``stream_*`` functions run a job over a folder of tables until the data
 available at start is processed (``availableNow``) and return its result
@@ -39,8 +44,15 @@ from riskloom.operators.scoring import clean_amounts, duplicate_flag
 from riskloom.operators.stats import claim_weighted_zscore, entity_volume, group_mean_std
 from riskloom.session import run_dir
 from riskloom.sources.tables import CLAIMS_SCHEMA, MODEL_SCORES_SCHEMA
-from riskloom.streaming.batches import committed_batches, latest_batch, read_batches, write_batch_once
+from riskloom.streaming.batches import (
+    committed_batches,
+    latest_batch,
+    read_batches,
+    write_batch_attempt,
+    write_batch_once,
+)
 from riskloom.streaming.sources import claim_files_stream, claims_stream, model_scores_stream
+from riskloom.streaming.state import first_alerts
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -213,30 +225,16 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def duplicate_alert_handler(base: str) -> BatchHandler:
-    """Append one alert per claim the first time it arrives with a submission count above one."""
-
+def alert_sink(base: str) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_batches(spark, base):
-            return
-        first = Window.partitionBy("claim_id").orderBy(F.col("received_at").asc())
-        candidates = (
-            batch.filter(F.col("submission_count") > 1)
-            .withColumn("_n", F.row_number().over(first))
-            .filter(F.col("_n") == 1)
-            .select("claim_id", "provider_id", "submission_count", "claim_amount",
-                    F.col("received_at").alias("alert_at"))
-        )
-        raised = read_batches(spark, base, ALERT_SCHEMA, upto=batch_id - 1).select("claim_id")
-        write_batch_once(candidates.join(raised, "claim_id", "left_anti"), base, batch_id)
+        write_batch_attempt(batch, base, batch_id)
 
     return handle
 
 
 def start_duplicate_submission_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), duplicate_alert_handler(f"{out}/alerts"),
-                      f"{out}/checkpoint", kw.get("available_now", True))
+    alerts = first_alerts(claims_stream(spark, folder, kw.get("max_files")), F.col("submission_count") > 1)
+    return run_stream(alerts, alert_sink(f"{out}/alerts"), f"{out}/checkpoint", kw.get("available_now", True))
 
 
 def stream_duplicate_submission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

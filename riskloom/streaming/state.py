@@ -1,0 +1,45 @@
+"""Claim-keyed streaming state kept in Spark's state store.
+
+``applyInPandasWithState`` groups each micro-batch by ``claim_id`` and hands
+the function one claim's new deliveries together with that claim's state
+from earlier batches. The state store is partitioned by key across tasks and
+versioned with the query's checkpoint, so a restarted query resumes from the
+state of the last completed batch and a replayed batch recomputes the same
+output. No table of all claims is rewritten per batch.
+
+``first_alerts`` emits a claim once, from its earliest qualifying delivery.
+Only qualifying deliveries reach the Python function, which keeps one flag per
+alerted claim; Python runs per claim, so this suits row streams that are
+filtered to a small share before the keyed step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ALERT_OUTPUT = "claim_id STRING, provider_id STRING, submission_count INT, claim_amount DOUBLE, alert_at TIMESTAMP"
+ALERT_STATE = "alerted BOOLEAN"
+
+
+def _first_alert(claim_id, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values("alert_at", kind="stable").iloc[[0]]
+    state.update((True,))
+    yield first[["claim_id", "provider_id", "submission_count", "claim_amount", "alert_at"]]
+
+
+def first_alerts(claims: DataFrame, condition: Column) -> DataFrame:
+    """One row per claim, from its earliest delivery meeting ``condition``; later ones are ignored."""
+    qualifying = claims.filter(condition).select(
+        "claim_id", "provider_id", "submission_count", "claim_amount", F.col("received_at").alias("alert_at")
+    )
+    return qualifying.groupBy("claim_id").applyInPandasWithState(
+        _first_alert, ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
