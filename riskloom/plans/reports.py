@@ -26,7 +26,7 @@ from riskloom.plans.inputs import (
     with_current,
     with_scored,
 )
-from riskloom.sources import read_providers
+from riskloom.sources import read_claims, read_providers
 
 
 def _cents(c: str) -> Column:
@@ -571,3 +571,86 @@ SELECT v.provider_id, v.provider_volume, s.cutoff, v.provider_volume / s.n AS sh
 FROM volumes v CROSS JOIN s LEFT JOIN providers p ON v.provider_id = p.provider_id
 WHERE v.provider_volume >= s.cutoff"""
 )
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def provider_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and month of service: claims billed under a category other than the register's.
+
+    A provider whose claims start arriving under another category than the one
+    it is registered with is a re-coding signal; category averages feed the
+    upcoding indicator, so drift also moves scores. Only claims whose category
+    and register category are both present count; texts are compared as stored.
+    """
+    current = load_current_claims(spark, tables_dir).filter(
+        F.col("provider_id").isNotNull() & F.col("claim_date").isNotNull()
+    )
+    register = read_providers(spark, tables_dir).select(
+        "provider_id", F.col("provider_category").alias("register_category")
+    )
+    comparable = current.join(register, "provider_id").filter(
+        F.col("provider_category").isNotNull() & F.col("register_category").isNotNull()
+    )
+    return (
+        comparable.groupBy("provider_id", month_key("claim_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.count_if(F.col("provider_category") != F.col("register_category")).alias("off_register"),
+        )
+        .filter(F.col("off_register") > 0)
+        .withColumn("off_register_share", safe_ratio("off_register", "claims", None))
+        .orderBy("provider_id", "month")
+    )
+
+
+PROVIDER_CATEGORY_DRIFT_SQL = with_current(
+    """, c AS (SELECT c.provider_id, strftime(c.claim_date, '%Y-%m') AS month,
+                  c.provider_category AS cat, p.provider_category AS reg
+           FROM current_claims c JOIN providers p ON c.provider_id = p.provider_id
+           WHERE c.claim_date IS NOT NULL AND c.provider_category IS NOT NULL AND p.provider_category IS NOT NULL)
+SELECT provider_id, month, count(*) AS claims, count(*) FILTER (WHERE cat <> reg) AS off_register,
+       count(*) FILTER (WHERE cat <> reg) / count(*) AS off_register_share
+FROM c GROUP BY 1, 2 HAVING count(*) FILTER (WHERE cat <> reg) > 0 ORDER BY 1, 2"""
+)
+
+
+def claim_latency_profile(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
+    """Per month of service: claims, mean and longest latency, and the share arriving ``late_days``+ days late.
+
+    Latency is the whole days from the date of service to the first delivery
+    of the claim. Late claims arrive after scores, thresholds and reports for
+    their month were produced, so this profile tells how long a month keeps
+    changing.
+    """
+    first = (
+        read_claims(spark, tables_dir)
+        .filter(F.col("claim_date").isNotNull())
+        .groupBy("claim_id")
+        .agg(F.min("received_at").alias("first_received"), F.max_by("claim_date", "received_at").alias("claim_date"))
+    )
+    latency = first.withColumn("days", F.datediff(F.to_date("first_received"), F.col("claim_date")))
+    return (
+        latency.groupBy(month_key("claim_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.avg("days").alias("mean_latency_days"),
+            F.max("days").alias("max_latency_days"),
+            F.count_if(F.col("days") >= late_days).alias("late_claims"),
+        )
+        .withColumn("late_share", safe_ratio("late_claims", "claims", None))
+        .orderBy("month")
+    )
+
+
+CLAIM_LATENCY_PROFILE_SQL = """
+WITH first AS (
+    SELECT claim_id, min(received_at) AS first_received, arg_max(claim_date, received_at) AS claim_date
+    FROM claims WHERE claim_date IS NOT NULL GROUP BY claim_id
+),
+l AS (SELECT claim_date, CAST(CAST(first_received AS DATE) - claim_date AS INTEGER) AS days FROM first)
+SELECT strftime(claim_date, '%Y-%m') AS month, count(*) AS claims, avg(days) AS mean_latency_days,
+       max(days) AS max_latency_days, count(*) FILTER (WHERE days >= 30) AS late_claims,
+       count(*) FILTER (WHERE days >= 30) / count(*) AS late_share
+FROM l GROUP BY 1 ORDER BY 1"""

@@ -39,6 +39,8 @@ CASES = {
     "attach_provider_register": (reports.attach_provider_register, reports.ATTACH_PROVIDER_REGISTER_SQL),
     "provider_review_priority": (reports.provider_review_priority, reports.PROVIDER_REVIEW_PRIORITY_SQL),
     "provider_volume_outliers": (reports.provider_volume_outliers, reports.PROVIDER_VOLUME_OUTLIERS_SQL),
+    "provider_category_drift": (reports.provider_category_drift, reports.PROVIDER_CATEGORY_DRIFT_SQL),
+    "claim_latency_profile": (reports.claim_latency_profile, reports.CLAIM_LATENCY_PROFILE_SQL),
     "amount_rule_hits": (labels.amount_rule_hits, labels.AMOUNT_RULE_HITS_SQL),
     "days_since_previous_claim": (labels.days_since_previous_claim, labels.DAYS_SINCE_PREVIOUS_CLAIM_SQL),
     "repeat_claims_within_7_days": (labels.repeat_claims_within_7_days, labels.REPEAT_CLAIMS_WITHIN_7_DAYS_SQL),
@@ -64,7 +66,14 @@ CASES = {
 }
 
 # Jobs whose row order is part of the result.
-ORDERED = {"export_claims_by_date", "monthly_claim_volumes", "provider_profile", "fraud_rate_by_category"}
+ORDERED = {
+    "export_claims_by_date",
+    "monthly_claim_volumes",
+    "provider_profile",
+    "fraud_rate_by_category",
+    "provider_category_drift",
+    "claim_latency_profile",
+}
 
 # The dirty copy (nulls, repeated rows and keys) exercises the null and NaN rules.
 DIRTY_CASES = [
