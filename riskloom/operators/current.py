@@ -20,14 +20,16 @@ def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str] = "claim_id",
     order: Sequence[str] = ("received_at",),
+    greatest: bool = True,
 ) -> DataFrame:
-    """One row per key: the row that is greatest by ``order`` (all descending).
+    """One row per key: the row that is greatest by ``order`` (smallest with ``greatest=False``).
 
     Rows equal on the key and every ordering column must be copies of each
     other; which copy survives is then irrelevant.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    sort = [F.col(c).desc_nulls_last() if greatest else F.col(c).asc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*sort)
     return (
         df.withColumn("_delivery_rank", F.row_number().over(w))
         .filter(F.col("_delivery_rank") == 1)

@@ -79,3 +79,50 @@ def latest_batch(spark: SparkSession, base: str, schema: StructType, before: int
     if not earlier:
         return None
     return spark.read.schema(schema).parquet(committed_batches(spark, base)[max(earlier)])
+
+
+def read_merged(
+    spark: SparkSession,
+    base: str,
+    schema: StructType,
+    keys: list[str],
+    order: list[str],
+    before: int | None = None,
+    greatest: bool = True,
+) -> DataFrame | None:
+    """The keyed table as of batch ``before`` (exclusive): one row per key over the
+    newest compacted base below it and the batch outputs after that base.
+
+    ``base`` holds ``deltas`` (each batch's own rows) and ``compacted`` (a full
+    merge written every few batches). None when nothing is committed yet.
+    """
+    from riskloom.operators.current import latest_per_key
+
+    limit = (1 << 62) if before is None else before
+    compacted = {b: f for b, f in committed_batches(spark, f"{base}/compacted").items() if b < limit}
+    start = max(compacted) if compacted else -1
+    parts = [compacted[start]] if compacted else []
+    parts += [f for b, f in sorted(committed_batches(spark, f"{base}/deltas").items()) if start < b < limit]
+    if not parts:
+        return None
+    return latest_per_key(spark.read.schema(schema).parquet(*parts), keys, order, greatest)
+
+
+def append_and_compact(
+    rows: DataFrame,
+    base: str,
+    batch_id: int,
+    schema: StructType,
+    keys: list[str],
+    order: list[str],
+    compact_every: int = 16,
+    greatest: bool = True,
+) -> None:
+    """Store a batch's keyed rows; every ``compact_every`` batches also fold all rows
+    so far into a compacted base, so reads never scan more than that many deltas."""
+    spark = rows.sparkSession
+    write_batch_once(rows, f"{base}/deltas", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        merged = read_merged(spark, base, schema, keys, order, batch_id + 1, greatest)
+        if merged is not None:
+            write_batch_once(merged, f"{base}/compacted", batch_id)

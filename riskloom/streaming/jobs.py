@@ -7,19 +7,21 @@ batch's outputs exactly once (see ``riskloom.streaming.batches``).
 
 Keyed state:
 
+* keyed tables (current claims, latest model scores) are merge logs
+  (``riskloom.streaming.batches``): a batch stores only its own latest row per
+  key, every few batches a compaction folds the rows into a new base, and a
+  reader takes the latest row per key over the base and the newer batches. No
+  batch rewrites the whole table;
+* counts per month or per provider look up the previous version of only the
+  claims a batch touches (the latest delivery decides a claim's key, late or
+  out-of-order corrections included) and store the batch's count changes (-1
+  for the key a claim leaves, +1 for the key it joins), one row per key;
+* repeat-claim alerts are recomputed for the (patient, drug) pairs a batch
+  touches; a pair's alerts are those of the last batch that recomputed it;
 * first-time duplicate alerts keep a per-claim flag in Spark's state store
-  (``riskloom.streaming.state``), so a batch touches only its own claims;
-* counts per month or per provider keep the current-claims snapshot as state:
-  a batch looks up the previous version of the claims it touched (the latest
-  delivery decides a claim's key, late or out-of-order corrections included)
-  and stores its count changes (-1 for the key a claim leaves, +1 for the key
-  it joins), pre-aggregated to one row per key;
-* merged tables (current claims, latest model scores, accepted claim lines)
-  are snapshots: a batch reads the previous snapshot, merges its own rows
-  (latest delivery wins) and writes the next one;
-* repeat-claim alerts are recomputed only for the (patient, drug) pairs a
-  batch touched, from the current-claims snapshot, and replace their
-  previous alerts.
+  (``riskloom.streaming.state``);
+* claim-file intake stores each batch's valid and rejected lines; the accepted
+  claim per id (smallest file, then line) is resolved on read.
 
 The ``stream_*`` functions run a job over a folder of tables until the data
 available at start is processed (``availableNow``) and return its result
@@ -45,9 +47,10 @@ from riskloom.operators.stats import claim_weighted_zscore, entity_volume, group
 from riskloom.session import run_dir
 from riskloom.sources.tables import CLAIMS_SCHEMA, MODEL_SCORES_SCHEMA
 from riskloom.streaming.batches import (
+    append_and_compact,
     committed_batches,
-    latest_batch,
     read_batches,
+    read_merged,
     write_batch_attempt,
     write_batch_once,
 )
@@ -71,28 +74,32 @@ def _finish(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- latest row per key
 
 
-def latest_snapshot_handler(base: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType) -> BatchHandler:
-    """Merge each batch into a snapshot keyed by ``keys`` where the greatest ``order`` wins."""
+def merge_log_handler(
+    base: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType, compact_every: int = 16
+) -> BatchHandler:
+    """Keep a table keyed by ``keys`` where the greatest ``order`` wins, merged on read.
+
+    A batch stores only its own latest row per key; every ``compact_every``
+    batches the rows so far are folded into a compacted base.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_batches(spark, base):
-            return
         rows = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
-        previous = latest_batch(spark, base, schema, batch_id)
-        merged = rows if previous is None else latest_per_key(previous.unionByName(rows), keys, order)
-        write_batch_once(merged, base, batch_id)
+        append_and_compact(rows, base, batch_id, schema, list(keys), list(order), compact_every)
 
     return handle
 
 
-def read_snapshot(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    found = latest_batch(spark, base, schema, 1 << 62)
+def read_table_state(
+    spark: SparkSession, base: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The current contents of a merged keyed table (empty when nothing is committed)."""
+    found = read_merged(spark, base, schema, list(keys), list(order))
     return found if found is not None else spark.createDataFrame([], schema)
 
 
 def start_upsert_claims(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    handler = latest_snapshot_handler(f"{out}/snapshots", ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
+    handler = merge_log_handler(f"{out}/table", ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
     return run_stream(claims_stream(spark, folder, kw.get("max_files")), handler, f"{out}/checkpoint",
                       kw.get("available_now", True))
 
@@ -101,12 +108,12 @@ def stream_upsert_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current claims table up to date as deliveries stream in; latest delivery wins."""
     out = run_dir(spark, "stream_current_claims")
     _finish(start_upsert_claims(spark, tables_dir, out))
-    return read_snapshot(spark, f"{out}/snapshots", CLAIMS_SCHEMA)
+    return read_table_state(spark, f"{out}/table", CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
 
 
 def start_latest_model_scores(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    handler = latest_snapshot_handler(
-        f"{out}/snapshots", ["claim_id", "model_version"], ["scored_at", "score_id"], MODEL_SCORES_SCHEMA
+    handler = merge_log_handler(
+        f"{out}/table", ["claim_id", "model_version"], ["scored_at", "score_id"], MODEL_SCORES_SCHEMA
     )
     return run_stream(model_scores_stream(spark, folder, kw.get("max_files")), handler, f"{out}/checkpoint",
                       kw.get("available_now", True))
@@ -116,7 +123,9 @@ def stream_latest_model_scores(spark: SparkSession, tables_dir: str) -> DataFram
     """Keep the latest production score per claim and model version as scoring events stream in."""
     out = run_dir(spark, "stream_latest_scores")
     _finish(start_latest_model_scores(spark, tables_dir, out))
-    snap = read_snapshot(spark, f"{out}/snapshots", MODEL_SCORES_SCHEMA)
+    snap = read_table_state(
+        spark, f"{out}/table", MODEL_SCORES_SCHEMA, ["claim_id", "model_version"], ["scored_at", "score_id"]
+    )
     return snap.select("claim_id", "model_version", "score_id", "scored_at", "fraud_probability", "predicted_fraud")
 
 
@@ -133,12 +142,14 @@ WHERE rn = 1"""
 DELTA_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("delta", T.LongType())])
 
 
-def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """Maintain the current-claims snapshot and per-batch count deltas of ``key(claims)``.
+def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame], compact_every: int = 16) -> BatchHandler:
+    """Per-batch count deltas of ``key(claims)`` over current claims.
 
-    ``key`` maps claim rows to a single ``key`` column (null keys are not counted).
+    The current claims are kept as a merge log (``base/claims``); a batch looks
+    up the previous version of only the claims it touches. ``key`` maps claim
+    rows to a single ``key`` column (null keys are not counted).
     """
-    snapshots, deltas = f"{base}/snapshots", f"{base}/deltas"
+    claims_base, deltas = f"{base}/claims", f"{base}/deltas"
 
     def counts(df: DataFrame, sign: int) -> DataFrame:
         return (
@@ -151,20 +162,15 @@ def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame]) -> Bat
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
-        previous = latest_batch(spark, snapshots, CLAIMS_SCHEMA, batch_id)
-        touched = rows.select("claim_id")
+        previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
         if previous is None:
             old = spark.createDataFrame([], CLAIMS_SCHEMA)
-            untouched = old
         else:
-            old = previous.join(touched, "claim_id", "left_semi")
-            untouched = previous.join(touched, "claim_id", "left_anti")
+            old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
         new = current_claims(old.unionByName(rows))
-        if batch_id not in committed_batches(spark, deltas):
-            change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
-            write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
-        if batch_id not in committed_batches(spark, snapshots):
-            write_batch_once(untouched.unionByName(new), snapshots, batch_id)
+        change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
+        write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
+        append_and_compact(rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every)
 
     return handle
 
@@ -256,40 +262,59 @@ REPEAT_SCHEMA = T.StructType(
 )
 
 
-def repeat_alert_handler(base: str, days: int = 7) -> BatchHandler:
-    """Keep repeat-claim alerts current: recompute the (patient, drug) pairs each batch touches."""
-    snapshots, alerts = f"{base}/snapshots", f"{base}/alerts"
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("drug_code", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+ALERT_LOG_SCHEMA = T.StructType([*REPEAT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
+
+def repeat_alert_handler(base: str, days: int = 7, compact_every: int = 16) -> BatchHandler:
+    """Keep repeat-claim alerts current: recompute the (patient, drug) pairs each batch touches.
+
+    Current claims are a merge log (``base/claims``). Each batch stores the
+    pairs it recomputed (``base/pairs``) and their alerts (``base/alerts``);
+    a pair's alerts are those of the last batch that recomputed it.
+    """
+    claims_base = f"{base}/claims"
     pair = ["patient_id", "drug_code"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
-        previous = latest_batch(spark, snapshots, CLAIMS_SCHEMA, batch_id)
+        previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
         if previous is None:
-            merged, old = rows, spark.createDataFrame([], CLAIMS_SCHEMA)
+            old = spark.createDataFrame([], CLAIMS_SCHEMA)
+            pool = rows
         else:
-            touched_ids = rows.select("claim_id")
-            old = previous.join(touched_ids, "claim_id", "left_semi")
-            merged = previous.join(touched_ids, "claim_id", "left_anti").unionByName(
-                current_claims(old.unionByName(rows))
-            )
-        if batch_id not in committed_batches(spark, alerts):
-            pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
-            in_pairs = merged.join(pairs, pair, "left_semi").select("claim_id", *pair, "claim_date")
-            fresh = (
-                days_since_previous(in_pairs)
-                .filter(F.col("gap_days").between(0, days))
-                .select(*REPEAT_SCHEMA.fieldNames())
-            )
-            earlier = latest_batch(spark, alerts, REPEAT_SCHEMA, batch_id)
-            kept = fresh if earlier is None else earlier.join(pairs, pair, "left_anti").unionByName(fresh)
-            write_batch_once(kept, alerts, batch_id)
-        if batch_id not in committed_batches(spark, snapshots):
-            write_batch_once(merged, snapshots, batch_id)
+            old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
+            pool = previous.unionByName(rows)
+        pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
+        in_pairs = current_claims(pool.join(pairs, pair, "left_semi")).select("claim_id", *pair, "claim_date")
+        fresh = (
+            days_since_previous(in_pairs)
+            .filter(F.col("gap_days").between(0, days))
+            .select(*REPEAT_SCHEMA.fieldNames())
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+        )
+        write_batch_once(fresh, f"{base}/alerts", batch_id)
+        write_batch_once(pairs.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/pairs", batch_id)
+        append_and_compact(rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every)
 
     return handle
 
 
+def read_repeat_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts of each pair from the last batch that recomputed it."""
+    pairs = read_batches(spark, f"{base}/pairs", PAIR_SCHEMA)
+    last = pairs.groupBy("patient_id", "drug_code").agg(F.max("batch").alias("batch"))
+    alerts = read_batches(spark, f"{base}/alerts", ALERT_LOG_SCHEMA)
+    return alerts.join(last, ["patient_id", "drug_code", "batch"]).select(*REPEAT_SCHEMA.fieldNames())
+
+
 def start_repeat_claim_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
     return run_stream(claims_stream(spark, folder, kw.get("max_files")), repeat_alert_handler(out),
                       f"{out}/checkpoint", kw.get("available_now", True))
@@ -299,7 +324,7 @@ def stream_repeat_claim_alerts(spark: SparkSession, tables_dir: str) -> DataFram
     """Claims made 0 to 7 days after the previous claim of the same patient and drug, kept current."""
     out = run_dir(spark, "stream_repeat_alerts")
     _finish(start_repeat_claim_alerts(spark, tables_dir, out))
-    return read_snapshot(spark, f"{out}/alerts", REPEAT_SCHEMA)
+    return read_repeat_alerts(spark, out)
 
 
 # ---------------------------------------------------------------- claim-file intake
@@ -318,26 +343,22 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def ingest_handler(base: str) -> BatchHandler:
-    """Parse each batch of lines; keep the accepted claims keyed by claim id (smallest file, line wins)."""
-    accepted_base, quarantine_base = f"{base}/accepted", f"{base}/quarantine"
+    """Parse each batch of lines and store its valid and rejected lines.
+
+    The accepted claims (smallest file name, then line number, per claim id)
+    and the duplicates among valid lines are resolved when the result is read,
+    so a line arriving late under a smaller name still wins.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = intake.classify_lines(batch).filter(~F.col("skip"))
-        valid = classified.filter(F.col("reason").isNull()).select(*ACCEPTED_SCHEMA.fieldNames(), "line")
-        rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-        previous = latest_batch(spark, accepted_base, ACCEPTED_STATE_SCHEMA, batch_id)
-        pool = valid if previous is None else previous.unionByName(valid)
-        first = Window.partitionBy("claim_id").orderBy("file_name", "line_no")
-        ranked = pool.withColumn("_copy", F.row_number().over(first)).persist()
+        classified = intake.classify_lines(batch).filter(~F.col("skip")).persist()
         try:
-            losers = ranked.filter(F.col("_copy") > 1).select(
-                "file_name", "line_no", "line", F.lit("duplicate_claim_id").alias("reason")
-            )
-            write_batch_once(rejected.unionByName(losers), quarantine_base, batch_id)
-            write_batch_once(ranked.filter(F.col("_copy") == 1).drop("_copy"), accepted_base, batch_id)
+            valid = classified.filter(F.col("reason").isNull()).select(*ACCEPTED_STATE_SCHEMA.fieldNames())
+            rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
+            write_batch_once(rejected, f"{base}/rejected", batch_id)
+            write_batch_once(valid, f"{base}/valid", batch_id)
         finally:
-            ranked.unpersist()
+            classified.unpersist()
 
     return handle
 
@@ -349,9 +370,16 @@ def start_ingest_claim_files(spark: SparkSession, folder: str, out: str, **kw) -
 
 def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """(accepted claims, quarantined lines) of a claim-file intake stream."""
-    accepted = read_snapshot(spark, f"{out}/accepted", ACCEPTED_STATE_SCHEMA)
-    quarantine = read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
-    return accepted.select(*intake.ACCEPTED_COLUMNS), quarantine
+    valid = read_batches(spark, f"{out}/valid", ACCEPTED_STATE_SCHEMA)
+    ranked = valid.withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("claim_id").orderBy("file_name", "line_no"))
+    )
+    accepted = ranked.filter(F.col("_copy") == 1).select(*intake.ACCEPTED_COLUMNS)
+    duplicates = ranked.filter(F.col("_copy") > 1).select(
+        "file_name", "line_no", "line", F.lit("duplicate_claim_id").alias("reason")
+    )
+    rejected = read_batches(spark, f"{out}/rejected", QUARANTINE_SCHEMA)
+    return accepted, rejected.unionByName(duplicates)
 
 
 def stream_ingest_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def run_in_two_sessions(spark, folder, start, out):
 def test_upsert_and_counts_survive_restart(spark, scratch_dir):
     out = f"{scratch_dir}/upsert"
     run_in_two_sessions(spark, scratch_dir, jobs.start_upsert_claims, out)
-    assert len(committed_batches(spark, f"{out}/snapshots")) == 3
-    got = jobs.read_snapshot(spark, f"{out}/snapshots", CLAIMS_SCHEMA)
+    assert len(committed_batches(spark, f"{out}/table/deltas")) == 3
+    got = jobs.read_table_state(spark, f"{out}/table", CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
     want = current_claims(spark.createDataFrame(all_rows(), CLAIMS_SCHEMA))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -88,7 +88,7 @@ def test_provider_volume_counts_each_claim_once(spark, scratch_dir):
 def test_repeat_alerts_match_batch_result(spark, scratch_dir):
     out = f"{scratch_dir}/repeats"
     run_in_two_sessions(spark, scratch_dir, jobs.start_repeat_claim_alerts, out)
-    got = jobs.read_snapshot(spark, f"{out}/alerts", jobs.REPEAT_SCHEMA)
+    got = jobs.read_repeat_alerts(spark, out)
     current = current_claims(spark.createDataFrame(all_rows(), CLAIMS_SCHEMA))
     want = days_since_previous(current.select("claim_id", "patient_id", "drug_code", "claim_date")).filter(
         F.col("gap_days").between(0, 7)
@@ -105,9 +105,35 @@ def test_duplicate_alerts_raised_once(spark, scratch_dir):
 
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     base = f"{scratch_dir}/replay"
-    handler = jobs.latest_snapshot_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
+    handler = jobs.merge_log_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
     batch = spark.createDataFrame(BATCHES[0], CLAIMS_SCHEMA)
     handler(batch, 0)
     handler(batch, 0)
-    assert len(committed_batches(spark, base)) == 1
-    assert jobs.read_snapshot(spark, base, CLAIMS_SCHEMA).count() == 2
+    assert len(committed_batches(spark, f"{base}/deltas")) == 1
+    assert jobs.read_table_state(spark, base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"]).count() == 2
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch_dir):
+    base = f"{scratch_dir}/compact"
+    handler = jobs.merge_log_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA, compact_every=2)
+    for i, rows in enumerate(BATCHES):
+        handler(spark.createDataFrame(rows, CLAIMS_SCHEMA), i)
+    assert len(committed_batches(spark, f"{base}/compacted")) == 1
+    got = jobs.read_table_state(spark, base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
+    want = current_claims(spark.createDataFrame(all_rows(), CLAIMS_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingest_stream_matches_batch_parse(spark, scratch_dir, sf0001):
+    from riskloom.operators import intake
+
+    # Lines of the smallest claim-file table, fed in two batches in reverse file order.
+    lines = spark.read.parquet(f"{sf0001}/claim_files.parquet")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    handler = jobs.ingest_handler(f"{scratch_dir}/ingest")
+    handler(lines.filter(F.col("file_name").isin(names[len(names) // 2:])), 0)
+    handler(lines.filter(F.col("file_name").isin(names[: len(names) // 2])), 1)
+    accepted, quarantine = jobs.read_ingested(spark, f"{scratch_dir}/ingest")
+    want_accepted, want_quarantine = intake.parse_claim_lines(lines)
+    assert sorted(map(tuple, accepted.collect())) == sorted(map(tuple, want_accepted.collect()))
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, want_quarantine.collect()))
