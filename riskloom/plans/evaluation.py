@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from riskloom.operators import evaluation as ops
 from riskloom.operators.current import latest_model_scores
 from riskloom.plans.inputs import load_current_claims
+from riskloom.session import run_dir
 from riskloom.sources import read_model_scores
+from riskloom.sources.files import materialize, write_single_csv
 
 
 def model_evaluation_set_frame(scores: DataFrame, current: DataFrame) -> DataFrame:
@@ -59,9 +61,28 @@ def _eval_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_evaluation_set(spark, tables_dir)
 
 
+def write_per_version(frame: DataFrame, folder: str, name: str, layout) -> None:
+    """Write ``layout(rows of one version)`` as ``folder/<version>/<name>.csv`` for each model version."""
+    versions = [r[0] for r in frame.select("model_version").distinct().collect()]
+    for version in versions:
+        write_single_csv(layout(frame.filter(F.col("model_version") == version)), f"{folder}/{version}", name)
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-by-two actual-versus-predicted counts per model version, Legit before Fraud."""
-    return ops.confusion_matrix(_eval_set(spark, tables_dir))
+    """Two-by-two actual-versus-predicted counts per model version, Legit before Fraud;
+    also written as one confusion_matrix.csv per version."""
+    matrix = materialize(ops.confusion_matrix(_eval_set(spark, tables_dir)), "confusion_matrix")
+    write_per_version(
+        matrix,
+        run_dir(spark, "confusion_matrix"),
+        "confusion_matrix",
+        lambda rows: rows.orderBy(F.col("actual").desc()).select(
+            F.concat(F.lit("Actual "), F.col("actual")).alias(""),
+            F.col("pred_legit").alias("Predicted Legit"),
+            F.col("pred_fraud").alias("Predicted Fraud"),
+        ),
+    )
+    return matrix.orderBy("model_version", F.col("actual").desc())
 
 
 CONFUSION_MATRIX_SQL = (
@@ -140,9 +161,29 @@ FROM a GROUP BY 1"""
 )
 
 
+_REPORT_ORDER = {"Legit": 0, "Fraud": 1, "accuracy": 2, "macro avg": 3, "weighted avg": 4}
+
+
+def _report_rank():
+    rank = F.lit(None)
+    for label, i in _REPORT_ORDER.items():
+        rank = F.when(F.col("row_label") == label, F.lit(i)).otherwise(rank)
+    return rank
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-class and averaged precision, recall, F1 and support per model version."""
-    return ops.classification_report(_eval_set(spark, tables_dir))
+    """Per-class and averaged precision, recall, F1 and support per model version;
+    also written as one classification_report.csv per version."""
+    report = materialize(ops.classification_report(_eval_set(spark, tables_dir)), "classification_report")
+    write_per_version(
+        report,
+        run_dir(spark, "classification_report"),
+        "classification_report",
+        lambda rows: rows.orderBy(_report_rank()).select(
+            F.col("row_label").alias(""), "precision", "recall", F.col("f1_score").alias("f1-score"), "support"
+        ),
+    )
+    return report.orderBy("model_version", _report_rank())
 
 
 CLASSIFICATION_REPORT_SQL = (

@@ -26,7 +26,9 @@ from riskloom.plans.inputs import (
     with_current,
     with_scored,
 )
+from riskloom.session import run_dir
 from riskloom.sources import read_claims, read_providers
+from riskloom.sources.files import materialize, write_single_csv
 
 
 def _cents(c: str) -> Column:
@@ -107,8 +109,12 @@ def provider_risk_scores_frame(scored: DataFrame) -> DataFrame:
 
 
 def provider_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per provider: claim count, mean risk score, high-risk count and rate."""
-    return provider_risk_scores_frame(load_scored_claims(spark, tables_dir))
+    """Per provider: claim count, mean risk score, high-risk count and rate; also written as
+    provider_risk_scores.csv in a fresh folder of the work folder."""
+    report = materialize(provider_risk_scores_frame(load_scored_claims(spark, tables_dir)), "provider_risk_scores")
+    ordered = report.orderBy("provider_id", "provider_category")
+    write_single_csv(ordered, run_dir(spark, "provider_risk_scores_csv"), "provider_risk_scores")
+    return ordered
 
 
 PROVIDER_RISK_SCORES_SQL = with_scored(

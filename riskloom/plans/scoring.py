@@ -285,7 +285,7 @@ def approx_risk_threshold(
     return thr.crossJoin(flagged).select("n", "threshold", "flagged")
 
 
-def high_risk_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_queue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims flagged for manual review, most risky first, with a gap-free rank."""
     scored = load_scored_claims(spark, tables_dir).filter(F.col("high_risk") == 1)
     ranked = global_rank(
@@ -305,11 +305,11 @@ FROM scored_claims WHERE high_risk = 1"""
 )
 
 
-def write_review_queue(spark: SparkSession, tables_dir: str) -> str:
-    """Write the review queue as a Parquet table under the work folder; return its path."""
+def high_risk_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the review queue (flagged claims, most risky first, ranked) as a table and return it."""
     out = run_dir(spark, "review_queue") + "/table"
-    write_table(high_risk_review_queue(spark, tables_dir), out)
-    return out
+    write_table(review_queue_frame(spark, tables_dir), out)
+    return spark.read.parquet(out).orderBy("review_rank")
 
 
 def review_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
