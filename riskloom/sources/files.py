@@ -51,7 +51,8 @@ def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True)
     spark = df.sparkSession
     folder = folder.rstrip("/")
     staging = f"{folder}/_staging-{name}-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.option("header", header).csv(staging)
+    # An empty column name (a row-label column) is written as an empty header field.
+    df.coalesce(1).write.option("header", header).option("emptyValue", "").csv(staging)
     jvm, conf, staging_path = _hadoop(spark, staging)
     fs = staging_path.getFileSystem(conf)
     parts = [
