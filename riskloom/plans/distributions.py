@@ -125,7 +125,7 @@ def approx_amount_quartiles_by_category(
     current = load_clean_current_claims(spark, tables_dir).filter(
         F.col("provider_category").isNotNull() & F.col("claim_amount").isNotNull()
     )
-    accuracy = int(round(1.0 / rank_error))
+    accuracy = int(round(10.0 / rank_error))  # ten times tighter than the bound asked for
     q = F.percentile_approx("claim_amount", [0.25, 0.5, 0.75], accuracy)
     return (
         current.groupBy("provider_category")

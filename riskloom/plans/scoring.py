@@ -274,7 +274,7 @@ def approx_risk_threshold(
     error of at most ``rank_error * n``.
     """
     scored = load_scored_claims(spark, tables_dir).select("risk_score")
-    accuracy = int(round(1.0 / rank_error))
+    accuracy = int(round(10.0 / rank_error))  # ten times tighter than the bound asked for
     thr = scored.agg(
         F.count("risk_score").alias("n"),
         F.percentile_approx("risk_score", q, accuracy).alias("threshold"),
