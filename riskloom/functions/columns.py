@@ -73,3 +73,40 @@ def seeded_unit(seed: int, purpose: str, key: ColumnOrName) -> Column:
     """
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), _col(key))
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def format_id(pattern: str, n: ColumnOrName) -> Column:
+    """Zero-padded identifier such as ``format_id('PRV%09d', n)``; never truncates long numbers."""
+    return F.format_string(pattern, _col(n))
+
+
+def parse_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text to date; text that is not a real date in ``fmt`` gives null instead of an error."""
+    return F.try_to_date(_col(c), fmt)
+
+
+def days_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Whole days from ``earlier`` to ``later``."""
+    return F.datediff(_col(later), _col(earlier))
+
+
+def add_days(d: ColumnOrName, n: int | ColumnOrName) -> Column:
+    """The date ``n`` days after ``d``."""
+    return F.date_add(_col(d), n if isinstance(n, int) else _col(n))
+
+
+def replace_value(c: ColumnOrName, old: float, new: float) -> Column:
+    """``new`` where the value equals ``old``; other values (and nulls) unchanged."""
+    c = _col(c)
+    return F.when(c == F.lit(old), F.lit(new)).otherwise(c)
+
+
+def fill_missing(c: ColumnOrName, value: float) -> Column:
+    """``value`` where the column is null or NaN."""
+    c = _col(c)
+    return F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(value))
+
+
+def sum_if(value: ColumnOrName, flag: ColumnOrName) -> Column:
+    """Aggregate: sum of ``value`` over rows whose ``flag`` is 1; 0 when there are none."""
+    return F.coalesce(F.sum(F.when(_col(flag) == 1, _col(value))), F.lit(0))

@@ -102,3 +102,13 @@ def exact_quantile(c: str | Column, q: float) -> Column:
 def pop_zscore(c: str, mean: str, std: str) -> Column:
     """``(c - mean) / std`` with null where the std is zero."""
     return F.try_divide(F.col(c) - F.col(mean), F.col(std))
+
+
+def mark_members(df: DataFrame, members: DataFrame, on: Sequence[str], name: str = "is_member") -> DataFrame:
+    """Flag rows whose ``on`` key is in ``members`` (1/0), keeping every row.
+
+    ``members`` is reduced to distinct keys first, so the join cannot add rows.
+    Use ``df.join(members, on, 'left_semi')`` / ``'left_anti'`` to filter instead.
+    """
+    keys = members.select(*on).distinct().withColumn(name, F.lit(1))
+    return df.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_flag, month_key, month_start, round_even, safe_ratio
+from riskloom.functions import as_flag, month_key, month_start, round_even, safe_ratio, sum_if
 from riskloom.operators.ranking import global_rank
 from riskloom.operators.stats import entity_volume, exact_quantile
 from riskloom.plans.inputs import (
@@ -61,10 +61,7 @@ def monthly_claim_volumes_frame(scored: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_claims"),
             F.coalesce(F.sum("high_risk"), F.lit(0)).cast("long").alias("flagged_claims"),
             sum_2dp("claim_amount").alias("total_amount"),
-            (
-                F.coalesce(F.sum(F.when(F.col("high_risk") == 1, _cents("claim_amount"))), F.lit(0)).cast("double")
-                / F.lit(100.0)
-            ).alias("flagged_amount"),
+            (sum_if(_cents("claim_amount"), "high_risk").cast("double") / F.lit(100.0)).alias("flagged_amount"),
         )
         .select(
             "month",

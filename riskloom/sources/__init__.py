@@ -8,6 +8,7 @@ from riskloom.sources.tables import (
     PROVIDERS_SCHEMA,
     read_claim_files,
     read_claims,
+    read_claims_csv,
     read_model_scores,
     read_providers,
     read_table,
@@ -21,6 +22,7 @@ __all__ = [
     "PROVIDERS_SCHEMA",
     "read_claim_files",
     "read_claims",
+    "read_claims_csv",
     "read_model_scores",
     "read_providers",
     "read_table",

@@ -20,9 +20,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# Spark's CSV writer trims values unless told not to; exports keep text as stored.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_set(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a row-level table as a set of headed CSV files, one per task."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a row-level table as a set of headed CSV files, one per task, text unchanged."""
+    df.write.mode(mode).option("header", True).options(**_KEEP_SPACES).csv(path)
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -52,7 +56,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True)
     folder = folder.rstrip("/")
     staging = f"{folder}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     # An empty column name (a row-label column) is written as an empty header field.
-    df.coalesce(1).write.option("header", header).option("emptyValue", "").csv(staging)
+    df.coalesce(1).write.option("header", header).option("emptyValue", "").options(**_KEEP_SPACES).csv(staging)
     jvm, conf, staging_path = _hadoop(spark, staging)
     fs = staging_path.getFileSystem(conf)
     parts = [

@@ -106,3 +106,21 @@ def read_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_scores")
+
+
+def read_claims_csv(spark: SparkSession, path: str, with_received_at: bool = False) -> DataFrame:
+    """Read claims from headed CSV files (the hand-off format between stages) with the declared schema.
+
+    Dates are ``yyyy-MM-dd``; an unparseable value becomes null rather than
+    failing the read.
+    """
+    fields = [f for f in CLAIMS_SCHEMA.fields if with_received_at or f.name != "received_at"]
+    return (
+        spark.read.schema(T.StructType(fields))
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

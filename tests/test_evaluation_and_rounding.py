@@ -84,3 +84,55 @@ def test_distributed_path_matches_window_path(spark):
         assert len(small) == len(split)
         for a, b in zip(small, split):
             assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:])
+
+
+def test_column_helpers(spark):
+    import datetime as dt
+
+    from riskloom.functions import add_days, days_between, fill_missing, format_id, parse_date, replace_value, sum_if
+
+    df = spark.createDataFrame(
+        [(7, "2023-02-28", "2023-02-30", 0.0, float("nan"), 1), (12345678901, "2024-01-01", "x", 2.0, 3.0, 0)],
+        "n BIGINT, d STRING, bad STRING, s DOUBLE, v DOUBLE, f INT",
+    )
+    rows = df.select(
+        format_id("PRV%09d", "n").alias("id"),
+        parse_date("d").alias("day"),
+        parse_date("bad").alias("none"),
+        replace_value("s", 0.0, 1.0).alias("scale"),
+        fill_missing("v", 0.0).alias("filled"),
+    ).collect()
+    assert [r["id"] for r in rows] == ["PRV000000007", "PRV12345678901"]
+    assert rows[0]["day"] == dt.date(2023, 2, 28) and rows[0]["none"] is None and rows[1]["none"] is None
+    assert [r["scale"] for r in rows] == [1.0, 2.0] and [r["filled"] for r in rows] == [0.0, 3.0]
+    gaps = df.select(days_between(add_days(parse_date("d"), 3), parse_date("d")).alias("g")).collect()
+    assert [r["g"] for r in gaps] == [3, 3]
+    assert df.agg(sum_if("n", "f")).first()[0] == 7
+
+
+def test_mark_members_keeps_rows(spark):
+    from riskloom.operators.stats import mark_members
+
+    df = spark.createDataFrame([("A",), ("B",), ("A",)], "k STRING")
+    members = spark.createDataFrame([("A",), ("A",)], "k STRING")
+    out = sorted(tuple(r) for r in mark_members(df, members, ["k"]).collect())
+    assert out == [("A", 1), ("A", 1), ("B", 0)]
+
+
+def test_claims_csv_round_trip(spark, sf0001, scratch_dir):
+    from riskloom.plans.inputs import load_current_claims
+    from riskloom.sources import read_claims_csv
+    from riskloom.sources.files import write_csv_set
+    from riskloom.sources.tables import CLAIM_COLUMNS
+
+    current = load_current_claims(spark, sf0001).select(*CLAIM_COLUMNS)
+    write_csv_set(current, f"{scratch_dir}/claims_csv")
+    back = read_claims_csv(spark, f"{scratch_dir}/claims_csv")
+    def key(r):
+        return r[0]
+    got = sorted(map(tuple, back.collect()), key=key)
+    want = sorted(map(tuple, current.collect()), key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4] and g[5:] == w[5:]
+        assert (g[4] == w[4]) or (g[4] is None and w[4] is None) or (g[4] != g[4] and w[4] != w[4])
