@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.stats import DISTINCT_VALUES_LIMIT, exact_group_quantiles
+
 
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width bins over [min, max]: bin, bin_start, bin_end, bin_count.
@@ -77,11 +79,12 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
     ).orderBy("point")
 
 
-def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5, limit: int = DISTINCT_VALUES_LIMIT) -> DataFrame:
     """Per group: n, exact quartiles, whiskers (furthest values within ``whis`` IQR) and outlier count.
 
-    Values are counted per distinct (group, value) first; the quantiles use
-    those counts as frequencies, so memory follows distinct values, not rows.
+    Values are counted per distinct (group, value) first, and the quartiles
+    come from ``exact_group_quantiles`` (one task per group only within a
+    measured bound on distinct values), so no group's rows meet in one task.
     """
     distinct = (
         df.select(by, value)
@@ -89,11 +92,8 @@ def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFram
         .groupBy(by, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    quart = distinct.groupBy(by).agg(
-        F.sum("_c").alias("n"),
-        F.percentile(F.col(value), F.lit(0.25), F.col("_c")).alias("q1"),
-        F.percentile(F.col(value), F.lit(0.5), F.col("_c")).alias("median"),
-        F.percentile(F.col(value), F.lit(0.75), F.col("_c")).alias("q3"),
+    quart = exact_group_quantiles(
+        df, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], limit
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         by,

@@ -112,3 +112,73 @@ def mark_members(df: DataFrame, members: DataFrame, on: Sequence[str], name: str
     """
     keys = members.select(*on).distinct().withColumn(name, F.lit(1))
     return df.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+# Largest per-group table of distinct values that ``percentile`` may hold in one task.
+DISTINCT_VALUES_LIMIT = 2_000_000
+
+
+def exact_group_quantiles(
+    df: DataFrame,
+    value: str,
+    by: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    limit: int = DISTINCT_VALUES_LIMIT,
+) -> DataFrame:
+    """Per non-null ``by``: ``n`` and the linearly interpolated quantiles at ``(n-1)*q``.
+
+    Values are counted per distinct (group, value) first. When the largest
+    group has at most ``limit`` distinct values, ``percentile`` with those counts
+    as frequencies computes each group in one task. Beyond that, running counts
+    over range partitions locate the two values around each position, so no
+    group has to fit in one task.
+    """
+    from riskloom.operators.ranking import running_totals
+
+    distinct = (
+        df.select(by, value)
+        .filter(F.col(by).isNotNull() & F.col(value).isNotNull())
+        .groupBy(by, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    widest = distinct.groupBy(by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= limit:
+        return distinct.groupBy(by).agg(
+            F.sum("_c").alias("n"),
+            *[F.percentile(F.col(value), F.lit(q), F.col("_c")).alias(nm) for q, nm in zip(probs, names)],
+        )
+    cum = running_totals(distinct, [by], [F.col(value).asc()], ["_c"])
+    sizes = distinct.groupBy(by).agg(F.sum("_c").alias("n"))
+    # Rows holding 0-based rank k are those with cum_c - _c <= k < cum_c.
+    targets = sizes.select(
+        by,
+        "n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"),
+                        ((F.col("n") - 1) * F.lit(q)).alias("pos"),
+                    )
+                    for i, q in enumerate(probs)
+                ]
+            )
+        ).alias("t"),
+    ).select(by, "n", "t.i", "t.pos", F.floor("t.pos").alias("lo_rank"), F.ceil("t.pos").alias("hi_rank"))
+    located = cum.join(targets, by).filter(
+        ((F.col("cum__c") - F.col("_c") <= F.col("lo_rank")) & (F.col("lo_rank") < F.col("cum__c")))
+        | ((F.col("cum__c") - F.col("_c") <= F.col("hi_rank")) & (F.col("hi_rank") < F.col("cum__c")))
+    )
+    picked = located.groupBy(by, "n", "i", "pos", "lo_rank").agg(
+        F.min(F.when((F.col("cum__c") - F.col("_c") <= F.col("lo_rank")) & (F.col("lo_rank") < F.col("cum__c")),
+                     F.col(value))).alias("_lo"),
+        F.min(F.when((F.col("cum__c") - F.col("_c") <= F.col("hi_rank")) & (F.col("hi_rank") < F.col("cum__c")),
+                     F.col(value))).alias("_hi"),
+    )
+    interpolated = picked.withColumn(
+        "_q", F.col("_lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("_hi") - F.col("_lo"))
+    )
+    return interpolated.groupBy(by, "n").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]
+    )

@@ -136,3 +136,25 @@ def test_claims_csv_round_trip(spark, sf0001, scratch_dir):
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[5:] == w[5:]
         assert (g[4] == w[4]) or (g[4] is None and w[4] is None) or (g[4] != g[4] and w[4] != w[4])
+
+
+def test_grouped_quantiles_agree_on_both_paths(spark):
+    import random
+
+    from riskloom.operators.stats import exact_group_quantiles
+
+    rng = random.Random(5)
+    rows = [(g, float(rng.randint(0, 40))) for g in ("a", "b", "c") for _ in range(rng.randint(1, 60))]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
+    one_task = {r["g"]: tuple(r) for r in exact_group_quantiles(df, "v", "g", probs, names).collect()}
+    spread = {r["g"]: tuple(r) for r in exact_group_quantiles(df, "v", "g", probs, names, limit=0).collect()}
+    assert one_task.keys() == spread.keys()
+    for g in one_task:
+        assert one_task[g][:2] == spread[g][:2]
+        assert one_task[g][2:] == pytest.approx(spread[g][2:])
+        values = sorted(v for k, v in rows if k == g)
+        for q, got in zip(probs, one_task[g][2:]):
+            p = (len(values) - 1) * q
+            lo, hi = values[int(p)], values[min(int(p) + 1, len(values) - 1)]
+            assert got == pytest.approx(lo + (p - int(p)) * (hi - lo))
