@@ -1,6 +1,6 @@
 """Shared inputs of the jobs: current claims and scored claims.
 
-Also the DuckDB text of the same two inputs, which the reference SQL of each
+Also the DuckDB text of the same two inputs, which the DuckDB SQL of each
 job builds on. The SQL is a test of the Spark jobs, not a second engine: it
 runs over the same tables registered as views named ``claims``,
 ``providers``, ``model_scores`` and ``claim_files``.

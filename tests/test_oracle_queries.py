@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -90,12 +90,12 @@ DIRTY_CASES = [
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf0001, name):
+def test_matches_duckdb_sql(spark, sf0001, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, sf0001), sf0001, sql, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", DIRTY_CASES)
-def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
+def test_matches_duckdb_sql_on_dirty_tables(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd_dir), odd_dir, sql, ordered=name in ORDERED)
