@@ -403,7 +403,7 @@ PREDICTION_SCHEMA = T.StructType(
 
 
 def scoring_handler(base: str, model_path: str, category_stats: DataFrame, volumes: DataFrame) -> BatchHandler:
-    """Score each batch's claims with a saved model against fixed reference statistics."""
+    """Score each batch's claims with a saved model against fixed category and provider statistics."""
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)
