@@ -41,8 +41,7 @@ def split_feature_matrix(
 ) -> DataFrame:
     """Labelled feature rows with their holdout assignment, stored once."""
     scored = load_scored_claims(spark, tables_dir) if scored is None else scored
-    matrix = materialize(ops.feature_matrix(scored), "feature_matrix")
-    return materialize(ops.stratified_holdout(matrix, test_size, seed), "split_features")
+    return materialize(ops.stratified_holdout(ops.feature_matrix(scored), test_size, seed), "split_features")
 
 
 def classifier_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

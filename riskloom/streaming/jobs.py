@@ -161,16 +161,23 @@ def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame], compac
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
-        previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
-        if previous is None:
-            old = spark.createDataFrame([], CLAIMS_SCHEMA)
-        else:
-            old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
-        new = current_claims(old.unionByName(rows))
-        change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
-        write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
-        append_and_compact(rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every)
+        # The batch's rows are used three times; cached for this handler only.
+        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
+        try:
+            previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
+            if previous is None:
+                old = spark.createDataFrame([], CLAIMS_SCHEMA)
+                new = rows
+            else:
+                old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
+                new = current_claims(old.unionByName(rows))
+            change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
+            write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
+            append_and_compact(
+                rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every
+            )
+        finally:
+            rows.unpersist()
 
     return handle
 
@@ -284,25 +291,30 @@ def repeat_alert_handler(base: str, days: int = 7, compact_every: int = 16) -> B
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
-        previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
-        if previous is None:
-            old = spark.createDataFrame([], CLAIMS_SCHEMA)
-            pool = rows
-        else:
-            old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
-            pool = previous.unionByName(rows)
-        pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
-        in_pairs = current_claims(pool.join(pairs, pair, "left_semi")).select("claim_id", *pair, "claim_date")
-        fresh = (
-            days_since_previous(in_pairs)
-            .filter(F.col("gap_days").between(0, days))
-            .select(*REPEAT_SCHEMA.fieldNames())
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-        )
-        write_batch_once(fresh, f"{base}/alerts", batch_id)
-        write_batch_once(pairs.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/pairs", batch_id)
-        append_and_compact(rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every)
+        # The batch's rows are used several times; cached for this handler only.
+        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
+        try:
+            previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
+            if previous is None:
+                pairs = rows.select(*pair).dropna().distinct()
+                in_pairs = rows
+            else:
+                old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
+                pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
+                in_pairs = current_claims(previous.unionByName(rows).join(pairs, pair, "left_semi"))
+            fresh = (
+                days_since_previous(in_pairs.select("claim_id", *pair, "claim_date"))
+                .filter(F.col("gap_days").between(0, days))
+                .select(*REPEAT_SCHEMA.fieldNames())
+                .withColumn("batch", F.lit(batch_id).cast("long"))
+            )
+            write_batch_once(fresh, f"{base}/alerts", batch_id)
+            write_batch_once(pairs.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/pairs", batch_id)
+            append_and_compact(
+                rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every
+            )
+        finally:
+            rows.unpersist()
 
     return handle
 
