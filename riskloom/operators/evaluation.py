@@ -89,7 +89,11 @@ def classification_report(df: DataFrame, group: str = "model_version") -> DataFr
     f1 = safe_ratio(F.lit(2.0) * p1 * r1, p1 + r1)
     s0, s1 = tn + fp, fn + tp
     acc = safe_ratio(tn + tp, n)
-    w = lambda a, b: safe_ratio(a * s0 + b * s1, n)  # support-weighted mean of the two classes
+
+    def w(a: Column, b: Column) -> Column:
+        """Support-weighted mean of the two classes' values."""
+        return safe_ratio(a * s0 + b * s1, n)
+
     rows = F.array(
         _report_row("Legit", p0, r0, f0, s0),
         _report_row("Fraud", p1, r1, f1, s1),
