@@ -75,3 +75,37 @@ def test_scores_do_not_depend_on_partitioning(spark, sf0001):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[0] == y[0] and x[1] == y[1] and x[2] == y[2]
+
+
+def test_previous_and_running_totals_properties(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 30), st.integers(1, 4))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 7))
+    def check(rows, parts):
+        data = [(f"id{i:03d}", k, o, v) for i, (k, o, v) in enumerate(rows)]
+        df = spark.createDataFrame(data, "id STRING, k STRING, o INT, v INT")
+        prev = previous_in_order(df, ["k"], ["o", "id"], ["v"], partitions=parts)
+        got = {r["id"]: r["previous_v"] for r in prev.collect()}
+        want = {}
+        for key in {d[1] for d in data}:
+            members = sorted((o, i, v) for i, k, o, v in data if k == key)
+            last = None
+            for o, i, v in members:
+                want[i] = None if key is None else last
+                last = v
+        assert got == want
+        totals = running_totals(df.filter(F.col("k").isNotNull()), ["k"], [F.col("o").asc(), F.col("id").asc()],
+                                ["v"], partitions=parts)
+        running = {}
+        for key in {d[1] for d in data if d[1] is not None}:
+            acc = 0
+            for o, i, v in sorted((o, i, v) for i, k, o, v in data if k == key):
+                acc += v
+                running[i] = acc
+        assert {r["id"]: r["cum_v"] for r in totals.collect()} == running
+
+    check()
