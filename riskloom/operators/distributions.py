@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.stats import DISTINCT_VALUES_LIMIT, exact_group_quantiles
+from riskloom.operators.stats import DISTINCT_VALUES_LIMIT, exact_group_quantiles, scalar_columns
 
 
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
@@ -29,18 +29,19 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = values.crossJoin(F.broadcast(bounds)).select(
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int").alias("bin")
+    limits = scalar_columns(bounds)
+    lo, w = limits["_lo"], limits["_w"]
+    binned = values.select(
+        F.least(F.floor((F.col("_v") - lo) / w), F.lit(bins - 1)).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("bin_count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).filter(lo.isNotNull())
     return (
-        grid.filter(F.col("_lo").isNotNull())
-        .join(counts, "bin", "left")
+        grid.join(counts, "bin", "left")
         .select(
             "bin",
-            (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_start"),
-            (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("bin_end"),
+            (lo + F.col("bin") * w).alias("bin_start"),
+            (lo + (F.col("bin") + 1) * w).alias("bin_end"),
             F.coalesce(F.col("bin_count"), F.lit(0)).cast("long").alias("bin_count"),
         )
         .orderBy("bin")

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import as_flag, seeded_unit
 from riskloom.operators.sampling import largest_remainder, smallest_k_cutoff
 from riskloom.operators.scoring import FEATURES
+from riskloom.operators.stats import attach_scalars
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -75,7 +76,7 @@ def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_count"))
     total = counts.agg(F.sum("train_count").alias("_n"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        attach_scalars(counts, total)
         .select(
             F.col(label).alias("label"),
             "train_count",

@@ -15,7 +15,7 @@ The chain, per current claim:
   threshold is flagged, so the flagged share can exceed 8%.
 
 Two whole-table barriers (score range, then the quantile of the rounded score)
-are one-row aggregates broadcast back to the rows.
+are one-row aggregates whose values are attached to the rows as constants.
 """
 
 from __future__ import annotations

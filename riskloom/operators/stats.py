@@ -7,8 +7,8 @@ partially on every task first. Joins of the small statistic tables are left
 to adaptive execution, which broadcasts them once their measured size is
 small and otherwise shuffles (splitting skewed partitions).
 
-Whole-table scalars are one-row frames attached with a broadcast cross join;
-one row is the only size that is broadcast without measuring.
+Whole-table scalars (means, bounds, quantiles) are one-row aggregates whose
+values are attached to the rows as constants.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def claim_weighted_zscore(
     """
     v = F.col(volume).cast("double")
     mean = volumes.agg((F.sum(v * v) / F.sum(v)).alias("_vmean"))
-    with_mean = volumes.crossJoin(F.broadcast(mean))
+    with_mean = attach_scalars(volumes, mean)
     spread = with_mean.agg(
         F.try_divide(
             F.sum(v * (v - F.col("_vmean")) * (v - F.col("_vmean"))), F.sum(v) - F.lit(1.0)
@@ -77,15 +77,26 @@ def claim_weighted_zscore(
     std = F.sqrt(F.col("_vvar"))
     scale = F.when(std.isNull() | (std == 0) | F.isnan(std), F.lit(1.0)).otherwise(std)
     return (
-        volumes.crossJoin(F.broadcast(spread))
+        attach_scalars(volumes, spread)
         .withColumn(name, (v - F.col("_vmean2")) / scale)
         .drop("_vvar", "_vmean2")
     )
 
 
+def scalar_columns(one_row: DataFrame) -> dict[str, Column]:
+    """The values of a one-row frame (an aggregate without grouping) as typed literals.
+
+    Only that single row reaches the driver; a missing row gives nulls.
+    """
+    row = one_row.first()
+    return {
+        f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in one_row.schema.fields
+    }
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Make the columns of a one-row frame available on every row."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Add the columns of a one-row frame to every row, as constants (no join)."""
+    return df.select("*", *[c.alias(n) for n, c in scalar_columns(one_row).items()])
 
 
 def exact_quantile(c: str | Column, q: float) -> Column:

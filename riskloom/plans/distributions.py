@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import distributions as ops
 from riskloom.operators.scoring import FLAG_QUANTILE
-from riskloom.operators.stats import exact_quantile
+from riskloom.operators.stats import attach_scalars, exact_quantile
 from riskloom.plans.inputs import load_clean_current_claims, load_scored_claims, with_current, with_scored
 
 
@@ -38,7 +38,7 @@ def risk_score_histogram(
     """Sixty-bin histogram of the risk score with the flagging threshold on every row."""
     scored = load_scored_claims(spark, tables_dir)
     threshold = scored.agg(exact_quantile("risk_score", q).alias("threshold"))
-    return ops.histogram(scored, "risk_score", bins).crossJoin(F.broadcast(threshold)).orderBy("bin")
+    return attach_scalars(ops.histogram(scored, "risk_score", bins), threshold).orderBy("bin")
 
 
 RISK_SCORE_HISTOGRAM_SQL = with_scored(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import as_flag, month_key, month_start, round_even, safe_ratio, sum_if
 from riskloom.operators.ranking import global_rank
-from riskloom.operators.stats import entity_volume, exact_quantile
+from riskloom.operators.stats import attach_scalars, entity_volume, exact_quantile
 from riskloom.plans.inputs import (
     load_clean_current_claims,
     load_current_claims,
@@ -388,11 +388,10 @@ def anomaly_summary_frame(scored: DataFrame, q: float = 0.9) -> DataFrame:
     )
     volumes = entity_volume(scored, "provider_id")
     cutoff = volumes.agg(exact_quantile("provider_volume", q).alias("volume_cutoff"))
-    top = (
-        volumes.crossJoin(F.broadcast(cutoff))
-        .agg(F.count_if(F.col("provider_volume") >= F.col("volume_cutoff")).alias("top_decile_providers"))
+    top = attach_scalars(volumes, cutoff).agg(
+        F.count_if(F.col("provider_volume") >= F.col("volume_cutoff")).alias("top_decile_providers")
     )
-    return totals.crossJoin(cutoff).crossJoin(top).select(
+    return attach_scalars(attach_scalars(totals, cutoff), top).select(
         "total_claims",
         "duplicate_count",
         (F.lit(100.0) * safe_ratio("duplicate_count", "total_claims", None)).alias("duplicate_pct"),
@@ -556,7 +555,7 @@ def provider_volume_outliers(spark: SparkSession, tables_dir: str, q: float = 0.
         "provider_id", "provider_name", F.col("provider_category").alias("register_category"), "is_active"
     )
     top = (
-        volumes.crossJoin(F.broadcast(stats))
+        attach_scalars(volumes, stats)
         .filter(F.col("provider_volume") >= F.col("cutoff"))
         .withColumn("share", safe_ratio("provider_volume", "_claims", None))
     )

@@ -17,6 +17,7 @@ from riskloom.functions import as_flag, safe_ratio
 from riskloom.operators import scoring as ops
 from riskloom.operators.ranking import global_rank, top_k
 from riskloom.operators.stats import (
+    attach_scalars,
     claim_weighted_zscore,
     entity_volume,
     exact_quantile,
@@ -198,7 +199,7 @@ def flag_population_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("high_amount_flag").alias("_hm"),
         F.stddev_pop("high_amount_flag").alias("_hs"),
     )
-    return scored.crossJoin(F.broadcast(moments)).select(
+    return attach_scalars(scored, moments).select(
         "claim_id",
         ((F.col("duplicate_flag") - F.col("_dm")) / _nonzero("_ds")).alias("duplicate_z"),
         ((F.col("high_amount_flag") - F.col("_hm")) / _nonzero("_hs")).alias("high_amount_z"),
@@ -231,15 +232,11 @@ def risk_threshold_frame(scored: DataFrame, q: float = ops.FLAG_QUANTILE) -> Dat
         F.count("risk_score").alias("scored"),
         exact_quantile("risk_score", q).alias("threshold"),
     )
-    flagged = (
-        scored.select("risk_score")
-        .crossJoin(F.broadcast(threshold.select("threshold")))
-        .agg(
-            F.count_if(F.col("risk_score") >= F.col("threshold")).alias("flagged"),
-            F.count_if(F.col("risk_score") == F.col("threshold")).alias("at_threshold"),
-        )
+    flagged = attach_scalars(scored.select("risk_score"), threshold.select("threshold")).agg(
+        F.count_if(F.col("risk_score") >= F.col("threshold")).alias("flagged"),
+        F.count_if(F.col("risk_score") == F.col("threshold")).alias("at_threshold"),
     )
-    return threshold.crossJoin(flagged).select(
+    return attach_scalars(threshold, flagged).select(
         "total_claims",
         "scored",
         "threshold",
@@ -279,10 +276,10 @@ def approx_risk_threshold(
         F.count("risk_score").alias("n"),
         F.percentile_approx("risk_score", q, accuracy).alias("threshold"),
     )
-    flagged = scored.crossJoin(F.broadcast(thr.select("threshold"))).agg(
+    flagged = attach_scalars(scored, thr.select("threshold")).agg(
         F.count_if(F.col("risk_score") >= F.col("threshold")).alias("flagged")
     )
-    return thr.crossJoin(flagged).select("n", "threshold", "flagged")
+    return attach_scalars(thr, flagged).select("n", "threshold", "flagged")
 
 
 def review_queue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -426,7 +426,7 @@ def scoring_handler(base: str, model_path: str, category_stats: DataFrame, volum
             return
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
         df = duplicate_flag(clean_amounts(rows))
-        df = df.join(F.broadcast(category_stats), "provider_category", "left")
+        df = df.join(category_stats, "provider_category", "left")
         df = df.withColumn(
             "amount_zscore",
             (F.col("claim_amount") - F.col("cat_mean"))
