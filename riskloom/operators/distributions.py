@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.stats import DISTINCT_VALUES_LIMIT, exact_group_quantiles, scalar_columns
+from riskloom.sources.files import materialize
 
 
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
@@ -83,18 +84,19 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
 def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5, limit: int = DISTINCT_VALUES_LIMIT) -> DataFrame:
     """Per group: n, exact quartiles, whiskers (furthest values within ``whis`` IQR) and outlier count.
 
-    Values are counted per distinct (group, value) first, and the quartiles
+    Values are counted per distinct (group, value) once (stored), and the quartiles
     come from ``exact_group_quantiles`` (one task per group only within a
     measured bound on distinct values), so no group's rows meet in one task.
     """
-    distinct = (
+    distinct = materialize(
         df.select(by, value)
         .filter(F.col(by).isNotNull() & F.col(value).isNotNull())
         .groupBy(by, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_c")),
+        "value_counts",
     )
     quart = exact_group_quantiles(
-        df, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], limit
+        distinct, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], limit, counted=True
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         by,

@@ -136,6 +136,7 @@ def exact_group_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     limit: int = DISTINCT_VALUES_LIMIT,
+    counted: bool = False,
 ) -> DataFrame:
     """Per non-null ``by``: ``n`` and the linearly interpolated quantiles at ``(n-1)*q``.
 
@@ -143,11 +144,12 @@ def exact_group_quantiles(
     group has at most ``limit`` distinct values, ``percentile`` with those counts
     as frequencies computes each group in one task. Beyond that, running counts
     over range partitions locate the two values around each position, so no
-    group has to fit in one task.
+    group has to fit in one task. With ``counted=True`` ``df`` already holds
+    (``by``, ``value``, ``_c``) counts per distinct value.
     """
     from riskloom.operators.ranking import running_totals
 
-    distinct = (
+    distinct = df if counted else (
         df.select(by, value)
         .filter(F.col(by).isNotNull() & F.col(value).isNotNull())
         .groupBy(by, value)
