@@ -117,7 +117,11 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 def parse_claim_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted claims, quarantined lines) from raw lines (file_name, line_no, line)."""
-    classified = classify_lines(lines).filter(~F.col("skip"))
+    return split_classified(classify_lines(lines).filter(~F.col("skip")))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted claims, quarantined lines) from classified, non-skipped lines."""
     valid = classified.filter(F.col("reason").isNull())
     first = Window.partitionBy("claim_id").orderBy("file_name", "line_no")
     ranked = valid.withColumn("_copy", F.row_number().over(first))

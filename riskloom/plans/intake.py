@@ -25,9 +25,14 @@ from riskloom.sources.tables import CLAIM_COLUMNS, CLAIMS_SCHEMA
 
 def ingest_lines_to(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Parse ``lines``, write accepted claims to ``out/claims`` and quarantine to ``out/quarantine``."""
-    accepted, quarantine = ops.parse_claim_lines(lines)
-    write_table(accepted, f"{out}/claims")
-    write_table(quarantine, f"{out}/quarantine")
+    # Both outputs come from the same classified lines; cached for this job only.
+    classified = ops.classify_lines(lines).filter(~F.col("skip")).persist()
+    try:
+        accepted, quarantine = ops.split_classified(classified)
+        write_table(accepted, f"{out}/claims")
+        write_table(quarantine, f"{out}/quarantine")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/claims")
 
 
