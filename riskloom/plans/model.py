@@ -156,7 +156,8 @@ def train_fraud_classifier_run(
 ) -> tuple[str, DataFrame]:
     """Train on the split, save the model, write metrics and holdout predictions; return (folder, row)."""
     out = run_dir(spark, "fraud_classifier")
-    scored = materialize(load_scored_claims(spark, tables_dir), "scored_claims")
+    # A projection of the stored indicator rows (score range and threshold are constants).
+    scored = load_scored_claims(spark, tables_dir)
     split = split_feature_matrix(spark, tables_dir, test_size, seed, scored)
     model, _ = _fit_on_training_rows(split)
     save_model(model, f"{out}/model")
