@@ -81,6 +81,21 @@ def latest_batch(spark: SparkSession, base: str, schema: StructType, before: int
     return spark.read.schema(schema).parquet(committed_batches(spark, base)[max(earlier)])
 
 
+def read_log(
+    spark: SparkSession, base: str, schema: StructType, before: int | None = None
+) -> DataFrame | None:
+    """Every stored row of a merge log as of batch ``before`` (exclusive), not yet merged:
+    the newest compacted base below it and the batch outputs after that base."""
+    limit = (1 << 62) if before is None else before
+    compacted = {b: f for b, f in committed_batches(spark, f"{base}/compacted").items() if b < limit}
+    start = max(compacted) if compacted else -1
+    parts = [compacted[start]] if compacted else []
+    parts += [f for b, f in sorted(committed_batches(spark, f"{base}/deltas").items()) if start < b < limit]
+    if not parts:
+        return None
+    return spark.read.schema(schema).parquet(*parts)
+
+
 def read_merged(
     spark: SparkSession,
     base: str,
@@ -89,23 +104,24 @@ def read_merged(
     order: list[str],
     before: int | None = None,
     greatest: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame | None:
     """The keyed table as of batch ``before`` (exclusive): one row per key over the
     newest compacted base below it and the batch outputs after that base.
 
     ``base`` holds ``deltas`` (each batch's own rows) and ``compacted`` (a full
-    merge written every few batches). None when nothing is committed yet.
+    merge written every few batches). With ``only`` (a frame of keys) just those
+    keys are merged, so a batch looking up its own keys does not merge the whole
+    log. None when nothing is committed yet.
     """
     from riskloom.operators.current import latest_per_key
 
-    limit = (1 << 62) if before is None else before
-    compacted = {b: f for b, f in committed_batches(spark, f"{base}/compacted").items() if b < limit}
-    start = max(compacted) if compacted else -1
-    parts = [compacted[start]] if compacted else []
-    parts += [f for b, f in sorted(committed_batches(spark, f"{base}/deltas").items()) if start < b < limit]
-    if not parts:
+    rows = read_log(spark, base, schema, before)
+    if rows is None:
         return None
-    return latest_per_key(spark.read.schema(schema).parquet(*parts), keys, order, greatest)
+    if only is not None:
+        rows = rows.join(only.select(*keys).distinct(), keys, "left_semi")
+    return latest_per_key(rows, keys, order, greatest)
 
 
 def append_and_compact(

@@ -50,6 +50,7 @@ from riskloom.streaming.batches import (
     append_and_compact,
     committed_batches,
     read_batches,
+    read_log,
     read_merged,
     write_batch_attempt,
     write_batch_once,
@@ -164,12 +165,13 @@ def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame], compac
         # The batch's rows are used three times; cached for this handler only.
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
         try:
-            previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
-            if previous is None:
+            old = read_merged(
+                spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id, only=rows
+            )
+            if old is None:
                 old = spark.createDataFrame([], CLAIMS_SCHEMA)
                 new = rows
             else:
-                old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
                 new = current_claims(old.unionByName(rows))
             change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
             write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
@@ -294,14 +296,17 @@ def repeat_alert_handler(base: str, days: int = 7, compact_every: int = 16) -> B
         # The batch's rows are used several times; cached for this handler only.
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
         try:
-            previous = read_merged(spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id)
-            if previous is None:
+            log = read_log(spark, claims_base, CLAIMS_SCHEMA, batch_id)
+            if log is None:
                 pairs = rows.select(*pair).dropna().distinct()
                 in_pairs = rows
             else:
-                old = previous.join(rows.select("claim_id"), "claim_id", "left_semi")
+                old = current_claims(log.join(rows.select("claim_id"), "claim_id", "left_semi"))
                 pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
-                in_pairs = current_claims(previous.unionByName(rows).join(pairs, pair, "left_semi"))
+                # Claims with any stored version in a touched pair, judged by their latest version.
+                candidates = log.join(pairs, pair, "left_semi").select("claim_id").distinct()
+                versions = log.join(candidates, "claim_id", "left_semi").unionByName(rows)
+                in_pairs = current_claims(versions).join(pairs, pair, "left_semi")
             fresh = (
                 days_since_previous(in_pairs.select("claim_id", *pair, "claim_date"))
                 .filter(F.col("gap_days").between(0, days))
