@@ -99,3 +99,26 @@ def test_validation_counts_every_check(spark, odd_dir):
     assert list(result) == intake.CHECKS
     assert result["repeated_delivery"] > 0
     assert all(v >= 0 for v in result.values())
+
+
+def test_upsert_laws(spark, sf0001, scratch_dir):
+    from riskloom.operators.current import current_claims
+    from riskloom.plans.intake import upsert_into
+    from riskloom.sources import read_claims
+
+    claims = read_claims(spark, sf0001)
+    early = claims.filter("received_at < '2023-01-01'")
+    late = claims.filter("received_at >= '2023-01-01'")
+    def rows(df):
+        # NaN amounts compare equal to themselves here.
+        return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=str)
+
+    want = rows(current_claims(claims))
+
+    upsert_into(spark, f"{scratch_dir}/a", early)
+    forward = upsert_into(spark, f"{scratch_dir}/a", late)
+    upsert_into(spark, f"{scratch_dir}/b", late)
+    backward = upsert_into(spark, f"{scratch_dir}/b", early)
+    again = upsert_into(spark, f"{scratch_dir}/b", early)
+    for got in (forward, backward, again):
+        assert rows(got) == want
