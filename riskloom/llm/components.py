@@ -24,11 +24,10 @@ def _point_to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     )
     moved = links.join(smallest, links["node"] == smallest["centre"]).select("node", "other", "low")
     if both_ways:
-        return moved.where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
+        return moved.where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
     return (
         moved.select(F.explode(F.array("node", "other")).alias("node"), F.col("low").alias("other"))
         .where("node > other")
-        .distinct()
     )
 
 
@@ -46,12 +45,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    before = None
     while True:
-        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if state == before or not state[0]:
+        # Done when every node points to one other, which points nowhere: each component is a star.
+        ends = current.select(F.col("other").alias("node")).distinct()
+        several = current.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+        if current.join(ends, "node", "left_semi").select("node").union(several).isEmpty():
             break
-        before = state
-        current = materialize(_point_to_smallest(_point_to_smallest(current, True), False), "links")
+        current = materialize(_point_to_smallest(_point_to_smallest(current, True), False).distinct(), "links")
     roots = current.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return current.select("node", F.col("other").alias("component")).union(roots)

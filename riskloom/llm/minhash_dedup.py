@@ -7,8 +7,9 @@ tables that would otherwise need 324. Two documents at the similarity threshold
 of 0.75 share a table key with probability 0.998, more similar ones more surely.
 
 Documents with equal sets are collapsed first. In each table bucket every
-member is compared with the bucket's smallest document only, so a bucket of any
-size costs one comparison per member. Buckets whose members are still in
+member is compared with the bucket's smallest document, and in every eighth table
+also with a document drawn for the bucket, so a bucket of any size costs at most
+two comparisons per member. Buckets whose members are still in
 different components then compare members with a document of another component,
 drawn per bucket, round after round, until a round finds no further link. All comparisons use the
 full shingle sets of whole texts.
@@ -136,21 +137,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keyed = (
         sets.join(representatives, ["set_key", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
     )
-    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = materialize(keyed.join(buckets.select("key", "low"), "key"), "buckets")
+    drawn = F.min(F.struct(F.xxhash64("key", "doc_id"), "doc_id"))["doc_id"]
+    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), drawn.alias("drawn"))
+    members = materialize(keyed.join(buckets.where("low < high").drop("high"), "key"), "buckets")
     texts = materialize(
         rows.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "bucket-texts"
     )
-    tried = materialize(members.where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct(), "pairs")
+    partners = F.when(F.pmod("key", F.lit(8)) == 0, F.array("low", "drawn")).otherwise(F.array("low"))
+    tried = materialize(
+        members.select("doc_id", F.explode(partners).alias("partner")).where("doc_id != partner")
+        .select(F.greatest("doc_id", "partner").alias("a"), F.least("doc_id", "partner").alias("b")).distinct(),
+        "pairs",
+    )
     members = members.select("key", "doc_id")
     links = found = _confirm(tried, texts)
-    while True:
-        components = materialize(connected_components(links), "components")
-        if found.isEmpty():
-            break
+    components = materialize(connected_components(links), "components")
+    while not found.isEmpty():
         pairs = materialize(_across_components(members, components).join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = _confirm(pairs, texts)
-        links, tried = links.union(found), tried.union(pairs)
+        found, tried = _confirm(pairs, texts), tried.union(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            components = materialize(connected_components(links), "components")
     resolved = representatives.join(components, representatives["doc_id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
     )
