@@ -23,9 +23,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import in_small_batches
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Pieces that a task remembers, at most; it then starts anew.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 
 #: Unicode white space. Python's own split() also cuts at U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -169,7 +171,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
             )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(in_small_batches(encode), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 class WordHashes(dict):
     """Remembers the hash of each word (bytes); forgets all when it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

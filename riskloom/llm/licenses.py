@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import in_small_batches
+
 #: Phrases that name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -211,7 +213,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(
-        scan,
+        in_small_batches(scan),
         "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
     )
 

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import in_small_batches
 from riskloom.llm.components import connected_components
 from riskloom.llm.hashing import Runs, WordHashes, mix, signed
 from riskloom.sources.files import materialize
@@ -100,7 +101,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links among the candidate ``pairs`` (a, b), by the texts of both."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return materialize(pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long"), "near-links")
+    return materialize(pairs.join(left, "a").join(right, "b").mapInArrow(in_small_batches(_similar), "a long, b long"), "near-links")
 
 
 def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, kept."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed_rows = materialize(
-        rows.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key long, keys array<long>"), "signatures"
+        rows.mapInArrow(in_small_batches(_signatures), "doc_id long, n_shingles long, set_key long, keys array<long>"), "signatures"
     )
     sets = signed_rows.where("n_shingles > 0 and doc_id is not null")
     representatives = materialize(sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")

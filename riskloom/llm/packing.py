@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskloom.llm.batches import in_small_batches
 from riskloom.llm.bpe import REMEMBERED_PIECES, pieces, tokenizer_file
 from riskloom.sources.files import materialize
 
@@ -78,7 +79,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, sequence_tokens: int
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, number long, task int"
+        in_small_batches(cut), "doc_id long, piece int, start long, length long, ids_crc32 long, number long, task int"
     )
 
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import in_small_batches
 from riskloom.llm.hashing import Runs, WordHashes, mix, signed, sliding_min
 from riskloom.sources.files import materialize
 
@@ -82,7 +83,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n): window starts whose words also start in an earlier document."""
     segments = materialize(
-        documents.mapInArrow(_segments, "doc_id long, anchor long, segment long, first int, n int"), "segments"
+        documents.mapInArrow(in_small_batches(_segments), "doc_id long, anchor long, segment long, first int, n int"), "segments"
     )
     distinct = materialize(
         segments.groupBy("segment").agg(
@@ -103,7 +104,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         first_seen.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("segments"))
     )
     texts = documents.join(open_segments, "doc_id").select("doc_id", "text", "segments")
-    windows = materialize(texts.mapInArrow(_windows, "doc_id long, start int, passage long"), "windows")
+    windows = materialize(texts.mapInArrow(in_small_batches(_windows), "doc_id long, start int, passage long"), "windows")
     earliest = (
         windows.groupBy("passage")
         .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
@@ -147,7 +148,7 @@ def _spans(documents: DataFrame) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_words, n_removed, kept_text."""
     return _texts(documents).join(_spans(documents), "doc_id", "left").mapInArrow(
-        _report, "doc_id long, n_words long, n_removed long, kept_text string"
+        in_small_batches(_report), "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
 
@@ -173,7 +174,7 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
 
     spans = _spans(documents).select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("repeated_spans"))
     joined = documents.join(spans, documents["doc_id"] == spans["cut_id"], "left").drop("cut_id")
-    return joined.mapInArrow(cut, documents.schema)
+    return joined.mapInArrow(in_small_batches(cut), documents.schema)
 
 
 def repeated_passage_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import in_small_batches
 from riskloom.llm.hashing import Runs, WordHashes, signed
 from riskloom.sources.files import materialize
 
@@ -180,14 +181,14 @@ def fit_lexicon(labelled: DataFrame) -> Lexicon:
     ]
     sample = materialize(
         drawn[0].union(drawn[1]).repartition(16)
-        .mapInArrow(_first_of_copies, "toxic int, doc_id long, text string, copy_key long")
+        .mapInArrow(in_small_batches(_first_of_copies), "toxic int, doc_id long, text string, copy_key long")
         .dropDuplicates(["toxic", "copy_key"]),
         "labelled-sample",
     )
     drawn_totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = drawn_totals[1], drawn_totals[0]
     counts = (
-        sample.mapInArrow(_count_stems, "stem string, toxic long, clean long")
+        sample.mapInArrow(in_small_batches(_count_stems), "stem string, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (F.col("toxic") * clean >= LEAST_RATIO / 2 * F.col("clean") * toxic))
@@ -205,7 +206,7 @@ def fit_lexicon(labelled: DataFrame) -> Lexicon:
                 ["toxic", "weight", "phrases"],
             )
 
-    hits = sample.mapInArrow(weigh, "toxic int, weight double, phrases array<string>").toPandas()
+    hits = sample.mapInArrow(in_small_batches(weigh), "toxic int, weight double, phrases array<string>").toPandas()
     use = {0: Counter(), 1: Counter()}
     for label, phrases in zip(hits["toxic"], hits["phrases"], strict=True):
         use[label].update(phrases)
@@ -227,7 +228,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
             )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double, predicted int")
+    return rows.mapInArrow(in_small_batches(score), "doc_id long, score double, predicted int")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -259,4 +260,4 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
             scores = lexicon.scores(batch.column("text"), automaton)
             yield batch.filter(pa.array(scores < FLAG_FROM, pa.bool_()))
 
-    return documents.mapInArrow(clean, documents.schema)
+    return documents.mapInArrow(in_small_batches(clean), documents.schema)
