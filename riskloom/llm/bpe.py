@@ -1,8 +1,7 @@
 """BPE encoding and decoding with a pair occurrence index, by the rules of a tokenizer file.
 
-A text is cut at white space. Each task encodes a piece of text between white
-space once and remembers its ids. New pieces of a batch are encoded together:
-an index maps every adjacent pair of symbols to all its positions, the lowest
+A text is cut into words. Each task encodes a word once and remembers its ids.
+New words of a text are encoded together: an index maps every adjacent pair of symbols to all its positions, the lowest
 rank that occurs is merged at all of them, and only the neighbouring pairs are
 updated. Decoding joins the symbols by spaces, as the file has no decoder.
 
@@ -26,20 +25,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import in_small_batches
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Pieces that a task remembers, at most; it then starts anew.
-REMEMBERED_PIECES = 150_000
-
-#: Unicode white space. Python's own split() also cuts at U+001C to U+001F.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = regex.compile(f"[^{WHITE_SPACE}]+")
-
-
-def pieces(text: str) -> list[str]:
-    """The parts of a text between white space."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return _PIECE.findall(text)
-    return text.split()
-
+#: Words or pieces of text that a task remembers, at most; it then starts anew.
+REMEMBERED_PIECES = 250_000
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Text of the word tokenizer's file; the folder defaults to TOKENIZER_DIR."""
@@ -70,11 +57,11 @@ class WordBpe:
         self.bytes = byte_symbols()
         self.words = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple[int, str, str]] = {}
+        self.known: dict[str | int, tuple[int, str, str]] = {}
 
-    def _split(self, piece: str) -> Iterator[int | str]:
-        """Words of a piece, and ids of special tokens."""
-        parts = self.special_parts.split(piece) if self.special_parts and "<|" in piece else [piece]
+    def split_words(self, text: str) -> Iterator[int | str]:
+        """Words of a text, and ids of special tokens."""
+        parts = self.special_parts.split(text) if self.special_parts and "<|" in text else [text]
         for part in parts:
             if part in self.special:
                 yield self.special[part]
@@ -115,40 +102,35 @@ class WordBpe:
                             heapq.heappush(active, (merges[new][0], new))
                         places[new].append(left)
 
-    def learn(self, new: list[str]) -> None:
-        """Encode pieces together and remember (number of ids, ids as text, symbols as text) of each."""
+    def learn(self, new: list[str | int]) -> None:
+        """Encode words together and remember (number of ids, ids as text, symbols as text) of each."""
         symbols: list[int] = []
-        ends: list[int] = []
-        marks: list[tuple[str, list[tuple[int, int]]]] = []
-        for piece in new:
-            spans = []
-            for word in self._split(piece):
-                start = len(symbols)
-                if isinstance(word, int):
-                    symbols.append(word)
-                else:
-                    chars = [self.bytes[b] for b in word.encode("utf-8", "surrogatepass")]
-                    chars[-1] += self.end
-                    symbols.extend(self.ids[c] for c in chars)
-                ends.append(len(symbols) - 1)
-                spans.append((start, len(symbols)))
-            marks.append((piece, spans))
-        self._merge(symbols, ends)
-        for piece, spans in marks:
-            ids = [s for a, b in spans for s in symbols[a:b] if s >= 0]
-            self.known[piece] = (len(ids), " ".join(map(str, ids)), " ".join(self.symbols[i] for i in ids))
+        starts = [0]
+        for word in new:
+            if isinstance(word, int):
+                symbols.append(word)
+            else:
+                chars = [self.bytes[b] for b in word.encode("utf-8", "surrogatepass")]
+                chars[-1] += self.end
+                symbols += [self.ids[c] for c in chars]
+            starts.append(len(symbols))
+        self._merge(symbols, [s - 1 for s in starts[1:]])
+        for word, a, b in zip(new, starts, starts[1:], strict=False):
+            ids = [s for s in symbols[a:b] if s >= 0]
+            self.known[word] = (len(ids), " ".join(map(str, ids)), " ".join([self.symbols[i] for i in ids]))
 
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """(number of ids, ids joined by spaces, decoded text) of each text."""
+        known = self.known
         for text in texts:
-            parts = pieces(text)
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-            new = [p for p in dict.fromkeys(parts) if p not in self.known]
+            words = list(self.split_words(text))
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
+            new = [w for w in dict.fromkeys(words) if w not in known]
             if new:
                 self.learn(new)
-            found = [known for p in parts if (known := self.known[p])[0]]
-            yield sum(f[0] for f in found), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])
+            found = [known[w] for w in words]
+            yield sum([f[0] for f in found]), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:

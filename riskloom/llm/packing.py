@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import in_small_batches
-from riskloom.llm.bpe import REMEMBERED_PIECES, pieces, tokenizer_file
+from riskloom.llm.bpe import REMEMBERED_PIECES, WordBpe, tokenizer_file
 from riskloom.sources.files import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -35,21 +35,26 @@ _SLOTS = "length long, from_rank long, to_rank long, sequence_id long, offset lo
 
 
 class _Ids(dict):
-    """Remembers the ids of text pieces between white space, as little-endian 32-bit numbers."""
+    """Remembers the tokenizer's ids of each word, as little-endian 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words = WordBpe(tokenizer_json).split_words
 
     def of(self, text: str) -> bytes:
-        parts = pieces(text)
+        words = list(self.words(text))
         if len(self) > REMEMBERED_PIECES:
             self.clear()
-        new = [p for p in dict.fromkeys(parts) if p not in self]
+        new = [w for w in dict.fromkeys(words) if w not in self]
         if new:
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[part] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, parts))
+            plain = [w for w in new if isinstance(w, str)]
+            self.update((w, np.array([w], "<u4").tobytes()) for w in new if not isinstance(w, str))
+            for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
+                self[word] = np.array(found.ids, "<u4").tobytes()
+        return b"".join([self[w] for w in words])
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -57,10 +62,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, sequence_tokens: int
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids_of, seen, task = _Ids(tokenizer), np.zeros(sequence_tokens + 1, np.int64), TaskContext.get().partitionId()
+        ids_of, seen, task = _Ids(shared.value), np.zeros(sequence_tokens + 1, np.int64), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             out: list[list[int | None]] = [[], [], [], [], [], []]
