@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.stats import DISTINCT_VALUES_LIMIT, exact_group_quantiles, scalar_columns
+from riskloom.operators.stats import exact_group_quantiles, scalar_columns
 from riskloom.sources.files import materialize
 
 
@@ -81,7 +81,7 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
     ).orderBy("point")
 
 
-def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5, limit: int = DISTINCT_VALUES_LIMIT) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5) -> DataFrame:
     """Per group: n, exact quartiles, whiskers (furthest values within ``whis`` IQR) and outlier count.
 
     Values are counted per distinct (group, value) once (stored), and the quartiles
@@ -96,7 +96,7 @@ def box_stats(df: DataFrame, value: str, by: str, whis: float = 1.5, limit: int
         "value_counts",
     )
     quart = exact_group_quantiles(
-        distinct, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], limit, counted=True
+        distinct, value, by, [0.25, 0.5, 0.75], ["q1", "median", "q3"], counted=True
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         by,

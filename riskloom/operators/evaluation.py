@@ -6,15 +6,14 @@ the confusion matrix are 0 rather than missing.
 
 The exact ROC curve and AUC work on per-score counts: rows are first counted
 per (group, distinct score), with map-side combining, and running totals over
-that count table are taken in one ordered window per group when the table's
-measured size is within a limit, and otherwise over range partitions with
-per-partition offsets, so no unbounded group has to fit in one task.
+that count table are taken over range partitions with per-partition offsets,
+so no group has to fit in one task.
 ``binned_roc_auc`` bounds the count table by fixed score bins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import safe_ratio
@@ -83,11 +82,13 @@ def classification_report(df: DataFrame, group: str = "model_version") -> DataFr
     """Five rows per group: Legit, Fraud, accuracy, macro avg, weighted avg."""
     c = confusion_counts(df, group)
     tn, fp, fn, tp, n = (F.col(x) for x in ("tn", "fp", "fn", "tp", "n"))
-    p0, r0 = safe_ratio(tn, tn + fn), safe_ratio(tn, tn + fp)
-    p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn)
+    # A member without a prediction counts as support and as missed.
+    s1 = F.col("positives")
+    s0 = n - s1
+    p0, r0 = safe_ratio(tn, tn + fn), safe_ratio(tn, s0)
+    p1, r1 = safe_ratio(tp, tp + fp), safe_ratio(tp, s1)
     f0 = safe_ratio(F.lit(2.0) * p0 * r0, p0 + r0)
     f1 = safe_ratio(F.lit(2.0) * p1 * r1, p1 + r1)
-    s0, s1 = tn + fp, fn + tp
     acc = safe_ratio(tn + tp, n)
 
     def w(a: Column, b: Column) -> Column:
@@ -113,37 +114,17 @@ def score_counts(df: DataFrame, group: str = "model_version", score: str = "scor
     )
 
 
-# Largest per-group count table ordered in a single task; beyond it the running
-# totals are taken over range partitions. Six-decimal probabilities give at most
-# 1,000,001 distinct scores per group, which stays under this bound.
-WINDOW_ROWS_LIMIT = 2_000_000
-
-
-def _largest_group(counts: DataFrame, group: str) -> int:
-    row = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _cumulate(counts: DataFrame, group: str, score: str, values: list[str], limit: int) -> DataFrame:
+def _cumulate(counts: DataFrame, group: str, score: str, values: list[str]) -> DataFrame:
     """Running totals of ``values`` in descending score order within each group.
 
     Also attaches ``_lower_<v>``: the value at the next lower score (null at
     the lowest score).
     """
-    if _largest_group(counts, group) <= limit:
-        desc = Window.partitionBy(group).orderBy(F.col(score).desc())
-        upto = desc.rowsBetween(Window.unboundedPreceding, 0)
-        out = counts
-        for v in values:
-            out = out.withColumn("cum_" + v, F.sum(v).over(upto)).withColumn("_lower_" + v, F.lead(v).over(desc))
-        return out
     lower = previous_in_order(counts, [group], [score], values, prefix="_lower_")
     return running_totals(lower, [group], [F.col(score).desc()], values)
 
 
-def roc_curve(
-    df: DataFrame, group: str = "model_version", score: str = "score", limit: int = WINDOW_ROWS_LIMIT
-) -> DataFrame:
+def roc_curve(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
     """ROC points per group with collinear intermediate points dropped, after a (0, 0) point.
 
     With scores in descending order, tp and fp are running totals of the
@@ -157,7 +138,7 @@ def roc_curve(
     totals = counts.groupBy(group).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max(score).alias("_top")
     ).filter((F.col("P") > 0) & (F.col("N") > 0))
-    cum = _cumulate(counts, group, score, ["pos", "neg"], limit).join(totals, group)
+    cum = _cumulate(counts, group, score, ["pos", "neg"]).join(totals, group)
     keep = (
         (F.col(score) == F.col("_top"))
         | F.col("_lower_pos").isNull()
@@ -165,14 +146,9 @@ def roc_curve(
         | (F.col("_lower_neg") != F.col("neg"))
     )
     kept = cum.filter(keep)
-    if _largest_group(counts, group) <= limit:
-        numbered = kept.withColumn(
-            "point", F.row_number().over(Window.partitionBy(group).orderBy(F.col(score).desc()))
-        )
-    else:
-        ranked = global_rank(kept, [F.col(group).asc(), F.col(score).desc()], name="_rank")
-        first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
-        numbered = ranked.join(first, group).withColumn("point", F.col("_rank") - F.col("_first") + 1)
+    ranked = global_rank(kept, [F.col(group).asc(), F.col(score).desc()], name="_rank")
+    first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+    numbered = ranked.join(first, group).withColumn("point", F.col("_rank") - F.col("_first") + 1)
     points = numbered.select(
         group,
         F.col("point").cast("int").alias("point"),
@@ -190,9 +166,7 @@ def roc_curve(
     return origin.unionByName(points).orderBy(group, "point")
 
 
-def roc_auc(
-    df: DataFrame, group: str = "model_version", score: str = "score", limit: int = WINDOW_ROWS_LIMIT
-) -> DataFrame:
+def roc_auc(df: DataFrame, group: str = "model_version", score: str = "score") -> DataFrame:
     """Exact AUC per group: P(positive scored above negative), ties counting half.
 
     Each distinct score's negatives win against the positives scored above it
@@ -200,7 +174,7 @@ def roc_auc(
     positives at the same score.
     """
     counts = materialize(score_counts(df, group, score), "score_counts")
-    cum = _cumulate(counts, group, score, ["pos"], limit)
+    cum = _cumulate(counts, group, score, ["pos"])
     above = F.col("cum_pos") - F.col("pos")
     won = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0)
     agg = cum.groupBy(group).agg(

@@ -125,25 +125,18 @@ def mark_members(df: DataFrame, members: DataFrame, on: Sequence[str], name: str
     return df.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
 
 
-# Largest per-group table of distinct values that ``percentile`` may hold in one task.
-DISTINCT_VALUES_LIMIT = 2_000_000
-
-
 def exact_group_quantiles(
     df: DataFrame,
     value: str,
     by: str,
     probs: Sequence[float],
     names: Sequence[str],
-    limit: int = DISTINCT_VALUES_LIMIT,
     counted: bool = False,
 ) -> DataFrame:
     """Per non-null ``by``: ``n`` and the linearly interpolated quantiles at ``(n-1)*q``.
 
-    Values are counted per distinct (group, value) first. When the largest
-    group has at most ``limit`` distinct values, ``percentile`` with those counts
-    as frequencies computes each group in one task. Beyond that, running counts
-    over range partitions locate the two values around each position, so no
+    Values are counted per distinct (group, value) first. Running counts over
+    range partitions then locate the two values around each position, so no
     group has to fit in one task. With ``counted=True`` ``df`` already holds
     (``by``, ``value``, ``_c``) counts per distinct value.
     """
@@ -155,12 +148,6 @@ def exact_group_quantiles(
         .groupBy(by, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    widest = distinct.groupBy(by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= limit:
-        return distinct.groupBy(by).agg(
-            F.sum("_c").alias("n"),
-            *[F.percentile(F.col(value), F.lit(q), F.col("_c")).alias(nm) for q, nm in zip(probs, names)],
-        )
     cum = running_totals(distinct, [by], [F.col(value).asc()], ["_c"])
     sizes = distinct.groupBy(by).agg(F.sum("_c").alias("n"))
     # Rows holding 0-based rank k are those with cum_c - _c <= k < cum_c.

@@ -189,15 +189,16 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLASSIFICATION_REPORT_SQL = (
     MODEL_EVALUATION_SET_SQL_BODY
     + """,
-c AS (SELECT model_version, count(*) AS n,
+c AS (SELECT model_version, count(*) AS n, count(*) FILTER (WHERE label = 1) AS s1,
+             count(*) - count(*) FILTER (WHERE label = 1) AS s0,
              count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
              count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
              count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
              count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp FROM eval_set GROUP BY 1),
-m AS (SELECT *, coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
-             coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1 FROM c),
+m AS (SELECT *, coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(s0, 0), 0) AS r0,
+             coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(s1, 0), 0) AS r1 FROM c),
 f AS (SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1,
-             tn + fp AS s0, fn + tp AS s1, (tn + tp) / n AS acc FROM m)
+             (tn + tp) / n AS acc FROM m)
 SELECT model_version, 'Legit' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1_score, CAST(s0 AS DOUBLE) AS support FROM f
 UNION ALL SELECT model_version, 'Fraud', p1, r1, f1, s1 FROM f
 UNION ALL SELECT model_version, 'accuracy', acc, acc, acc, acc FROM f

@@ -42,7 +42,7 @@ def sum_2dp(c: str) -> Column:
 
 def mean_2dp_rounded(c: str) -> Column:
     """Mean of a two-decimal column rounded half-even to 2 dp; null when empty."""
-    return F.rint(F.try_divide(F.sum(_cents(c)).cast("double"), F.count(c).cast("double"))) / F.lit(100.0)
+    return round_even(F.try_divide(F.sum(_cents(c)).cast("double"), F.lit(100.0) * F.count(c)), 2)
 
 
 def _flag_mean(flag: str) -> Column:
@@ -116,7 +116,7 @@ def provider_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PROVIDER_RISK_SCORES_SQL = with_scored(
     """SELECT provider_id, provider_category, count(*) AS total_claims,
-       round_even(avg(risk_score) * 100, 0) / 100 AS avg_risk_score,
+       round_even(sum(round(risk_score * 100)) / (100.0 * count(risk_score)) * 100, 0) / 100 AS avg_risk_score,
        CAST(sum(high_risk) AS BIGINT) AS high_risk_count,
        round_even(sum(high_risk) / count(*) * 10000, 0) / 10000 AS high_risk_rate
 FROM scored_claims WHERE provider_id IS NOT NULL AND provider_category IS NOT NULL
@@ -154,7 +154,7 @@ def anomaly_rates_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 ANOMALY_RATES_BY_CATEGORY_SQL = with_scored(
     """SELECT provider_category, count(*) AS total_claims,
        round_even(avg(is_fraud_ground_truth) * 10000, 0) / 10000 AS fraud_rate,
-       round_even(avg(claim_amount) * 100, 0) / 100 AS avg_claim_amount,
+       round_even(sum(round(claim_amount * 100)) / (100.0 * count(claim_amount)) * 100, 0) / 100 AS avg_claim_amount,
        round_even(avg(high_amount_flag) * 10000, 0) / 10000 AS high_amount_flag_rate
 FROM scored_claims WHERE provider_category IS NOT NULL GROUP BY 1 ORDER BY 1"""
 )
@@ -628,9 +628,9 @@ def claim_latency_profile(spark: SparkSession, tables_dir: str, late_days: int =
     """
     first = (
         read_claims(spark, tables_dir)
-        .filter(F.col("claim_date").isNotNull())
         .groupBy("claim_id")
         .agg(F.min("received_at").alias("first_received"), F.max_by("claim_date", "received_at").alias("claim_date"))
+        .filter(F.col("claim_date").isNotNull())
     )
     latency = first.withColumn("days", F.datediff(F.to_date("first_received"), F.col("claim_date")))
     return (
@@ -648,8 +648,8 @@ def claim_latency_profile(spark: SparkSession, tables_dir: str, late_days: int =
 
 CLAIM_LATENCY_PROFILE_SQL = """
 WITH first AS (
-    SELECT claim_id, min(received_at) AS first_received, arg_max(claim_date, received_at) AS claim_date
-    FROM claims WHERE claim_date IS NOT NULL GROUP BY claim_id
+    SELECT claim_id, min(received_at) AS first_received, arg_max_null(claim_date, received_at) AS claim_date
+    FROM claims GROUP BY claim_id HAVING arg_max_null(claim_date, received_at) IS NOT NULL
 ),
 l AS (SELECT claim_date, CAST(CAST(first_received AS DATE) - claim_date AS INTEGER) AS days FROM first)
 SELECT strftime(claim_date, '%Y-%m') AS month, count(*) AS claims, avg(days) AS mean_latency_days,

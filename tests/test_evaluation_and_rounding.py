@@ -72,7 +72,7 @@ def test_exact_auc_matches_pair_count(spark):
     assert df.select(F.count("*")).first()[0] == 300
 
 
-def test_distributed_path_matches_window_path(spark):
+def test_curves_do_not_depend_on_partitioning(spark):
     import random
 
     rng = random.Random(11)
@@ -80,7 +80,7 @@ def test_distributed_path_matches_window_path(spark):
     df = spark.createDataFrame(rows, "g STRING, label INT, score DOUBLE, prediction INT")
     for fn in (evaluation.roc_auc, evaluation.roc_curve):
         small = sorted(map(tuple, fn(df, "g").collect()), key=str)
-        split = sorted(map(tuple, fn(df, "g", limit=0).collect()), key=str)
+        split = sorted(map(tuple, fn(df.repartition(7), "g").collect()), key=str)
         assert len(small) == len(split)
         for a, b in zip(small, split):
             assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:])
@@ -138,7 +138,7 @@ def test_claims_csv_round_trip(spark, sf0001, scratch_dir):
         assert (g[4] == w[4]) or (g[4] is None and w[4] is None) or (g[4] != g[4] and w[4] != w[4])
 
 
-def test_grouped_quantiles_agree_on_both_paths(spark):
+def test_grouped_quantiles_match_brute_force(spark):
     import random
 
     from riskloom.operators.stats import exact_group_quantiles
@@ -148,7 +148,7 @@ def test_grouped_quantiles_agree_on_both_paths(spark):
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     one_task = {r["g"]: tuple(r) for r in exact_group_quantiles(df, "v", "g", probs, names).collect()}
-    spread = {r["g"]: tuple(r) for r in exact_group_quantiles(df, "v", "g", probs, names, limit=0).collect()}
+    spread = {r["g"]: tuple(r) for r in exact_group_quantiles(df.repartition(7), "v", "g", probs, names).collect()}
     assert one_task.keys() == spread.keys()
     for g in one_task:
         assert one_task[g][:2] == spread[g][:2]
@@ -158,3 +158,19 @@ def test_grouped_quantiles_agree_on_both_paths(spark):
             p = (len(values) - 1) * q
             lo, hi = values[int(p)], values[min(int(p) + 1, len(values) - 1)]
             assert got == pytest.approx(lo + (p - int(p)) * (hi - lo))
+
+
+def test_report_counts_members_without_a_prediction(spark):
+    rows = [("a", 1, 0.9, 1), ("a", 1, None, None), ("a", 0, 0.1, 0), ("a", 0, None, None), ("a", 0, 0.2, 0)]
+    df = spark.createDataFrame(rows, "model_version STRING, label INT, score DOUBLE, prediction INT")
+    got = {r.row_label: r for r in evaluation.classification_report(df).collect()}
+    assert (got["Fraud"].support, got["Fraud"].recall) == (2.0, 0.5)
+    assert (got["Legit"].support, got["Legit"].recall) == (3.0, pytest.approx(2 / 3))
+
+
+def test_means_round_the_double_value(spark):
+    """A mean of 18.935 is just below the tie as a double, times 100 it is 1893.4999999999998."""
+    from riskloom.plans.reports import mean_2dp_rounded
+
+    df = spark.createDataFrame([(18.93,), (18.94,)], "v DOUBLE")
+    assert df.agg(mean_2dp_rounded("v").alias("m")).first().m == round(18.935 * 100) / 100
