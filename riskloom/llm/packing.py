@@ -14,6 +14,7 @@ piece with the closing id alone.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import in_small_batches
-from riskloom.llm.bpe import REMEMBERED_PIECES, WordBpe, tokenizer_file
+from riskloom.llm.bpe import REMEMBERED_PIECES, WordBpe, text_parts, tokenizer_file
 from riskloom.sources.files import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -34,27 +35,38 @@ END_ID = 0
 _SLOTS = "length long, from_rank long, to_rank long, sequence_id long, offset long, per_sequence long"
 
 
-class _Ids(dict):
+class _WordIds(dict):
     """Remembers the tokenizer's ids of each word, as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.words = WordBpe(tokenizer_json).split_words
+        self.model = Tokenizer.from_str(tokenizer_json).model
+        self.rules = WordBpe(tokenizer_json)
 
-    def of(self, text: str) -> bytes:
-        words = list(self.words(text))
-        if len(self) > REMEMBERED_PIECES:
+    def __missing__(self, word: str | int) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        # The model takes a word as the symbols of its bytes, and special tokens come as ids.
+        ids = [word] if isinstance(word, int) else [t.id for t in self.model.tokenize(self.rules.as_symbols(word))]
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+class _Ids(dict):
+    """Remembers the ids of each part of a text between spaces, made up of those of its words."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.words = _WordIds(tokenizer_json)
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
-            plain = [w for w in new if isinstance(w, str)]
-            self.update((w, np.array([w], "<u4").tobytes()) for w in new if not isinstance(w, str))
-            for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([self[w] for w in words])
+        found = self[part] = b"".join([self.words[w] for w in self.words.rules.split_words(part)])
+        return found
+
+    def of(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text_parts(text)))
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
