@@ -80,18 +80,30 @@ def category_features(
     amount: str = "claim_amount",
     category: str = "provider_category",
     factor: float = UPCODING_FACTOR,
+    barrier: Barrier | None = None,
 ) -> DataFrame:
-    """Attach category mean/std, the amount z-score and the upcoding flag."""
+    """Attach category mean/std, the amount z-score and the upcoding flag.
+
+    A ``barrier`` stores the statistics first, so that the join knows their size.
+    """
     stats = group_mean_std(df, amount, category)
+    if barrier is not None:
+        stats = barrier(stats, "category_stats")
     out = attach_group_stats(df, stats, category, ["cat_mean", "cat_std"])
     return out.withColumn("amount_zscore", zscore_against(amount, "cat_mean", "cat_std")).withColumn(
         "high_amount_flag", as_flag(F.col(amount) > F.lit(factor) * F.col("cat_mean"))
     )
 
 
-def volume_features(df: DataFrame, entity: str = "provider_id") -> DataFrame:
-    """Attach the provider's claim volume and its claim-weighted z-score."""
-    volumes = claim_weighted_zscore(entity_volume(df, entity))
+def volume_features(df: DataFrame, entity: str = "provider_id", barrier: Barrier | None = None) -> DataFrame:
+    """Attach the provider's claim volume and its claim-weighted z-score.
+
+    A ``barrier`` stores the volumes first, so that the join knows their size.
+    """
+    volumes = entity_volume(df, entity)
+    if barrier is not None:
+        volumes = barrier(volumes, "entity_volumes")
+    volumes = claim_weighted_zscore(volumes)
     return df.join(volumes, on=entity, how="left")
 
 
@@ -103,12 +115,14 @@ def risk_indicators(current: DataFrame, barrier: Barrier = _no_barrier) -> DataF
     """The four indicators (and their statistics) for each current claim.
 
     ``barrier(df, name)`` is applied to the cleaned claims before the two
-    statistics are taken from them; pass ``materialize`` to compute the
-    claims once instead of once per statistic.
+    statistics are taken from them, and to the statistics. With ``materialize``
+    the claims are computed once instead of once per statistic, and Spark
+    broadcasts the statistics while their stored size is below its threshold
+    instead of shuffling all claims by category and provider.
     """
     df = barrier(duplicate_flag(clean_amounts(current)), "current_claims")
-    df = category_features(df)
-    return volume_features(df)
+    df = category_features(df, barrier=barrier)
+    return volume_features(df, barrier=barrier)
 
 
 def raw_risk_score(df: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:

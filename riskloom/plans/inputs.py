@@ -8,6 +8,8 @@ runs over the same tables registered as views named ``claims``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.current import current_claims
@@ -26,9 +28,18 @@ def load_clean_current_claims(spark: SparkSession, tables_dir: str) -> DataFrame
     return clean_amounts(load_current_claims(spark, tables_dir))
 
 
-def load_scored_claims(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
-    """Scored current claims; the claims and indicators are stored once in the work folder."""
-    return score_claims(load_current_claims(spark, tables_dir), barrier=materialize, keep_raw=keep_raw)
+# What the score and the reports on it need of a claim.
+REPORT_COLUMNS = (
+    "claim_id", "provider_id", "provider_category", "claim_amount", "claim_date", "submission_count",
+    "is_fraud_ground_truth",
+)
+
+
+def load_scored_claims(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = REPORT_COLUMNS
+) -> DataFrame:
+    """Scored current claims with these claim ``columns``; claims and indicators are stored once in the work folder."""
+    return score_claims(load_current_claims(spark, tables_dir).select(*columns), barrier=materialize)
 
 
 # Current claims in DuckDB: latest delivery per claim id, NaN amounts as null.

@@ -1,16 +1,18 @@
 """Intake jobs: parse delivered claim files, validate deliveries, merge them into current claims, export.
 
 ``upsert_into`` keeps a claims table keyed by ``claim_id`` as a series of
-immutable snapshot folders (``v000001``, ``v000002`` ...). A merge reads the
+immutable snapshot folders (``v000001-<attempt>``, ``v000002-<attempt>`` ...). A merge reads the
 newest complete snapshot, adds the batch, keeps the latest delivery per claim
 and writes the next snapshot; Spark's commit marker (``_SUCCESS``) decides
-which snapshots are complete. Re-running a merge after a failure, or merging
+which snapshots are complete, so what a stopped merge left behind is ignored. Re-running a merge after a failure, or merging
 the same batch twice, yields the same rows, and an older delivery never
 replaces a newer one because the latest ``received_at`` always wins.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,8 +105,8 @@ def upsert_into(spark: SparkSession, target: str, batch: DataFrame) -> DataFrame
     versions = _versions(spark, target)
     merged_input = batch if existing is None else existing.unionByName(batch)
     merged = current_claims(merged_input.select(*CLAIMS_SCHEMA.fieldNames()))
-    number = int(versions[-1][1:]) + 1 if versions else 1
-    out = f"{target}/v{number:06d}"
+    number = int(versions[-1][1:7]) + 1 if versions else 1
+    out = f"{target}/v{number:06d}-{uuid.uuid4().hex[:12]}"
     write_table(merged, out)
     return spark.read.schema(CLAIMS_SCHEMA).parquet(out)
 

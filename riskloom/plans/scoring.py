@@ -24,6 +24,7 @@ from riskloom.operators.stats import (
     group_mean_std,
 )
 from riskloom.plans.inputs import (
+    REPORT_COLUMNS,
     load_clean_current_claims,
     load_current_claims,
     load_scored_claims,
@@ -32,6 +33,7 @@ from riskloom.plans.inputs import (
 )
 from riskloom.session import run_dir
 from riskloom.sources.files import materialize, write_table, write_text_file
+from riskloom.sources.tables import CLAIMS_SCHEMA
 
 SCORE_CLAIMS_COLUMNS = [
     "claim_id",
@@ -59,7 +61,7 @@ def review_workload_frame(scored: DataFrame) -> DataFrame:
 def write_scored_claims(spark: SparkSession, tables_dir: str) -> str:
     """Score current claims, write the scored table and workload summary; return the folder."""
     out = run_dir(spark, "scored_claims")
-    scored = load_scored_claims(spark, tables_dir)
+    scored = load_scored_claims(spark, tables_dir, CLAIMS_SCHEMA.fieldNames())
     write_table(scored, f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     summary = review_workload_frame(table).first()
@@ -219,7 +221,7 @@ FROM scored_claims, m"""
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted raw risk score of each claim and its 0-100 normalised value."""
-    return ops.risk_scores(load_current_claims(spark, tables_dir), barrier=materialize)
+    return ops.risk_scores(load_current_claims(spark, tables_dir).select(*REPORT_COLUMNS), barrier=materialize)
 
 
 RISK_SCORES_SQL = with_scored("SELECT claim_id, raw_score, risk_score FROM scored_claims")

@@ -4,9 +4,7 @@ A streaming query that is stopped and restarted may hand the same
 micro-batch (same id, same rows) to ``foreachBatch`` again. Every output of a
 batch is therefore written once into its own folder, ``b<batch id>-<attempt>``,
 and counts as written only once Spark's commit marker ``_SUCCESS`` is in it.
-A replayed batch finds its committed folder and writes nothing (outputs of
-stateful operators are written again as another attempt, see
-``write_batch_attempt``); a folder left half-written by a crash has no marker,
+A replayed batch finds its committed folder and writes nothing; a folder left half-written by a crash has no marker,
 is ignored by readers and is never deleted here. Readers take exactly one
 committed folder per batch id.
 """
@@ -55,16 +53,6 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
     return True
 
 
-def write_batch_attempt(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write ``df`` as one more attempt of ``batch_id`` under ``base``.
-
-    For outputs of stateful streaming operators: the batch must run so that
-    its state is committed, and a replay recomputes the same rows from the
-    same state version, so readers may take any one committed attempt.
-    """
-    df.write.parquet(f"{base.rstrip('/')}/b{batch_id:09d}-{uuid.uuid4().hex[:12]}")
-
-
 def read_batches(spark: SparkSession, base: str, schema: StructType, upto: int | None = None) -> DataFrame:
     """All committed batch outputs under ``base`` (those with id <= ``upto`` when given)."""
     folders = [f for b, f in sorted(committed_batches(spark, base).items()) if upto is None or b <= upto]

@@ -18,8 +18,8 @@ Keyed state:
   for the key a claim leaves, +1 for the key it joins), one row per key;
 * repeat-claim alerts are recomputed for the (patient, drug) pairs a batch
   touches; a pair's alerts are those of the last batch that recomputed it;
-* first-time duplicate alerts keep a per-claim flag in Spark's state store
-  (``riskloom.streaming.state``);
+* duplicate alerts are a merge log too, where the earliest qualifying delivery
+  of a claim wins, in whatever order deliveries arrive;
 * claim-file intake stores each batch's valid and rejected lines; the accepted
   claim per id (smallest file, then line) is resolved on read.
 
@@ -45,6 +45,7 @@ from riskloom.operators.model import feature_matrix, predict
 from riskloom.operators.scoring import clean_amounts, duplicate_flag
 from riskloom.operators.stats import claim_weighted_zscore, entity_volume, group_mean_std
 from riskloom.session import run_dir
+from riskloom.sources.files import materialize
 from riskloom.sources.tables import CLAIMS_SCHEMA, MODEL_SCORES_SCHEMA
 from riskloom.streaming.batches import (
     append_and_compact,
@@ -52,11 +53,9 @@ from riskloom.streaming.batches import (
     read_batches,
     read_log,
     read_merged,
-    write_batch_attempt,
     write_batch_once,
 )
 from riskloom.streaming.sources import claim_files_stream, claims_stream, model_scores_stream
-from riskloom.streaming.state import first_alerts
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -240,23 +239,35 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def alert_sink(base: str) -> BatchHandler:
+def duplicate_alert_handler(base: str, compact_every: int = 16) -> BatchHandler:
+    """Keep one alert per claim submitted more than once, from its earliest such delivery."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_attempt(batch, base, batch_id)
+        qualifying = batch.filter(F.col("submission_count") > 1).withColumn("alert_at", F.col("received_at"))
+        rows = latest_per_key(qualifying.select(*ALERT_SCHEMA.fieldNames()), "claim_id", ("alert_at",), greatest=False)
+        append_and_compact(
+            rows, base, batch_id, ALERT_SCHEMA, ["claim_id"], ["alert_at"], compact_every, greatest=False
+        )
 
     return handle
 
 
+def read_duplicate_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts so far, one per claim."""
+    found = read_merged(spark, f"{out}/alerts", ALERT_SCHEMA, ["claim_id"], ["alert_at"], greatest=False)
+    return found if found is not None else spark.createDataFrame([], ALERT_SCHEMA)
+
+
 def start_duplicate_submission_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    alerts = first_alerts(claims_stream(spark, folder, kw.get("max_files")), F.col("submission_count") > 1)
-    return run_stream(alerts, alert_sink(f"{out}/alerts"), f"{out}/checkpoint", kw.get("available_now", True))
+    return run_stream(claims_stream(spark, folder, kw.get("max_files")), duplicate_alert_handler(f"{out}/alerts"),
+                      f"{out}/checkpoint", kw.get("available_now", True))
 
 
 def stream_duplicate_submission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per claim the first time it is delivered with a submission count above one."""
+    """One alert per claim delivered with a submission count above one, from the earliest such delivery."""
     out = run_dir(spark, "stream_duplicate_alerts")
     _finish(start_duplicate_submission_alerts(spark, tables_dir, out))
-    return read_batches(spark, f"{out}/alerts", ALERT_SCHEMA)
+    return read_duplicate_alerts(spark, out)
 
 
 REPEAT_SCHEMA = T.StructType(
@@ -303,8 +314,9 @@ def repeat_alert_handler(base: str, days: int = 7, compact_every: int = 16) -> B
             else:
                 old = current_claims(log.join(rows.select("claim_id"), "claim_id", "left_semi"))
                 pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
-                # Claims with any stored version in a touched pair, judged by their latest version.
-                candidates = log.join(pairs, pair, "left_semi").select("claim_id").distinct()
+                # The batch's own claims and those with any stored version in a touched pair, judged by
+                # their latest version, which may have lost its patient or drug.
+                candidates = log.join(pairs, pair, "left_semi").select("claim_id").union(rows.select("claim_id")).distinct()
                 versions = log.join(candidates, "claim_id", "left_semi").unionByName(rows)
                 in_pairs = current_claims(versions).join(pairs, pair, "left_semi")
             fresh = (
@@ -457,10 +469,12 @@ def stream_score_claims_with_saved_model(spark: SparkSession, tables_dir: str) -
 
     folder, _ = train_fraud_classifier_run(spark, tables_dir)
     current = load_clean_current_claims(spark, tables_dir)
-    stats = group_mean_std(current, "claim_amount", "provider_category").select(
-        "provider_category", "cat_mean", "cat_std"
+    # Stored once beside the model; every batch would otherwise read all claims again.
+    stats = materialize(
+        group_mean_std(current, "claim_amount", "provider_category").select("provider_category", "cat_mean", "cat_std"),
+        "category_stats",
     )
-    volumes = claim_weighted_zscore(entity_volume(current, "provider_id"))
+    volumes = materialize(claim_weighted_zscore(entity_volume(current, "provider_id")), "entity_volumes")
     out = run_dir(spark, "stream_scores")
     handler = scoring_handler(f"{out}/predictions", f"{folder}/model", stats, volumes)
     _finish(run_stream(claims_stream(spark, tables_dir), handler, f"{out}/checkpoint"))

@@ -7,7 +7,8 @@ import datetime as dt
 import re
 
 from riskloom.operators import intake
-from riskloom.sources import read_claim_files
+from riskloom.plans.intake import read_current_snapshot, upsert_into
+from riskloom.sources import read_claim_files, read_claims
 
 HEADER = intake.CLAIM_FILE_HEADER
 
@@ -103,7 +104,6 @@ def test_validation_counts_every_check(spark, odd_dir):
 
 def test_upsert_laws(spark, sf0001, scratch_dir):
     from riskloom.operators.current import current_claims
-    from riskloom.plans.intake import upsert_into
     from riskloom.sources import read_claims
 
     claims = read_claims(spark, sf0001)
@@ -122,3 +122,14 @@ def test_upsert_laws(spark, sf0001, scratch_dir):
     again = upsert_into(spark, f"{scratch_dir}/b", early)
     for got in (forward, backward, again):
         assert rows(got) == want
+
+
+def test_upsert_ignores_what_a_stopped_merge_left(spark, sf0001, scratch_dir):
+    claims = read_claims(spark, sf0001)
+    want = upsert_into(spark, scratch_dir, claims).count()
+    claims.limit(3).write.parquet(f"{scratch_dir}/v000002-stopped")
+    fs = spark._jvm.org.apache.hadoop.fs
+    marker = fs.Path(f"{scratch_dir}/v000002-stopped/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).delete(marker, False)
+    assert upsert_into(spark, scratch_dir, claims).count() == want
+    assert read_current_snapshot(spark, scratch_dir).count() == want

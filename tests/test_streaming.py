@@ -99,10 +99,27 @@ def test_repeat_alerts_match_batch_result(spark, scratch_dir):
 def test_duplicate_alerts_raised_once(spark, scratch_dir):
     out = f"{scratch_dir}/dups"
     run_in_two_sessions(spark, scratch_dir, jobs.start_duplicate_submission_alerts, out)
-    alerts = jobs.read_batches(spark, f"{out}/alerts", jobs.ALERT_SCHEMA).collect()
+    alerts = jobs.read_duplicate_alerts(spark, out).collect()
     assert sorted(r["claim_id"] for r in alerts) == ["C3", "C5"]
 
 
+def test_duplicate_alert_takes_the_earliest_delivery_of_any_batch(spark, scratch_dir):
+    handler = jobs.duplicate_alert_handler(f"{scratch_dir}/alerts")
+    late = claim("C1", "P1", "2022-01-05", "2022-01-09T00:00:00", count=3)
+    early = claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00", count=2)
+    handler(spark.createDataFrame([late], CLAIMS_SCHEMA), 0)
+    handler(spark.createDataFrame([early], CLAIMS_SCHEMA), 1)
+    assert [r["submission_count"] for r in jobs.read_duplicate_alerts(spark, scratch_dir).collect()] == [2]
+
+
+def test_stale_delivery_raises_no_repeat_alert(spark, scratch_dir):
+    handler = jobs.repeat_alert_handler(scratch_dir)
+    current = claim("C2", "P1", "2022-01-08", "2022-01-20T00:00:00", patient=None)
+    handler(spark.createDataFrame([claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00"), current], CLAIMS_SCHEMA), 0)
+    handler(spark.createDataFrame([claim("C2", "P1", "2022-01-08", "2022-01-09T00:00:00")], CLAIMS_SCHEMA), 1)
+    assert jobs.read_repeat_alerts(spark, scratch_dir).count() == 0
+
+
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     base = f"{scratch_dir}/replay"
     handler = jobs.merge_log_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
