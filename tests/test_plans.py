@@ -50,3 +50,19 @@ def test_register_join_prunes_and_pushes_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(provider_id)]" in plan
     for schema in read_schemas(plan):
         assert "drug_code" not in schema and "claim_amount" not in schema
+
+
+def test_scoring_broadcasts_stored_statistics(spark, sf0001):
+    """Claims are not shuffled by category or provider while the statistics fit the broadcast threshold."""
+    from riskloom.operators.scoring import risk_indicators
+    from riskloom.plans.inputs import load_current_claims
+    from riskloom.sources.files import materialize
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        plan = risk_indicators(load_current_claims(spark, sf0001), materialize)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan
