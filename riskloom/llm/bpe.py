@@ -1,7 +1,6 @@
 """BPE encoding and decoding with a pair occurrence index, by the rules of a tokenizer file.
 
-A text is cut at spaces and line ends, and these parts into words. Each task
-encodes a word once and remembers the ids of words and parts. New words of a
+A text is cut into words. Each task encodes a word once and remembers its ids. New words of a
 text are encoded together: an index maps every adjacent pair of symbols to all
 its positions, the lowest rank that occurs is merged at all of them, and only
 the neighbouring pairs are updated. Decoding joins the symbols by spaces, as the file has no decoder.
@@ -63,8 +62,7 @@ class WordBpe:
         self.bytes = byte_symbols()
         self.words = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str | int, tuple[str, str]] = {}
-        self.known_parts: dict[str, tuple[str, str]] = {}
+        self.known: dict[str | int, tuple[int, str, str]] = {}
 
     def split_words(self, text: str) -> Iterator[int | str]:
         """Words of a text, and ids of special tokens."""
@@ -114,7 +112,7 @@ class WordBpe:
                         places[new].append(left)
 
     def learn(self, new: list[str | int]) -> None:
-        """Encode words together and remember (ids, symbols) of each as text, a space after every one."""
+        """Encode words together and remember (number of ids, ids as text, symbols as text) of each."""
         symbols: list[int] = []
         starts = [0]
         for word in new:
@@ -128,25 +126,20 @@ class WordBpe:
         self._merge(symbols, [s - 1 for s in starts[1:]])
         for word, a, b in zip(new, starts, starts[1:], strict=False):
             ids = [s for s in symbols[a:b] if s >= 0]
-            self.known[word] = "".join([f"{i} " for i in ids]), "".join([self.symbols[i] + " " for i in ids])
+            self.known[word] = (len(ids), " ".join(map(str, ids)), " ".join([self.symbols[i] for i in ids]))
 
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """(number of ids, ids joined by spaces, decoded text) of each text."""
-        known, known_parts = self.known, self.known_parts
+        known = self.known
         for text in texts:
-            parts = text_parts(text)
-            for memory in (known, known_parts):
-                if len(memory) > REMEMBERED_PIECES:
-                    memory.clear()
-            words = {part: list(self.split_words(part)) for part in set(parts).difference(known_parts)}
-            new = {word for found in words.values() for word in found}.difference(known)
+            words = list(self.split_words(text))
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
+            new = [w for w in dict.fromkeys(words) if w not in known]
             if new:
-                self.learn(list(new))
-            for part, found in words.items():
-                ids, symbols = zip(*[known[w] for w in found], strict=True) if found else ((), ())
-                known_parts[part] = "".join(ids), "".join(symbols)
-            ids, symbols = map("".join, zip(*[known_parts[p] for p in parts], strict=True))
-            yield ids.count(" "), ids[:-1], symbols[:-1]
+                self.learn(new)
+            found = [known[w] for w in words]
+            yield sum([f[0] for f in found]), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
