@@ -8,11 +8,13 @@ The exact ROC curve and AUC work on per-score counts: rows are first counted
 per (group, distinct score), with map-side combining, and running totals over
 that count table are taken over range partitions with per-partition offsets,
 so no group has to fit in one task.
-``binned_roc_auc`` bounds the count table by fixed score bins.
+``binned_roc_auc`` bounds the count table by score bins.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,16 +193,27 @@ def roc_auc(df: DataFrame, group: str = "model_version", score: str = "score") -
 
 
 def binned_roc_auc(
-    df: DataFrame, group: str = "model_version", score: str = "score", bins: int = 100_000
+    df: DataFrame, group: str = "model_version", score: str = "score", max_error: float = 0.005
 ) -> DataFrame:
-    """AUC per group from ``bins`` equal-width score bins over [0, 1]; pairs in one bin count half.
+    """AUC per group within ``max_error``, from score bins; pairs in one bin count half.
 
-    The count table has at most ``bins`` rows per group whatever the number of
-    scored rows; the error is at most half the share of positive-negative
-    pairs that fall in a common bin.
+    Bins are cut at quantiles of the negatives' scores, so the scores between
+    two cuts hold at most about ``max_error`` of the negatives, wherever scores
+    lie. Each cut is a bin of its own, which keeps large groups of equal scores
+    exact. Half of what a bin can hold is the error, which leaves room for that
+    of the approximate quantiles.
     """
-    binned = df.withColumn(
-        "_bin", F.least(F.greatest(F.floor(F.col(score) * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    steps = math.ceil(1 / max_error)
+    shares = [i / steps for i in range(steps + 1)]
+    cuts = (
+        df.where("label = 0")
+        .groupBy(group)
+        .agg(F.percentile_approx(score, shares, 20 * steps).alias("_cuts"))
+        .withColumnRenamed(group, "_group")
+    )
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(score)))
+    binned = df.join(cuts, F.col(group) == F.col("_group"), "left").select(
+        group, "label", F.coalesce(2 * below + F.array_contains("_cuts", F.col(score)).cast("int"), F.lit(0)).alias("_score")
     )
-    out = roc_auc(binned.select(group, "label", F.col("_bin").alias("_score")), group, "_score")
+    out = roc_auc(binned, group, "_score")
     return out.withColumnRenamed("roc_auc", "roc_auc_approx")

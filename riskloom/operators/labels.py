@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import as_flag, seeded_unit
+from riskloom.operators.ranking import running_totals
 from riskloom.operators.sampling import bernoulli, smallest_k_cutoff
 from riskloom.operators.sequence import previous_in_order
 from riskloom.operators.stats import attach_group_stats, group_mean_std
@@ -56,6 +57,31 @@ def repeat_rule(df: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     return df.withColumn("repeat_rule", as_flag(F.col("gap_days").between(0, int(days))))
 
 
+def repeat_clusters(current: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
+    """Runs of at least two claims of one patient and drug, each 0 to ``days`` days after the one before it.
+
+    Runs are numbered by running totals over range partitions, so a patient and
+    drug with very many claims are spread over many tasks.
+    """
+    dated = days_since_previous(current.dropna(subset=["patient_id", "drug_code", "claim_date"]))
+    starts = dated.withColumn("run", F.when(F.col("gap_days").between(0, int(days)), 0).otherwise(1))
+    numbered = running_totals(starts, ["patient_id", "drug_code"], [F.col("claim_date"), F.col("claim_id")], ["run"])
+    amount = F.when(~F.isnan("claim_amount"), F.col("claim_amount"))
+    return (
+        numbered.groupBy("patient_id", "drug_code", "cum_run")
+        .agg(
+            F.min("claim_date").alias("first_date"),
+            F.max("claim_date").alias("last_date"),
+            F.count("*").alias("claims"),
+            F.size(F.collect_set("provider_id")).cast("long").alias("providers"),
+            F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_amount"),
+            F.array_sort(F.collect_list(F.struct("claim_date", "claim_id")))["claim_id"].alias("claim_ids"),
+        )
+        .where("claims > 1")
+        .drop("cum_run")
+    )
+
+
 def rule_labels(current: DataFrame, factor: float = AMOUNT_RULE_FACTOR, days: int = REPEAT_DAYS) -> DataFrame:
     """The three rule flags and their OR, per current claim (NaN amounts read as null)."""
     df = current.withColumn("claim_amount", F.when(~F.isnan("claim_amount"), F.col("claim_amount")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import safe_ratio
 from riskloom.operators import evaluation as ops
 from riskloom.operators.current import latest_model_scores
 from riskloom.plans.inputs import load_current_claims
@@ -208,6 +209,121 @@ UNION ALL SELECT model_version, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s
 )
 
 
-def binned_roc_auc(spark: SparkSession, tables_dir: str, bins: int = 100_000) -> DataFrame:
+def binned_roc_auc(spark: SparkSession, tables_dir: str, max_error: float = 0.005) -> DataFrame:
     """Approximate ROC AUC per model version from score bins, for very large evaluation sets."""
-    return ops.binned_roc_auc(_eval_set(spark, tables_dir), bins=bins)
+    return ops.binned_roc_auc(_eval_set(spark, tables_dir), max_error=max_error)
+
+
+def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair of model versions on the claims that both have scored: who was right, and each one's AUC."""
+    rows = materialize(_eval_set(spark, tables_dir), "evaluation_set")
+    right = F.coalesce(F.col("prediction") == F.col("label"), F.lit(False))
+    a = rows.select("claim_id", "label", F.col("model_version").alias("version_a"), F.col("score").alias("score_a"), right.alias("right_a"))
+    b = rows.select("claim_id", F.col("model_version").alias("version_b"), F.col("score").alias("score_b"), right.alias("right_b"))
+    shared = materialize(a.join(b, "claim_id").where("version_a < version_b"), "shared_claims")
+    counts = shared.groupBy("version_a", "version_b").agg(
+        F.count("*").alias("claims"),
+        F.count_if(F.col("right_a") & F.col("right_b")).alias("both_right"),
+        F.count_if(F.col("right_a") & ~F.col("right_b")).alias("only_a_right"),
+        F.count_if(~F.col("right_a") & F.col("right_b")).alias("only_b_right"),
+        F.count_if(~F.col("right_a") & ~F.col("right_b")).alias("both_wrong"),
+    )
+    sides = [
+        shared.select(F.struct("version_a", "version_b", F.lit(s).alias("side")).alias("pair"), "label", F.col(f"score_{s}").alias("score"))
+        for s in ("a", "b")
+    ]
+    auc = ops.roc_auc(sides[0].union(sides[1]), "pair").groupBy("pair.version_a", "pair.version_b").agg(
+        *[F.max(F.when(F.col("pair.side") == s, F.col("roc_auc"))).alias(f"auc_{s}") for s in ("a", "b")]
+    )
+    return counts.join(auc, ["version_a", "version_b"])
+
+
+COMPARE_MODEL_VERSIONS_SQL = (
+    MODEL_EVALUATION_SET_SQL_BODY
+    + """,
+shared AS (SELECT a.model_version AS version_a, b.model_version AS version_b, a.label, a.score AS score_a, b.score AS score_b,
+                  coalesce(a.prediction = a.label, false) AS right_a, coalesce(b.prediction = b.label, false) AS right_b
+           FROM eval_set a JOIN eval_set b ON a.claim_id = b.claim_id AND a.model_version < b.model_version),
+sides AS (SELECT version_a, version_b, 'a' AS side, label, score_a AS score FROM shared
+          UNION ALL SELECT version_a, version_b, 'b', label, score_b FROM shared),
+ranked AS (SELECT *, rank() OVER (PARTITION BY version_a, version_b, side ORDER BY score)
+                     + (count(*) OVER (PARTITION BY version_a, version_b, side, score) - 1) / 2.0 AS place FROM sides),
+sums AS (SELECT version_a, version_b, side, sum(place) FILTER (WHERE label = 1) AS places,
+                count(*) FILTER (WHERE label = 1)::DOUBLE AS p, count(*) FILTER (WHERE label = 0)::DOUBLE AS n
+         FROM ranked GROUP BY ALL),
+auc AS (SELECT version_a, version_b, side, (places - p * (p + 1) / 2) / nullif(p * n, 0) AS auc FROM sums)
+SELECT version_a, version_b, count(*) AS claims, count(*) FILTER (WHERE right_a AND right_b) AS both_right,
+       count(*) FILTER (WHERE right_a AND NOT right_b) AS only_a_right,
+       count(*) FILTER (WHERE NOT right_a AND right_b) AS only_b_right,
+       count(*) FILTER (WHERE NOT right_a AND NOT right_b) AS both_wrong,
+       (SELECT auc FROM auc x WHERE x.version_a = s.version_a AND x.version_b = s.version_b AND side = 'a') AS auc_a,
+       (SELECT auc FROM auc x WHERE x.version_a = s.version_a AND x.version_b = s.version_b AND side = 'b') AS auc_b
+FROM shared s GROUP BY version_a, version_b"""
+)
+
+
+# Upper ends of all but the last bin of probabilities; a cut belongs to the bin above it.
+_DRIFT_CUTS = [i / 10 for i in range(1, 10)]
+LEAST_BIN_SHARE = 0.0001
+
+
+def monitor_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model version and month of scoring: shift of the scores against the first month, and confirmed fraud caught."""
+    scored_at = F.to_utc_timestamp("scored_at", F.current_timezone())
+    verdicts = load_current_claims(spark, tables_dir).where("is_fraud_ground_truth = 1").select("claim_id", F.lit(True).alias("fraud"))
+    rows = read_model_scores(spark, tables_dir).where("fraud_probability is not null").join(verdicts, "claim_id", "left")
+    p = F.col("fraud_probability")
+    bounds = [None, *_DRIFT_CUTS, None]
+    inside = [
+        (F.lit(True) if low is None else p >= low) & (F.lit(True) if high is None else p < high)
+        for low, high in zip(bounds, bounds[1:], strict=False)
+    ]
+    months = materialize(
+        rows.groupBy("model_version", F.date_format(scored_at, "yyyy-MM").alias("month")).agg(
+            F.count("*").alias("scored"),
+            F.avg(p).alias("mean_probability"),
+            F.array(*map(F.count_if, inside)).alias("bins"),
+            F.count_if("fraud").alias("fraud"),
+            F.count_if(F.col("fraud") & (F.col("predicted_fraud") == 1)).alias("fraud_caught"),
+        ),
+        "scores_by_month",
+    )
+    start = months.groupBy("model_version").agg(F.min_by(F.struct("scored", "bins"), "month").alias("start"))
+
+    def shift(now, before):
+        a = F.greatest(now / F.col("scored"), F.lit(LEAST_BIN_SHARE))
+        b = F.greatest(before / F.col("start.scored"), F.lit(LEAST_BIN_SHARE))
+        return (a - b) * F.log(a / b)
+
+    psi = F.aggregate(F.zip_with("bins", "start.bins", shift), F.lit(0.0), lambda total, x: total + x)
+    return months.join(start, "model_version").select(
+        "model_version", "month", "scored", "mean_probability", psi.alias("psi"), "fraud", "fraud_caught",
+        safe_ratio("fraud_caught", "fraud").alias("recall"),
+    )
+
+
+def _share_sql(table: str, k: int) -> str:
+    return f"greatest({table}.bins[{k}] / {table}.scored, {LEAST_BIN_SHARE})"
+
+
+MONITOR_MODEL_DRIFT_SQL = f"""
+WITH cur AS (
+    SELECT claim_id, is_fraud_ground_truth FROM (
+        SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC) AS rn FROM claims) WHERE rn = 1
+),
+binned AS (
+    SELECT s.*, strftime(CAST(scored_at AS DATE), '%Y-%m') AS month, c.is_fraud_ground_truth = 1 AS fraud,
+           {" + ".join(f"CAST(fraud_probability >= {c} AS INTEGER)" for c in _DRIFT_CUTS)} AS bin
+    FROM model_scores s LEFT JOIN cur c ON s.claim_id = c.claim_id WHERE fraud_probability IS NOT NULL
+),
+m AS (
+    SELECT model_version, month, count(*) AS scored, avg(fraud_probability) AS mean_probability,
+           [{", ".join(f"count(*) FILTER (WHERE bin = {k})" for k in range(10))}] AS bins,
+           count(*) FILTER (WHERE fraud) AS fraud, count(*) FILTER (WHERE fraud AND predicted_fraud = 1) AS fraud_caught
+    FROM binned GROUP BY 1, 2
+),
+f AS (SELECT * FROM m x WHERE month = (SELECT min(month) FROM m y WHERE y.model_version = x.model_version))
+SELECT m.model_version, m.month, m.scored, m.mean_probability,
+       {" + ".join(f"({_share_sql('m', k)} - {_share_sql('f', k)}) * ln({_share_sql('m', k)} / {_share_sql('f', k)})" for k in range(1, 11))} AS psi,
+       m.fraud, m.fraud_caught, coalesce(m.fraud_caught / nullif(m.fraud, 0), 0) AS recall
+FROM m JOIN f ON m.model_version = f.model_version"""

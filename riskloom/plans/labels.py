@@ -58,6 +58,32 @@ def repeat_claims_within_7_days(spark: SparkSession, tables_dir: str, days: int
 REPEAT_CLAIMS_WITHIN_7_DAYS_SQL = with_current(_PREVIOUS_SQL + "\nSELECT * FROM gaps WHERE gap_days BETWEEN 0 AND 7")
 
 
+def repeat_claim_clusters(spark: SparkSession, tables_dir: str, days: int = ops.REPEAT_DAYS) -> DataFrame:
+    """Repeat claims for the same patient and drug, gathered into cases for investigators."""
+    current = load_current_claims(spark, tables_dir).select(
+        "claim_id", "patient_id", "drug_code", "claim_date", "provider_id", "claim_amount"
+    )
+    return ops.repeat_clusters(current, days)
+
+
+REPEAT_CLAIM_CLUSTERS_SQL = with_current(
+    """, marked AS (
+    SELECT *, CASE WHEN claim_date - lag(claim_date) OVER w BETWEEN 0 AND 7 THEN 0 ELSE 1 END AS starts
+    FROM current_claims WHERE patient_id IS NOT NULL AND drug_code IS NOT NULL AND claim_date IS NOT NULL
+    WINDOW w AS (PARTITION BY patient_id, drug_code ORDER BY claim_date, claim_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY patient_id, drug_code ORDER BY claim_date, claim_id
+                                ROWS UNBOUNDED PRECEDING) AS run
+    FROM marked
+)
+SELECT patient_id, drug_code, min(claim_date) AS first_date, max(claim_date) AS last_date, count(*) AS claims,
+       count(DISTINCT provider_id) AS providers, coalesce(sum(claim_amount), 0) AS total_amount,
+       list(claim_id ORDER BY claim_date, claim_id) AS claim_ids
+FROM numbered GROUP BY patient_id, drug_code, run HAVING count(*) > 1"""
+)
+
+
 def rule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each claim 1 when any of the duplicate, amount or repeat rules fires."""
     return ops.rule_labels(load_current_claims(spark, tables_dir)).select(

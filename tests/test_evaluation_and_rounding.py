@@ -45,6 +45,21 @@ def test_roc_with_a_tie(spark):
     assert abs(binned - auc) <= 0.005
 
 
+def test_binned_auc_stays_within_its_bound(spark):
+    """Scores crowded near 0, large ties and a group of one class."""
+    import random
+
+    rng = random.Random(3)
+    rows = [("tiny", 1, 4e-6), ("tiny", 1, 3e-6), ("tiny", 0, 2e-6), ("tiny", 0, 1e-6), ("one class", 1, 0.5)]
+    rows += [("ties", y, rng.choice([0.2, 0.2, 0.5, rng.random() / 1e4, 0.5 + y * rng.random() / 10])) for y in (0, 1, 0, 0) * 500]
+    df = spark.createDataFrame([(*r, 0) for r in rows], "g STRING, label INT, score DOUBLE, prediction INT")
+    exact = {r.g: (r.positives, r.negatives, r.roc_auc) for r in evaluation.roc_auc(df, "g").collect()}
+    binned = {r.g: (r.positives, r.negatives, r.roc_auc_approx) for r in evaluation.binned_roc_auc(df, "g").collect()}
+    assert exact["tiny"][2] == binned["tiny"][2] == 1.0
+    assert binned["one class"] == (1, 0, None)
+    assert binned["ties"][:2] == exact["ties"][:2] and abs(binned["ties"][2] - exact["ties"][2]) <= 0.005
+
+
 def test_no_predicted_positives_gives_zeros(spark):
     df = expand(spark, [(0, 0, 5), (1, 0, 2)])
     m = evaluation.binary_metrics(df, "g").first()

@@ -45,6 +45,9 @@ CASES = {
     "days_since_previous_claim": (labels.days_since_previous_claim, labels.DAYS_SINCE_PREVIOUS_CLAIM_SQL),
     "repeat_claims_within_7_days": (labels.repeat_claims_within_7_days, labels.REPEAT_CLAIMS_WITHIN_7_DAYS_SQL),
     "rule_labels": (labels.rule_labels, labels.RULE_LABELS_SQL),
+    "repeat_claim_clusters": (labels.repeat_claim_clusters, labels.REPEAT_CLAIM_CLUSTERS_SQL),
+    "compare_model_versions": (evaluation.compare_model_versions, evaluation.COMPARE_MODEL_VERSIONS_SQL),
+    "monitor_model_drift": (evaluation.monitor_model_drift, evaluation.MONITOR_MODEL_DRIFT_SQL),
     "amount_histogram": (distributions.amount_histogram, distributions.AMOUNT_HISTOGRAM_SQL),
     "risk_score_histogram": (distributions.risk_score_histogram, distributions.RISK_SCORE_HISTOGRAM_SQL),
     "amount_density_curve": (distributions.amount_density_curve, distributions.AMOUNT_DENSITY_CURVE_SQL),
@@ -77,6 +80,9 @@ ORDERED = {
 
 # The dirty copy (nulls, repeated rows and keys) exercises the null and NaN rules.
 DIRTY_CASES = [
+    "repeat_claim_clusters",
+    "compare_model_versions",
+    "monitor_model_drift",
     "score_claims",
     "provider_risk_scores",
     "days_since_previous_claim",
