@@ -8,7 +8,7 @@ returns one row per written file so a caller can reconcile totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.distributions import box_stats, histogram, pairwise_correlation
@@ -28,18 +28,17 @@ def _write_reports(
     """Write each (name, frame, count column) as ``folder/name.csv``; return report, row_count[, claims_total]."""
     rows = []
     for name, frame, total_col in tables:
-        write_single_csv(frame, folder, name)
-        stats = frame.agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.sum(total_col) if total_col else F.lit(None)).cast("long").alias("t"),
-        ).first()
-        rows.append((name, int(stats["n"]), None if stats["t"] is None else int(stats["t"])))
+        # Counted while the rows are written, so that no report is computed twice.
+        written = Observation()
+        totals = [F.sum(total_col).cast("long").alias("t")] if total_col else []
+        write_single_csv(frame.observe(written, F.count(F.lit(1)).alias("n"), *totals), folder, name)
+        rows.append((name, written.get.get("n", 0), written.get.get("t")))
     return spark.createDataFrame(rows, "report STRING, row_count BIGINT, claims_total BIGINT")
 
 
-def dashboard_export_to(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Write the three rounded dashboard tables into ``folder``."""
-    scored = _stored_scores(spark, tables_dir)
+def dashboard_export_to(spark: SparkSession, tables_dir: str, folder: str, scored: DataFrame | None = None) -> DataFrame:
+    """Write the three rounded dashboard tables into ``folder``, from stored scores where given."""
+    scored = _stored_scores(spark, tables_dir) if scored is None else scored
     return _write_reports(
         spark,
         folder,
@@ -56,9 +55,11 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_export_to(spark, tables_dir, run_dir(spark, "dashboard"))
 
 
-def dashboard_summary_export_to(spark: SparkSession, tables_dir: str, folder: str, flag: str = "high_risk") -> DataFrame:
+def dashboard_summary_export_to(
+    spark: SparkSession, tables_dir: str, folder: str, flag: str = "high_risk", scored: DataFrame | None = None
+) -> DataFrame:
     """Write the three unrounded summaries into ``folder`` under the dashboard file names."""
-    scored = _stored_scores(spark, tables_dir)
+    scored = _stored_scores(spark, tables_dir) if scored is None else scored
     return _write_reports(
         spark,
         folder,
@@ -75,9 +76,11 @@ def dashboard_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_summary_export_to(spark, tables_dir, run_dir(spark, "dashboard_summaries"))
 
 
-def eda_export_to(spark: SparkSession, tables_dir: str, folder: str, flag: str = "high_risk") -> DataFrame:
+def eda_export_to(
+    spark: SparkSession, tables_dir: str, folder: str, flag: str = "high_risk", scored: DataFrame | None = None
+) -> DataFrame:
     """Write the exploratory tables (profiles, correlation, histogram, box stats) into ``folder``."""
-    scored = _stored_scores(spark, tables_dir)
+    scored = _stored_scores(spark, tables_dir) if scored is None else scored
     written = _write_reports(
         spark,
         folder,

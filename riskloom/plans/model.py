@@ -89,17 +89,21 @@ def fit_weighted_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_production_model(spark, tables_dir)[1]
 
 
-def predict_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Score every current claim with a saved model: fraud probability and predicted class."""
+def predict_with_saved_model(
+    spark: SparkSession, tables_dir: str, model_path: str, scored: DataFrame | None = None
+) -> DataFrame:
+    """Score every current claim (or the stored ``scored`` ones) with a saved model: fraud probability and class."""
     model = load_model(model_path)
-    features = ops.feature_matrix(load_scored_claims(spark, tables_dir), labelled_only=False)
-    return ops.predict(model, features)
+    scored = load_scored_claims(spark, tables_dir) if scored is None else scored
+    return ops.predict(model, ops.feature_matrix(scored, labelled_only=False))
 
 
-def predict_fraud_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every current claim with the refitted classifier and write the predictions."""
-    path, _ = fit_production_model(spark, tables_dir)
-    predictions = predict_with_saved_model(spark, tables_dir, path)
+def predict_fraud_probability(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every current claim with the saved production model and write the predictions.
+
+    Without ``model_path`` there is no model for these claims yet, so one is fitted and saved first.
+    """
+    predictions = predict_with_saved_model(spark, tables_dir, model_path or fit_production_model(spark, tables_dir)[0])
     out = run_dir(spark, "fraud_predictions") + "/table"
     write_table(predictions, out)
     return spark.read.parquet(out)
@@ -223,14 +227,18 @@ def train_fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_fraud_classifier_run(spark, tables_dir)[1]
 
 
-def evaluate_model_at(spark: SparkSession, tables_dir: str, model_dir: str, report_dir: str) -> DataFrame:
+def evaluate_model_at(
+    spark: SparkSession, tables_dir: str, model_dir: str, report_dir: str, scored: DataFrame | None = None
+) -> DataFrame:
     """Reload a saved model, rebuild the same holdout, write the evaluation tables, return the summary.
 
+    The holdout comes from the stored scores ``scored`` where given, else the claims are scored again.
+
     Writes confusion_matrix.csv (rows Actual Legit / Actual Fraud),
     classification_report.csv and roc_curve.csv to ``report_dir``.
     """
     model = load_model(f"{model_dir}/model")
-    split = split_feature_matrix(spark, tables_dir)
+    split = split_feature_matrix(spark, tables_dir, scored=scored)
     predictions = materialize(
         ops.predict(model, split.filter(F.col("in_holdout") == 1), keep=("claim_id", "label")), "evaluation"
     )
