@@ -1,11 +1,12 @@
-"""Near-duplicate embeddings by spherical-cap filters from random product codes.
+"""Near-duplicate embeddings by the nearest directions of several random product codes.
 
-A filter is a random direction; a vector belongs to every filter whose direction
-it exceeds a threshold along. Directions are products of three small codebooks
-over a random rotation of the space, so a vector's filters are listed by combining
-partial scores instead of testing each direction. Vectors with a cosine of 0.95
-or more share a filter with high probability (see ``FILTERS_PER_VECTOR``), and
-members of a filter are compared exactly in double precision.
+A filter is a random direction; a vector belongs to the few filters of each code
+whose directions are nearest to it, so every vector has the same number of them.
+Directions are products of three small codebooks over a random rotation of the
+space, so a vector's filters are listed by combining partial scores instead of
+testing each direction. Codes are independent: a pair that one of them parts
+meets in another (see ``CODES``). Members of a filter are compared exactly in
+double precision.
 
 The number of filters follows the number of vectors, so a filter keeps the same
 size on average. Filters that hold many vectors are split: their members are
@@ -21,7 +22,6 @@ compared once and linked with each other; a null vec_id links with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -33,39 +33,51 @@ from riskloom.llm.vectors import dimensions, matrix, usable
 from riskloom.sources.files import materialize
 
 SIMILAR_COSINE = 0.95
-#: Expected filters of a vector: more find more links. 64 find over 99 % of those at cosine 0.95 to 0.96.
-FILTERS_PER_VECTOR = 64
+#: Independent codes, and filters of a vector in each. No pair of 1,500 random ones at cosine 0.95 was missed with
+#: codes for 2,000 to 1,000,000 vectors of 64 numbers.
+CODES, FILTERS_PER_CODE = 8, 8
 #: Expected vectors of a filter, and vectors of a block of a larger one.
 FILTER_VECTORS, BLOCK_VECTORS = 64, 1024
 
 
-class CapFilters:
-    """Random product code for vectors of ``width`` numbers, sized for ``count`` vectors."""
+class NearestFilters:
+    """Random product codes for vectors of ``width`` numbers, sized for ``count`` vectors."""
 
     def __init__(self, width: int, count: int):
         rng = np.random.default_rng(12)
         parts = min(3, width)
-        size = max(12, round((count * FILTERS_PER_VECTOR / FILTER_VECTORS) ** (1 / parts)))
-        self.rotation = np.linalg.qr(rng.standard_normal((width, width)))[0]
+        self.size = max(6, round((count * FILTERS_PER_CODE / FILTER_VECTORS) ** (1 / parts)))
         self.columns = np.array_split(np.arange(width), parts)
         self.codes = []
-        for columns in self.columns:
-            code = rng.standard_normal((len(columns), size))
-            self.codes.append(code / np.linalg.norm(code, axis=0) / np.sqrt(parts))
-        share = min(0.5, FILTERS_PER_VECTOR / size**parts)
-        self.threshold = NormalDist().inv_cdf(1 - share) / np.sqrt(width)
-
-    def of(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for every filter that a row of ``unit`` exceeds."""
-        turned = unit @ self.rotation
-        scores = [turned[:, c] @ code for c, code in zip(self.columns, self.codes, strict=True)]
-        rows, filters, total = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
-        for i, score in enumerate(scores):
-            rest = sum((s.max(axis=1) for s in scores[i + 1 :]), np.zeros(len(unit)))
-            sums = total[:, None] + score[rows]
-            at, code = np.nonzero(sums >= self.threshold - rest[rows][:, None])
-            rows, filters, total = rows[at], filters[at] * score.shape[1] + code, sums[at, code]
-        return rows, filters
+        for _ in range(CODES):
+            rotation = np.linalg.qr(rng.standard_normal((width, width)))[0]
+            books = [rng.standard_normal((len(columns), self.size)) for columns in self.columns]
+            self.codes.append((rotation, [book / np.linalg.norm(book, axis=0) for book in books]))
+
+    def of(self, unit: np.ndarray) -> np.ndarray:
+        """The filters of each row of ``unit``, as many for every row."""
+        found = []
+        for i, (rotation, books) in enumerate(self.codes):
+            turned = unit @ rotation
+            total, filters = np.zeros((len(unit), 1)), np.full((len(unit), 1), i, np.int64)
+            for columns, book in zip(self.columns, books, strict=True):
+                score, code = _highest(turned[:, columns] @ book, np.arange(self.size)[None])
+                # The best sums of all parts consist of the best sums of the parts before and the best of this one.
+                total, filters = _highest(
+                    (total[:, :, None] + score[:, None]).reshape(len(unit), -1),
+                    (filters[:, :, None] * self.size + code[:, None]).reshape(len(unit), -1),
+                )
+            found.append(filters)
+        return np.concatenate(found, axis=1)
+
+
+def _highest(scores: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest scores of each row, with their names."""
+    names = np.broadcast_to(names, scores.shape)
+    if scores.shape[1] <= FILTERS_PER_CODE:
+        return scores, names
+    at = np.argpartition(-scores, FILTERS_PER_CODE - 1, axis=1)[:, :FILTERS_PER_CODE]
+    return np.take_along_axis(scores, at, 1), np.take_along_axis(names, at, 1)
 
 
 def _unit(column: pa.ListArray, width: int) -> np.ndarray:
@@ -152,14 +164,13 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     width, count = dimensions(distinct), distinct.count()
 
     def list_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caps = CapFilters(width, count)
+        nearest = NearestFilters(width, count)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                row, found = caps.of(_unit(part.column("embedding"), width))
-                offsets = np.searchsorted(row[np.argsort(row, kind="stable")], np.arange(part.num_rows + 1))
-                found = found[np.argsort(row, kind="stable")]
-                yield part.append_column("filters", pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found)))
+                found = nearest.of(_unit(part.column("embedding"), width))
+                offsets = pa.array(np.arange(part.num_rows + 1) * found.shape[1], pa.int32())
+                yield part.append_column("filters", pa.ListArray.from_arrays(offsets, pa.array(found.ravel())))
 
     filtered = materialize(
         distinct.select("vec_id", "weight", "embedding").mapInArrow(

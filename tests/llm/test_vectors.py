@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.embedding_dedup import near_duplicate_vectors
+from riskloom.llm.embedding_dedup import NearestFilters, near_duplicate_vectors
 from riskloom.llm.topk_search import top_matches
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key string"
@@ -65,3 +65,28 @@ def test_links_and_components(spark, vectors):
     for i in (2000, 2050, 2100, 2150, 2151):
         assert tuple(got[i]) == (i, 0, i, True)
     assert got[None].n_links == 0
+
+
+def scattered_pairs(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, each with a partner at cosine 0.951."""
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, count, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, 0.951 * a + np.sqrt(1 - 0.951**2) * b
+
+
+def test_scattered_pairs_are_linked(spark):
+    a, b = scattered_pairs(1500)
+    rows = [(i, [float(v) for v in row], 1, "x") for i, row in enumerate(np.concatenate([a, b]))]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert sum(got[i + 1500].component_id == i for i in range(1500)) >= 1498
+
+
+@pytest.mark.parametrize("count", [2_000, 100_000, 1_000_000])
+def test_pairs_share_filters_in_tables_of_any_size(count):
+    a, b = scattered_pairs(1000)
+    filters = NearestFilters(64, count)
+    shared = (filters.of(a)[:, :, None] == filters.of(b)[:, None]).any(axis=(1, 2))
+    assert shared.mean() >= 0.998
