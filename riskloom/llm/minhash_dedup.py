@@ -8,11 +8,12 @@ of 0.75 share a table key with probability 0.998, more similar ones more surely.
 
 Documents with equal sets are collapsed first. In each table bucket every
 member is compared with the bucket's smallest document, and in every eighth table
-also with a document drawn for the bucket, so a bucket of any size costs at most
-two comparisons per member. Buckets whose members are still in
-different components then compare members with a document of another component,
-drawn per bucket, round after round, until a round finds no further link. All comparisons use the
-full shingle sets of whole texts.
+also with a document drawn for the bucket, which joins most groups at little cost.
+Buckets whose members are still in different components are then searched
+completely: two sets that reach the threshold share one of their rarest shingles,
+so all their documents are joined by those, however large a bucket is, and every
+pair from different components that can still reach the threshold is compared.
+All comparisons use the full shingle sets of whole texts.
 
 Defined results: null and wordless texts have an empty set and link with
 nothing; fewer than five words count as one shingle; rows that repeat a doc_id
@@ -37,6 +38,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 KEYS_PER_COLLECTION = 9
 HASHES_PER_KEY = 2
+#: Documents whose shingles are counted to tell common from rare ones, and common shingles that are told apart.
+COUNTED_DOCUMENTS, COMMON_SHINGLES = 10_000, 200_000
 
 _SEEDS = mix(np.arange(1, 2 * KEYS_PER_COLLECTION * HASHES_PER_KEY + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -104,27 +107,88 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.join(left, "a").join(right, "b").mapInArrow(in_small_batches(_similar), "a long, b long"), "near-links")
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of bucket members in different components: each member with one document of another.
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the counted documents hold, in order, and their counts."""
 
-    The two components to compare are drawn anew for every bucket, so over its
-    buckets a document meets many partners.
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordHashes()
+        for batch in batches:
+            for text in batch.column("text"):
+                yield pa.record_batch([pa.array(signed(shingle_set(text.as_py(), memo)))], ["shingle"])
+
+    share = max(1, texts.count() // COUNTED_DOCUMENTS)
+    counted = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
+    common = (
+        counted.mapInArrow(in_small_batches(sets), "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+        .where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    )
+    shingles, counts = common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
+
+
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, rare ones first, of which any similar set holds at least one.
+
+    A similar set shares at least SIMILAR_PERCENT of these shingles, so it cannot
+    lack all of the first ones. All sets are ordered by the same counts.
     """
+    times = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        times = np.where(common[at] == shingles, counts[at], 0)
+    return shingles[np.lexsort((shingles, times))][: len(shingles) * (100 - SIMILAR_PERCENT) // 100 + 1]
+
+
+def _across_components(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) from different components that can be similar, among documents of buckets with several components."""
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    drawn = F.struct(F.xxhash64("key", "component").alias("order"), "component", F.xxhash64("key", "doc_id").alias("draw"), "doc_id")
-    ends = (
-        labelled.groupBy("key")
-        .agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-        .where("low.component != high.component")
+    several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    labels = labelled.join(several, "key", "left_semi").select("doc_id", "component").distinct()
+    texts = materialize(texts.select("doc_id", "text").join(labels, "doc_id"), "open-texts")
+    common, counts = _common_shingles(texts)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), memo) for text in batch.column("text")]
+            firsts = [signed(rarest(x, common, counts)) for x in sets]
+            yield pa.record_batch(
+                [batch.column("doc_id"), batch.column("component"), pa.array(map(len, sets), pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+                ["doc_id", "component", "size", "firsts"],
+            )
+
+    listed = materialize(
+        texts.select("doc_id", "component", "text").mapInArrow(
+            in_small_batches(first_shingles), "doc_id long, component long, size long, firsts array<long>"
+        ),
+        "first-shingles",
+    ).select("doc_id", "component", "size", F.posexplode("firsts").alias("place", "shingle"))
+    # Most documents of a large group are in one component; they needn't meet each other.
+    main = (
+        listed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1")
     )
-    other = F.when(F.col("component") == F.col("low.component"), F.col("high.doc_id")).otherwise(F.col("low.doc_id"))
-    return (
-        labelled.join(ends, "key")
-        .select(F.greatest("doc_id", other).alias("a"), F.least("doc_id", other).alias("b"))
-        .distinct()
+    listed = materialize(
+        listed.join(main, "shingle").select("shingle", "doc_id", "component", "size", "place", (F.col("component") == F.col("main")).alias("in_main")),
+        "shared-shingles",
+    )
+    # Of two similar sets the smaller one shares so much that fewer of its shingles do.
+    union, both = 100 + SIMILAR_PERCENT, SIMILAR_PERCENT
+    small = listed.where((F.col("size") - F.col("place")) * union >= 2 * both * F.col("size"))
+    small = small.select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("doc_id", "component", "size", "place", "in_main")))
+    # At the first shingle that both hold, no more can be shared than what follows in either.
+    possible = (
+        (F.col("small_component") != F.col("component"))
+        & (F.struct("small_size", "small_doc_id") < F.struct("size", "doc_id"))
+        & (F.least(F.col("small_size") - F.col("small_place"), F.col("size") - F.col("place")) * union >= both * (F.col("small_size") + F.col("size")))
     )
+    met = small.where("not small_in_main").join(listed, "shingle").where(possible).unionByName(
+        small.where("small_in_main").join(listed.where("not in_main"), "shingle").where(possible)
+    )
+    return met.select(F.greatest("doc_id", "small_doc_id").alias("a"), F.least("doc_id", "small_doc_id").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -151,14 +215,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "pairs",
     )
     members = members.select("key", "doc_id")
-    links = found = _confirm(tried, texts)
+    links = _confirm(tried, texts)
+    components = materialize(connected_components(links), "components")
+    pairs = materialize(_across_components(members, components, texts).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(_confirm(pairs, texts))
     components = materialize(connected_components(links), "components")
-    while not found.isEmpty():
-        pairs = materialize(_across_components(members, components).join(tried, ["a", "b"], "left_anti"), "pairs")
-        found, tried = _confirm(pairs, texts), tried.union(pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            components = materialize(connected_components(links), "components")
     resolved = representatives.join(components, representatives["doc_id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
     )

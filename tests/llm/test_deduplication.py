@@ -103,6 +103,24 @@ def test_near_duplicates_match_brute_force(documents):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+def test_similar_texts_are_found_in_a_large_template_family(documents):
+    """Filled-in forms just below the threshold, of which some pairs share a little more."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    form = [word() for _ in range(400)]
+    rows = []
+    for i in range(700):
+        own = [word() for _ in range(78)]
+        if i % 7 == 1:  # shares part of its entries with the form before
+            own[:22] = rows[-1][1].split()[400:422]
+        rows.append((i, " ".join(form + own)))
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) == 100
+    expected = components_of(sets, links)
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()} == expected
+
+
 def test_one_document_of_each_group_stays(documents):
     table = documents([(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None), (4, None), (None, "a b c d e f")])
     kept = drop_near_duplicates(table)
