@@ -3,7 +3,9 @@
 The page is read into a tree of its block elements. Every paragraph passes points
 for its length and commas to its parent, and half to its grandparent; links take
 points away in proportion to their share of an element's text. The element with
-the most points is the article; siblings with a fair share of points belong to it.
+the most points is the article's body. An article or main element around it belongs
+to the article as a whole, with siblings that have a fair share of points; without
+one, so does all text beside the body that isn't mostly links.
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments of
 readers, scripts and styles never count and are left out inside the article too.
 
@@ -65,6 +67,13 @@ class Element:
         self.tag, self.parent, self.clutter = tag, parent, clutter
         self.points, self.size, self.linked = 0.0, 0, 0
 
+    def upwards(self) -> Iterator[Element]:
+        """This element and all around it."""
+        here: Element | None = self
+        while here is not None:
+            yield here
+            here = here.parent
+
 
 def _is_clutter(tag: str, attributes: str, parent: Element) -> bool:
     if parent.clutter or tag in CLUTTER:
@@ -160,17 +169,17 @@ def main_text(page: str | None) -> str:
         return ""
     scores = {e: e.points * (1 - linked / size) for e, (size, linked) in sizes.items()}
     best = max(scores, key=scores.__getitem__)
-    least = max(3.0, scores[best] / 5)
-    kept = {best} | {e for e in sizes if e.parent is best.parent and e.parent is not None and scores[e] >= least}
-
-    def inside(element: Element | None) -> bool:
-        while element is not None:
-            if element in kept:
-                return True
-            element = element.parent
-        return False
-
-    return "\n\n".join(text for element, text in blocks if inside(element))
+    around = list(best.upwards())
+    whole = next((e for tag in ("article", "main") for e in around if e.tag == tag), None)
+    kept, loose = {whole or best}, set()
+    if whole is not None:
+        least = max(3.0, scores[best] / 5)
+        kept |= {e for e in sizes if e.parent is whole.parent and scores[e] >= least}
+    else:
+        loose = {e for e in around[1:] if 3 * e.linked <= e.size}
+        outer = set(around[1:])
+        kept |= {e for e, (size, linked) in sizes.items() if e.parent in outer and e not in outer and 3 * linked <= size}
+    return "\n\n".join(text for element, text in blocks if element in loose or any(e in kept for e in element.upwards()))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -119,6 +119,16 @@ def test_main_text(spark):
     assert got[1].n_chars == len(main_text(PAGE)) and (got[2].text, got[3].text) == ("", "")
 
 
+PARAGRAPHS = "".join(f"<p>Paragraph {i}, with some words, and a few more of them.</p>" for i in range(12))
+
+
+def test_text_beside_the_longest_part_stays():
+    inner = f"<h1>Title</h1><p>Lead</p><div class='body'>{PARAGRAPHS}</div><section><p>Short.</p></section><p>Closing</p>"
+    for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<body><div>{inner}</div><div><a href='/'>Other pages</a></div></body>"):
+        parts = main_text(page).split("\n\n")
+        assert (parts[:2], len(parts), parts[-2:]) == (["Title", "Lead"], 16, ["Short.", "Closing"])
+
+
 def test_page_texts_hold_the_article(spark, sf001):
     """On pages with an article element, exactly its paragraphs are found."""
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
