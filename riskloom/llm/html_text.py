@@ -8,6 +8,7 @@ to the article as a whole, with siblings that have a fair share of points; witho
 one, so does all text beside the body that isn't mostly links.
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments of
 readers, scripts and styles never count and are left out inside the article too.
+Names and forms don't mark an element that wraps the article itself.
 
 Defined results: null, empty and textless pages give an empty text. Broken markup
 is read as far as it goes; an unclosed element ends with its parent.
@@ -30,7 +31,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,13 +43,18 @@ INLINE = frozenset(
 #: Elements that have no content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
-CLUTTER = frozenset("nav footer aside form button select dialog menu head".split())
+CLUTTER = frozenset("nav footer aside button select dialog menu head".split())
 #: Words in a class, id or role that mark such parts.
 CLUTTER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "promoted related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark what readers wrote, which can be longer than the article.
+READER_NAMES = frozenset("comment comments disqus reply replies".split())
+#: Words that can stand beside them where a whole name has to mark such a part.
+_PART_WORDS = frozenset("area block body box buttons container form items links list posts articles section thread wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that an opening tag of the same kind, or of another block for p, closes.
 _CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -59,12 +65,12 @@ _WHOLE_PAGE = frozenset("html body main article".split())
 
 
 class Element:
-    """A block element with its own texts and points."""
+    """A block element with its own texts and points; ``marks`` are the words that make it look like clutter."""
 
-    __slots__ = ("tag", "parent", "clutter", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "clutter", "marks", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, clutter: bool):
-        self.tag, self.parent, self.clutter = tag, parent, clutter
+    def __init__(self, tag: str, parent: Element | None, clutter: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.clutter, self.marks = tag, parent, clutter, marks
         self.points, self.size, self.linked = 0.0, 0, 0
 
     def upwards(self) -> Iterator[Element]:
@@ -79,14 +85,47 @@ def _is_clutter(tag: str, attributes: str, parent: Element) -> bool:
     if parent.clutter or tag in CLUTTER:
         return True
     if tag == "header":  # an article's own header holds its title
-        above: Element | None = parent
-        while above is not None and above.tag not in ("article", "main"):
-            above = above.parent
-        return above is None
-    if not attributes or tag in _WHOLE_PAGE:
-        return False
-    names = {part.lower() for found in _NAMES.findall(attributes) for part in _NAME_PART.findall("".join(found))}
-    return not names.isdisjoint(CLUTTER_NAMES) or bool(_HIDDEN.search(attributes))
+        return all(above.tag not in ("article", "main") for above in parent.upwards())
+    return bool(attributes) and tag not in _WHOLE_PAGE and bool(_HIDDEN.search(attributes))
+
+
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """Words in the names of an element that mark clutter."""
+    found = {"form"} if tag == "form" else set()
+    if not attributes or tag in ("html", "body", "main"):
+        return frozenset(found)
+    for kind, *values in _NAMES.findall(attributes):
+        slug = kind.lower() == "id" and (tag in _HEADINGS or tag == "section")
+        for name in "".join(values).split():
+            words = {part.lower() for part in _NAME_PART.findall(name)}
+            marks = words & CLUTTER_NAMES
+            # Ids of headings and sections are often made from their titles; articles carry names of what surrounds them.
+            if (slug or tag == "article") and (tag in _HEADINGS or words - marks - _PART_WORDS):
+                continue
+            found |= marks
+    return frozenset(found)
+
+
+def _without_marked(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks outside marked elements, but for marked ones that wrap the article."""
+    if not any(above.marks for element in {e for e, _ in blocks} for above in element.upwards()):
+        return blocks
+    unlinked: dict[Element, int] = {}
+    for element in dict.fromkeys(e for e, _ in blocks):
+        for above in element.upwards():
+            unlinked[above] = unlinked.get(above, 0) + element.size - element.linked
+    articles = [e for e in unlinked if e.tag in ("article", "main")]
+    if articles:
+        article = min(articles, key=lambda e: (sum(bool(above.marks) for above in e.upwards()), -unlinked[e]))
+        wrappers = set(article.upwards())
+    else:
+        total = max(unlinked.values())
+        wrappers = {e for e, size in unlinked.items() if 3 * size > 2 * total and e.marks.isdisjoint(READER_NAMES)}
+    dropped: dict[Element, bool] = {}
+    for element, _ in blocks:
+        if element not in dropped:
+            dropped[element] = any(above.marks and above not in wrappers for above in element.upwards())
+    return [(element, text) for element, text in blocks if not dropped[element]]
 
 
 def read_blocks(page: str) -> list[tuple[Element, str]]:
@@ -139,10 +178,10 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             if above.tag in closes:
                 here = above.parent
             above = above.parent
-        here = Element(tag, here, _is_clutter(tag, found[4], here))
+        here = Element(tag, here, _is_clutter(tag, found[4], here), _marks(tag, found[4]))
     texts.append(page[end:] if not page[end:].startswith("<") else "")
     close_block()
-    return blocks
+    return _without_marked(blocks)
 
 
 def main_text(page: str | None) -> str:

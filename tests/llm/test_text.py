@@ -129,6 +129,16 @@ def test_text_beside_the_longest_part_stays():
         assert (parts[:2], len(parts), parts[-2:]) == (["Title", "Lead"], 16, ["Short.", "Closing"])
 
 
+def test_names_do_not_remove_the_article():
+    comments = "<div id='comments'><article class='comment'><p>I agree, very much, with all of it.</p></article></div>"
+    for tag in ("article", "div"):
+        text = f"<{tag}><h2 id='comments-on-the-method'>Comments on it</h2>{PARAGRAPHS}<section id='related-work'><p>Related work</p></section></{tag}>"
+        for wrapper in ("div class='layout has-sidebar'", "div class='page with-navigation'", "form action='/'"):
+            page = f"<body><{wrapper}>{text}<div class='sidebar'>Buy</div>{comments if tag == 'article' else ''}</{wrapper.split()[0]}></body>"
+            parts = main_text(page).split("\n\n")
+            assert (parts[0], len(parts), parts[-1]) == ("Comments on it", 14, "Related work")
+
+
 def test_page_texts_hold_the_article(spark, sf001):
     """On pages with an article element, exactly its paragraphs are found."""
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
