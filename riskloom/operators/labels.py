@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import as_flag, seeded_unit
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.sampling import bernoulli, smallest_k_cutoff
+from riskloom.operators.scoring import Barrier, no_barrier
 from riskloom.operators.sequence import previous_in_order
 from riskloom.operators.stats import attach_group_stats, group_mean_std
 
@@ -32,10 +33,17 @@ TOP_UP_RATE = 0.08
 
 
 def amount_rule(
-    df: DataFrame, factor: float = AMOUNT_RULE_FACTOR, amount: str = "claim_amount", category: str = "provider_category"
+    df: DataFrame,
+    factor: float = AMOUNT_RULE_FACTOR,
+    amount: str = "claim_amount",
+    category: str = "provider_category",
+    barrier: Barrier = no_barrier,
 ) -> DataFrame:
-    """Attach ``cat_mean`` and ``amount_rule``: amount strictly above ``factor`` x mean."""
-    stats = group_mean_std(df, amount, category)
+    """Attach ``cat_mean`` and ``amount_rule``: amount strictly above ``factor`` x mean.
+
+    A ``barrier`` stores the means first, so that the join knows their size.
+    """
+    stats = barrier(group_mean_std(df, amount, category), "category_stats")
     out = attach_group_stats(df, stats, category, ["cat_mean"])
     return out.withColumn("amount_rule", as_flag(F.col(amount) > F.lit(float(factor)) * F.col("cat_mean")))
 
@@ -82,11 +90,13 @@ def repeat_clusters(current: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     )
 
 
-def rule_labels(current: DataFrame, factor: float = AMOUNT_RULE_FACTOR, days: int = REPEAT_DAYS) -> DataFrame:
+def rule_labels(
+    current: DataFrame, factor: float = AMOUNT_RULE_FACTOR, days: int = REPEAT_DAYS, barrier: Barrier = no_barrier
+) -> DataFrame:
     """The three rule flags and their OR, per current claim (NaN amounts read as null)."""
     df = current.withColumn("claim_amount", F.when(~F.isnan("claim_amount"), F.col("claim_amount")))
     df = df.withColumn("duplicate_rule", as_flag(F.col("submission_count") > 1))
-    df = amount_rule(df, factor)
+    df = amount_rule(df, factor, barrier=barrier)
     df = repeat_rule(days_since_previous(df), days)
     return df.withColumn(
         "rule_label",

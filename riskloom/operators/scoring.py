@@ -59,6 +59,11 @@ SCORE_COLUMNS = [
 FEATURES = ["duplicate_flag", "high_amount_flag", "amount_zscore", "provider_volume_zscore"]
 
 
+def no_barrier(df: DataFrame, name: str) -> DataFrame:
+    """The barrier that stores nothing."""
+    return df
+
+
 def clean_amounts(df: DataFrame, amount: str = "claim_amount") -> DataFrame:
     """Read a NaN amount as missing."""
     return df.withColumn(amount, nan_to_null(amount))
@@ -80,38 +85,29 @@ def category_features(
     amount: str = "claim_amount",
     category: str = "provider_category",
     factor: float = UPCODING_FACTOR,
-    barrier: Barrier | None = None,
+    barrier: Barrier = no_barrier,
 ) -> DataFrame:
     """Attach category mean/std, the amount z-score and the upcoding flag.
 
     A ``barrier`` stores the statistics first, so that the join knows their size.
     """
-    stats = group_mean_std(df, amount, category)
-    if barrier is not None:
-        stats = barrier(stats, "category_stats")
+    stats = barrier(group_mean_std(df, amount, category), "category_stats")
     out = attach_group_stats(df, stats, category, ["cat_mean", "cat_std"])
     return out.withColumn("amount_zscore", zscore_against(amount, "cat_mean", "cat_std")).withColumn(
         "high_amount_flag", as_flag(F.col(amount) > F.lit(factor) * F.col("cat_mean"))
     )
 
 
-def volume_features(df: DataFrame, entity: str = "provider_id", barrier: Barrier | None = None) -> DataFrame:
+def volume_features(df: DataFrame, entity: str = "provider_id", barrier: Barrier = no_barrier) -> DataFrame:
     """Attach the provider's claim volume and its claim-weighted z-score.
 
     A ``barrier`` stores the volumes first, so that the join knows their size.
     """
-    volumes = entity_volume(df, entity)
-    if barrier is not None:
-        volumes = barrier(volumes, "entity_volumes")
-    volumes = claim_weighted_zscore(volumes)
+    volumes = claim_weighted_zscore(barrier(entity_volume(df, entity), "entity_volumes"))
     return df.join(volumes, on=entity, how="left")
 
 
-def _no_barrier(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
-def risk_indicators(current: DataFrame, barrier: Barrier = _no_barrier) -> DataFrame:
+def risk_indicators(current: DataFrame, barrier: Barrier = no_barrier) -> DataFrame:
     """The four indicators (and their statistics) for each current claim.
 
     ``barrier(df, name)`` is applied to the cleaned claims before the two
@@ -160,7 +156,7 @@ def score_claims(
     current: DataFrame,
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     q: float = FLAG_QUANTILE,
-    barrier: Barrier = _no_barrier,
+    barrier: Barrier = no_barrier,
     keep_raw: bool = False,
 ) -> DataFrame:
     """Full scoring chain: current claims in, claims plus the nine score columns out.
@@ -177,7 +173,7 @@ def score_claims(
 
 
 def risk_scores(
-    current: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, barrier: Barrier = _no_barrier
+    current: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS, barrier: Barrier = no_barrier
 ) -> DataFrame:
     """Per claim the raw weighted score and its normalised 0-100 value."""
     df = barrier(raw_risk_score(risk_indicators(current, barrier), weights), "claim_indicators")

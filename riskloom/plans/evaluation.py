@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import safe_ratio
 from riskloom.operators import evaluation as ops
+from riskloom.operators.calibration import apply_calibrations, save_calibrations
 from riskloom.operators.current import latest_model_scores
 from riskloom.plans.inputs import load_current_claims
 from riskloom.session import run_dir
@@ -327,3 +328,15 @@ SELECT m.model_version, m.month, m.scored, m.mean_probability,
        {" + ".join(f"({_share_sql('m', k)} - {_share_sql('f', k)}) * ln({_share_sql('m', k)} / {_share_sql('f', k)})" for k in range(1, 11))} AS psi,
        m.fraud, m.fraud_caught, coalesce(m.fraud_caught / nullif(m.fraud, 0), 0) AS recall
 FROM m JOIN f ON m.model_version = f.model_version"""
+
+
+def recalibrate_fraud_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recalibrate the deployed models' probabilities against verdicts, for every scored claim with or without one.
+
+    The calibration of each version is saved; ``apply_calibrations`` takes later scores to the same scale.
+    """
+    folder = run_dir(spark, "probability_calibration")
+    save_calibrations(_eval_set(spark, tables_dir).select("model_version", "label", "score"), folder, materialize)
+    latest = latest_model_scores(read_model_scores(spark, tables_dir)).filter(F.col("fraud_probability").isNotNull())
+    scores = materialize(latest.select("model_version", "claim_id", "fraud_probability"), "latest_scores")
+    return apply_calibrations(spark, folder, scores)

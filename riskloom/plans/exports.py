@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.distributions import box_stats, histogram, pairwise_correlation
 from riskloom.plans import reports
+from riskloom.plans.inputs import with_scored
 from riskloom.plans.scoring import write_scored_claims
 from riskloom.session import run_dir
-from riskloom.sources.files import write_single_csv
+from riskloom.sources.files import materialize, write_csv_set, write_single_csv
+from riskloom.sources.tables import SCORED_CLAIMS_SCHEMA, read_scored_claims_csv
 
 
 def _stored_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +108,25 @@ def eda_export_to(
 def eda_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Produce and write the exploratory summaries as CSV files."""
     return eda_export_to(spark, tables_dir, run_dir(spark, "eda"))
+
+
+def hand_over_scored_claims(scored: DataFrame, folder: str) -> DataFrame:
+    """Write scored claims as headed CSV into ``folder``, in place of earlier files, and return what is read back.
+
+    The rows are stored once in the work folder, so later stages don't parse the files again.
+    """
+    write_csv_set(scored.select(*SCORED_CLAIMS_SCHEMA.fieldNames()), folder)
+    return materialize(read_scored_claims_csv(scored.sparkSession, folder), "reloaded_scores")
+
+
+def reload_scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand scored claims over as CSV and write the dashboard and exploratory reports from the reloaded rows."""
+    out = run_dir(spark, "scored_claims_csv")
+    reloaded = hand_over_scored_claims(_stored_scores(spark, tables_dir), f"{out}/scored_claims")
+    dashboard_export_to(spark, tables_dir, f"{out}/dashboard", scored=reloaded)
+    dashboard_summary_export_to(spark, tables_dir, f"{out}/dashboard_summaries", scored=reloaded)
+    eda_export_to(spark, tables_dir, f"{out}/eda", scored=reloaded)
+    return reloaded
+
+
+RELOAD_SCORED_CLAIMS_SQL = with_scored("SELECT " + ", ".join(SCORED_CLAIMS_SCHEMA.fieldNames()) + " FROM scored_claims")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.current import current_claims
-from riskloom.operators.scoring import clean_amounts, score_claims
+from riskloom.operators.scoring import SCORE_COLUMNS, clean_amounts, score_claims
 from riskloom.sources import read_claims
 from riskloom.sources.files import materialize
 
@@ -42,6 +42,13 @@ def load_scored_claims(
     return score_claims(load_current_claims(spark, tables_dir).select(*columns), barrier=materialize)
 
 
+def score_whole_claims(current: DataFrame) -> DataFrame:
+    """``current`` claims with all their columns and their scores; only what the score needs is stored on the way."""
+    needed = ["claim_id", "provider_id", "provider_category", "claim_amount", "submission_count"]
+    scores = score_claims(current.select(*needed), barrier=materialize).select("claim_id", *SCORE_COLUMNS)
+    return clean_amounts(current).join(scores, "claim_id")
+
+
 # Current claims in DuckDB: latest delivery per claim id, NaN amounts as null.
 CURRENT_CLAIMS_SQL = """
 current_claims AS (

@@ -21,20 +21,25 @@ from riskloom.operators.current import current_claims
 from riskloom.plans.inputs import RAW_CURRENT_CLAIMS_SQL, load_current_claims
 from riskloom.session import run_dir
 from riskloom.sources import read_claim_files, read_claims, read_providers
-from riskloom.sources.files import write_csv_set, write_table
+from riskloom.sources.files import path_exists, write_csv_set, write_once, write_table
 from riskloom.sources.tables import CLAIM_COLUMNS, CLAIMS_SCHEMA
 
 
 def ingest_lines_to(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Parse ``lines``, write accepted claims to ``out/claims`` and quarantine to ``out/quarantine``."""
-    # Both outputs come from the same classified lines; cached for this job only.
-    classified = ops.classify_lines(lines).filter(~F.col("skip")).persist()
-    try:
-        accepted, quarantine = ops.split_classified(classified)
-        write_table(accepted, f"{out}/claims")
-        write_table(quarantine, f"{out}/quarantine")
-    finally:
-        classified.unpersist()
+    """Parse ``lines``, write accepted claims to ``out/claims`` and quarantine to ``out/quarantine``.
+
+    Each run has its own folder ``out``. When a run was stopped, calling this again with the same lines and
+    folder writes only the outputs that are not complete yet.
+    """
+    if not (path_exists(spark, f"{out}/claims") and path_exists(spark, f"{out}/quarantine")):
+        # Both outputs come from the same classified lines; cached for this job only.
+        classified = ops.classify_lines(lines).filter(~F.col("skip")).persist()
+        try:
+            accepted, quarantine = ops.split_classified(classified)
+            write_once(accepted, f"{out}/claims")
+            write_once(quarantine, f"{out}/quarantine")
+        finally:
+            classified.unpersist()
     return spark.read.parquet(f"{out}/claims")
 
 
@@ -121,7 +126,7 @@ UPSERT_CLAIMS_SQL = "WITH " + RAW_CURRENT_CLAIMS_SQL + "\nSELECT * FROM raw_curr
 
 
 def export_claims_by_date_to(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Write current claims in chronological order as a headed CSV file set at ``out``."""
+    """Write current claims in chronological order as a headed CSV file set at ``out``, in place of an earlier one."""
     ordered = (
         load_current_claims(spark, tables_dir)
         .select(*CLAIM_COLUMNS)

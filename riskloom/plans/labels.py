@@ -14,7 +14,7 @@ from riskloom.sources.files import materialize, write_table
 def amount_rule_hits(spark: SparkSession, tables_dir: str, factor: float = ops.AMOUNT_RULE_FACTOR) -> DataFrame:
     """Claims whose amount is strictly above ``factor`` x their category mean (the upcoding rule)."""
     current = load_clean_current_claims(spark, tables_dir)
-    return ops.amount_rule(current, factor).select("claim_id", "claim_amount", "cat_mean", "amount_rule")
+    return ops.amount_rule(current, factor, barrier=materialize).select("claim_id", "claim_amount", "cat_mean", "amount_rule")
 
 
 AMOUNT_RULE_HITS_SQL = with_current(
@@ -86,7 +86,7 @@ FROM numbered GROUP BY patient_id, drug_code, run HAVING count(*) > 1"""
 
 def rule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each claim 1 when any of the duplicate, amount or repeat rules fires."""
-    return ops.rule_labels(load_current_claims(spark, tables_dir)).select(
+    return ops.rule_labels(load_current_claims(spark, tables_dir), barrier=materialize).select(
         "claim_id", "duplicate_rule", "amount_rule", "repeat_rule", "rule_label"
     )
 
@@ -115,7 +115,7 @@ def top_up_labels(spark: SparkSession, tables_dir: str, rate: float = ops.TOP_UP
 
 def label_claims_by_rules_frame(current: DataFrame, rate: float = ops.TOP_UP_RATE, seed: int = 42) -> DataFrame:
     """Rule flags, rule label and topped-up label per current claim."""
-    rules = materialize(ops.rule_labels(current), "rule_labels")
+    rules = materialize(ops.rule_labels(current, barrier=materialize), "rule_labels")
     return ops.top_up_labels(rules, rate, seed)
 
 

@@ -10,6 +10,7 @@ or to re-evaluate the same holdout.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.ml import PipelineModel
@@ -21,8 +22,15 @@ from riskloom.operators import model as ops
 from riskloom.operators.scoring import FEATURES
 from riskloom.plans.inputs import load_scored_claims
 from riskloom.plans.reports import rule_effectiveness_frame
-from riskloom.session import run_dir
-from riskloom.sources.files import materialize, write_single_csv, write_table, write_text_file
+from riskloom.session import run_dir, work_dir
+from riskloom.sources.files import (
+    materialize,
+    path_exists,
+    read_text_file,
+    write_single_csv,
+    write_table,
+    write_text_file,
+)
 
 _ALL = "_all"
 
@@ -75,12 +83,24 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _pointer(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """The file that names the newest saved model of this ``kind`` for the claims in ``tables_dir``."""
+    return f"{work_dir(spark)}/{kind}/newest-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}.txt"
+
+
+def newest_model(spark: SparkSession, tables_dir: str, kind: str) -> str | None:
+    """Folder of the newest completely saved model of this ``kind`` for the claims in ``tables_dir``, if any."""
+    pointer = _pointer(spark, tables_dir, kind)
+    return read_text_file(spark, pointer) if path_exists(spark, pointer) else None
+
+
 def fit_production_model(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     """Fit on all labelled claims, save the pipeline; return its path and coefficient rows."""
     matrix = materialize(ops.feature_matrix(load_scored_claims(spark, tables_dir)), "feature_matrix")
     stats = ops.fit_scaler(matrix)
     model = ops.fit_classifier(matrix, stats)
     path = save_model(model, run_dir(spark, "fraud_model") + "/model")
+    write_text_file(spark, _pointer(spark, tables_dir, "fraud_model"), path)
     return path, ops.coefficients_frame(spark, model, stats)
 
 
@@ -99,26 +119,31 @@ def predict_with_saved_model(
 
 
 def predict_fraud_probability(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every current claim with the saved production model and write the predictions.
+    """Score every current claim with a saved production model and write the predictions.
 
-    Without ``model_path`` there is no model for these claims yet, so one is fitted and saved first.
+    Without ``model_path`` the newest saved model for these claims is loaded; one is fitted first only if there is none.
     """
-    predictions = predict_with_saved_model(spark, tables_dir, model_path or fit_production_model(spark, tables_dir)[0])
+    path = model_path or newest_model(spark, tables_dir, "fraud_model") or fit_production_model(spark, tables_dir)[0]
+    predictions = predict_with_saved_model(spark, tables_dir, path)
     out = run_dir(spark, "fraud_predictions") + "/table"
     write_table(predictions, out)
     return spark.read.parquet(out)
 
 
-def _fit_on_training_rows(split: DataFrame) -> tuple[PipelineModel, ops.ScalerStats]:
+def _fit_on_training_rows(split: DataFrame, path: str) -> PipelineModel:
+    """Fit on the training rows, save the model at ``path`` and return the saved copy.
+
+    A model fresh from training keeps its session through the training summary, and Spark can't send it to the
+    tasks once the session holds parts that can't be sent, such as observed metrics. A loaded copy has no summary.
+    """
     train = split.filter(F.col("in_holdout") == 0)
-    stats = ops.fit_scaler(train)
-    return ops.fit_classifier(train.drop("in_holdout", "features"), stats), stats
+    return load_model(save_model(ops.fit_classifier(train.drop("in_holdout", "features"), ops.fit_scaler(train)), path))
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows scored by the model fitted on the training rows."""
     split = split_feature_matrix(spark, tables_dir)
-    model, _ = _fit_on_training_rows(split)
+    model = _fit_on_training_rows(split, run_dir(spark, "holdout_model") + "/model")
     return ops.predict(model, split.filter(F.col("in_holdout") == 1), keep=("claim_id", "label"))
 
 
@@ -163,8 +188,7 @@ def train_fraud_classifier_run(
     # A projection of the stored indicator rows (score range and threshold are constants).
     scored = load_scored_claims(spark, tables_dir)
     split = split_feature_matrix(spark, tables_dir, test_size, seed, scored)
-    model, _ = _fit_on_training_rows(split)
-    save_model(model, f"{out}/model")
+    model = _fit_on_training_rows(split, f"{out}/model")
     predictions = ops.predict(model, split.filter(F.col("in_holdout") == 1), keep=("claim_id", "label"))
     write_table(predictions, f"{out}/holdout_predictions")
     held = holdout_metrics(spark.read.parquet(f"{out}/holdout_predictions"))
@@ -198,6 +222,7 @@ def train_fraud_classifier_run(
         "random_state": seed,
     }
     write_text_file(spark, f"{out}/metrics.json", json.dumps(document, indent=2))
+    write_text_file(spark, _pointer(spark, tables_dir, "fraud_classifier"), out)
     row = (
         held["n_test"],
         held["n_fraud_test"],
@@ -222,6 +247,11 @@ def train_fraud_classifier_run(
     return out, spark.createDataFrame([row], TRAINING_SCHEMA)
 
 
+def saved_classifier(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the newest classifier saved for these claims, trained now if there is none."""
+    return newest_model(spark, tables_dir, "fraud_classifier") or train_fraud_classifier_run(spark, tables_dir)[0]
+
+
 def train_fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the class-balanced classifier on a stratified split, save it and report holdout metrics."""
     return train_fraud_classifier_run(spark, tables_dir)[1]
@@ -277,6 +307,6 @@ def evaluate_model_at(
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save a classifier, then evaluate the saved copy on the rebuilt holdout without refitting."""
-    folder, _ = train_fraud_classifier_run(spark, tables_dir)
-    return evaluate_model_at(spark, tables_dir, folder, f"{folder}/evaluation")
+    """Evaluate the newest saved classifier on the rebuilt holdout; one is trained first only if there is none."""
+    folder = saved_classifier(spark, tables_dir)
+    return evaluate_model_at(spark, tables_dir, folder, run_dir(spark, "classifier_evaluation"))

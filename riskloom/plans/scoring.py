@@ -28,12 +28,12 @@ from riskloom.plans.inputs import (
     load_clean_current_claims,
     load_current_claims,
     load_scored_claims,
+    score_whole_claims,
     with_current,
     with_scored,
 )
 from riskloom.session import run_dir
 from riskloom.sources.files import materialize, write_table, write_text_file
-from riskloom.sources.tables import CLAIMS_SCHEMA
 
 SCORE_CLAIMS_COLUMNS = [
     "claim_id",
@@ -61,8 +61,7 @@ def review_workload_frame(scored: DataFrame) -> DataFrame:
 def write_scored_claims(spark: SparkSession, tables_dir: str) -> str:
     """Score current claims, write the scored table and workload summary; return the folder."""
     out = run_dir(spark, "scored_claims")
-    scored = load_scored_claims(spark, tables_dir, CLAIMS_SCHEMA.fieldNames())
-    write_table(scored, f"{out}/table")
+    write_table(score_whole_claims(load_current_claims(spark, tables_dir)), f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     summary = review_workload_frame(table).first()
     write_text_file(spark, f"{out}/review_workload.json", json.dumps(summary.asDict()))
@@ -112,7 +111,7 @@ FROM current_claims WHERE provider_category IS NOT NULL GROUP BY provider_catego
 def category_amount_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-score of each claim's amount within its provider category."""
     current = load_clean_current_claims(spark, tables_dir)
-    return ops.category_features(current).select(
+    return ops.category_features(current, barrier=materialize).select(
         "claim_id", "provider_category", "claim_amount", "cat_mean", "cat_std", "amount_zscore"
     )
 
@@ -140,7 +139,7 @@ FROM with_stats"""
 def upcoding_flags(spark: SparkSession, tables_dir: str, factor: float = ops.UPCODING_FACTOR) -> DataFrame:
     """Flag claims whose amount is strictly above ``factor`` times the category mean."""
     current = load_clean_current_claims(spark, tables_dir)
-    return ops.category_features(current, factor=factor).select(
+    return ops.category_features(current, factor=factor, barrier=materialize).select(
         "claim_id", "claim_amount", "cat_mean", "high_amount_flag"
     )
 
@@ -284,11 +283,10 @@ def approx_risk_threshold(
     return attach_scalars(thr, flagged).select("n", "threshold", "flagged")
 
 
-def review_queue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Claims flagged for manual review, most risky first, with a gap-free rank."""
-    scored = load_scored_claims(spark, tables_dir).filter(F.col("high_risk") == 1)
+def review_queue_frame(scored: DataFrame) -> DataFrame:
+    """Scored claims flagged for manual review, most risky first, with a gap-free rank."""
     ranked = global_rank(
-        scored.select("claim_id", "provider_id", "provider_category", "claim_amount", "claim_date", "risk_score"),
+        scored.filter(F.col("high_risk") == 1).select("claim_id", "provider_id", "provider_category", "claim_amount", "claim_date", "risk_score"),
         [F.col("risk_score").desc(), F.col("claim_id").asc()],
         name="review_rank",
     )
@@ -307,7 +305,7 @@ FROM scored_claims WHERE high_risk = 1"""
 def high_risk_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the review queue (flagged claims, most risky first, ranked) as a table and return it."""
     out = run_dir(spark, "review_queue") + "/table"
-    write_table(review_queue_frame(spark, tables_dir), out)
+    write_table(review_queue_frame(load_scored_claims(spark, tables_dir)), out)
     return spark.read.parquet(out).orderBy("review_rank")
 
 

@@ -9,6 +9,7 @@ from riskloom.sources.tables import (
     read_claim_files,
     read_claims,
     read_claims_csv,
+    read_scored_claims_csv,
     read_model_scores,
     read_providers,
     read_table,
@@ -23,6 +24,7 @@ __all__ = [
     "read_claim_files",
     "read_claims",
     "read_claims_csv",
+    "read_scored_claims_csv",
     "read_model_scores",
     "read_providers",
     "read_table",

@@ -1,6 +1,11 @@
 """Sinks: Parquet tables, CSV file sets and single named CSV reports.
 
-Row-level tables are written in parallel, one file per task. Summary
+Row-level tables are written in parallel, one file per task, into a staging
+folder that is then renamed to its final name. A folder with that name is
+therefore always complete: a stopped job can tell what it has already written,
+and a new export takes the place of an earlier one in one step. The earlier one
+is kept beside it under a name holding ``.replaced-<id>``, as nothing that an
+earlier run made is ever deleted here. Summary
 reports (a few rows per month, category or provider) are written as one
 headed CSV file with a fixed name, as BI tools expect: the report goes
 through one task into a fresh staging folder and is then renamed into place
@@ -13,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -24,9 +30,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv_set(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a row-level table as a set of headed CSV files, one per task, text unchanged."""
-    df.write.mode(mode).option("header", True).options(**_KEEP_SPACES).csv(path)
+# Inner quotes are doubled, as CSV readers expect, and rows end in a line feed on every system.
+_CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd", **_KEEP_SPACES}
+# What a field without any characters reads as before it becomes null. Unicode reserves U+FFFF for such
+# internal uses, so no text equals it, while a quoted empty field stays an empty text.
+_NOTHING = "\uffff"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -36,15 +44,74 @@ def _hadoop(spark: SparkSession, path: str):
     return jvm, conf, jpath
 
 
+def _rename(spark: SparkSession, source: str, target: str, overwrite: bool = False) -> None:
+    """Rename a file or folder; fails when the target exists, unless it is a file to overwrite."""
+    jvm, conf, to = _hadoop(spark, target)
+    how = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE if overwrite else how.NONE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(to.toUri(), conf).rename(jvm.org.apache.hadoop.fs.Path(source), to, options)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, conf, jpath = _hadoop(spark, path)
+    return jpath.getFileSystem(conf).exists(jpath)
+
+
+def _beside(path: str, purpose: str) -> str:
+    """A new name in the same folder as ``path`` that readers of the folder ignore."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_{name}.{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless that was done before; returns whether it was written now."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    staging = _beside(path, "staging")
+    df.write.parquet(staging)
+    _rename(spark, staging, path)
+    return True
+
+
+def write_csv_set(df: DataFrame, path: str) -> None:
+    """Write a row-level table as a set of headed CSV files, one per task, in place of an earlier set.
+
+    Text is written as it is. A null is an empty field, an empty text a quoted one.
+    """
+    spark = df.sparkSession
+    staging = _beside(path, "staging")
+    df.write.options(**_CSV_FORMAT).csv(staging)
+    if path_exists(spark, path):
+        _rename(spark, path, _beside(path, "replaced"))
+    _rename(spark, staging, path)
+
+
+def read_csv_set(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
+    """Read a set of headed CSV files back with the values that were written.
+
+    Quoted fields may hold line breaks, so each file is read by one task. With
+    ``mode="PERMISSIVE"`` a value that can't be read becomes null.
+    """
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT).option("multiLine", True).option("mode", mode)
+    return reader.option("nullValue", _NOTHING).option("emptyValue", "").csv(path)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write (or replace) a small text file, such as a JSON document."""
-    jvm, conf, jpath = _hadoop(spark, path)
-    fs = jpath.getFileSystem(conf)
-    out = fs.create(jpath, True)
+    """Write a small text file, such as a JSON document, or replace it in one step."""
+    staging = _beside(path, "staging")
+    _, conf, jpath = _hadoop(spark, staging)
+    out = jpath.getFileSystem(conf).create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    _rename(spark, staging, path, overwrite=True)
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True) -> str:
@@ -64,16 +131,12 @@ def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True)
         for s in fs.listStatus(staging_path)
         if s.getPath().getName().startswith("part-")
     ]
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.csv")
     if parts:
         source = parts[0]
     else:
         source = jvm.org.apache.hadoop.fs.Path(f"{staging}/empty.csv")
         fs.create(source, True).close()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(source, target, rename_opts)
+    _rename(spark, source.toString(), f"{folder}/{name}.csv", overwrite=True)
     fs.delete(staging_path, True)
     return f"{folder}/{name}.csv"
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskloom.sources.files import read_csv_set
+
 # The ten claim columns in delivery-file order.
 CLAIM_COLUMNS = [
     "claim_id",
@@ -40,6 +42,22 @@ CLAIMS_SCHEMA = T.StructType(
     ]
 )
 
+# Scored claims as stages hand them over: the ten claim columns and what scoring adds.
+SCORED_CLAIMS_SCHEMA = T.StructType(
+    [
+        *[f for f in CLAIMS_SCHEMA.fields if f.name != "received_at"],
+        T.StructField("duplicate_flag", T.IntegerType()),
+        T.StructField("cat_mean", T.DoubleType()),
+        T.StructField("cat_std", T.DoubleType()),
+        T.StructField("amount_zscore", T.DoubleType()),
+        T.StructField("high_amount_flag", T.IntegerType()),
+        T.StructField("provider_volume", T.LongType()),
+        T.StructField("provider_volume_zscore", T.DoubleType()),
+        T.StructField("risk_score", T.DoubleType()),
+        T.StructField("high_risk", T.IntegerType()),
+    ]
+)
+
 PROVIDERS_SCHEMA = T.StructType(
     [
         T.StructField("provider_id", T.StringType()),
@@ -115,12 +133,9 @@ def read_claims_csv(spark: SparkSession, path: str, with_received_at: bool = Fal
     failing the read.
     """
     fields = [f for f in CLAIMS_SCHEMA.fields if with_received_at or f.name != "received_at"]
-    return (
-        spark.read.schema(T.StructType(fields))
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return read_csv_set(spark, path, T.StructType(fields), mode="PERMISSIVE")
+
+
+def read_scored_claims_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read scored claims from headed CSV files, every value as it was written."""
+    return read_csv_set(spark, path, SCORED_CLAIMS_SCHEMA)

@@ -461,13 +461,13 @@ def scoring_handler(base: str, model_path: str, category_stats: DataFrame, volum
 def stream_score_claims_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score claims as they arrive with the saved classifier: fraud probability and class per claim.
 
-    The classifier is trained and saved first; the category statistics and
-    provider volumes the features need come from the current claims table.
+    The newest saved classifier is used, trained first only if there is none; the category statistics
+    and provider volumes the features need come from the current claims table.
     """
     from riskloom.plans.inputs import load_clean_current_claims
-    from riskloom.plans.model import train_fraud_classifier_run
+    from riskloom.plans.model import saved_classifier
 
-    folder, _ = train_fraud_classifier_run(spark, tables_dir)
+    folder = saved_classifier(spark, tables_dir)
     current = load_clean_current_claims(spark, tables_dir)
     # Stored once beside the model; every batch would otherwise read all claims again.
     stats = materialize(

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from riskloom.plans import distributions, evaluation, intake, labels, reports, scoring
+from riskloom.plans import backtest, distributions, evaluation, exports, intake, labels, reports, scoring
 
 CASES = {
+    "backtest_monthly_flags": (backtest.backtest_monthly_flags, backtest.BACKTEST_MONTHLY_FLAGS_SQL),
+    "reload_scored_claims": (exports.reload_scored_claims, exports.RELOAD_SCORED_CLAIMS_SQL),
     "score_claims": (scoring.score_claims, scoring.SCORE_CLAIMS_SQL),
     "duplicate_submission_flags": (scoring.duplicate_submission_flags, scoring.DUPLICATE_SUBMISSION_FLAGS_SQL),
     "category_amount_stats": (scoring.category_amount_stats, scoring.CATEGORY_AMOUNT_STATS_SQL),
@@ -80,6 +82,8 @@ ORDERED = {
 
 # The dirty copy (nulls, repeated rows and keys) exercises the null and NaN rules.
 DIRTY_CASES = [
+    "backtest_monthly_flags",
+    "reload_scored_claims",
     "repeat_claim_clusters",
     "compare_model_versions",
     "monitor_model_drift",

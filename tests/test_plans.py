@@ -66,3 +66,17 @@ def test_scoring_broadcasts_stored_statistics(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [scoring.category_amount_zscores, scoring.upcoding_flags, labels.amount_rule_hits, labels.rule_labels],
+    ids=lambda f: f.__name__,
+)
+def test_claims_are_not_shuffled_by_category(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        plan = executed_plan(job(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(provider_category" not in plan

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.plans import exports, model, reports, scoring
 from riskloom.sources.files import read_csv_report
+from riskloom.streaming.jobs import stream_score_claims_with_saved_model
 
 
 def test_later_stages_use_what_is_stored(spark, sf0001, scratch_dir, monkeypatch):
@@ -37,3 +38,19 @@ def test_later_stages_use_what_is_stored(spark, sf0001, scratch_dir, monkeypatch
     predictions = model.predict_with_saved_model(spark, "no tables", f"{folder}/model", stored)
     assert predictions.count() == claims
     assert predictions.where("fraud_probability is null or fraud_probability not between 0 and 1").isEmpty()
+
+
+def test_classifier_jobs_run_after_an_export_and_fit_once(spark, sf0001, monkeypatch):
+    exports.dashboard_export(spark, sf0001)
+    fits = []
+    fit = model.ops.fit_classifier
+    monkeypatch.setattr(model.ops, "fit_classifier", lambda *args: fits.append(1) or fit(*args))
+    for job, expected in (
+        (model.train_fraud_classifier, 1), (model.evaluate_saved_model, 0), (stream_score_claims_with_saved_model, 0),
+        (model.holdout_predictions, 1), (model.fit_weighted_logistic, 1), (model.predict_fraud_probability, 0),
+    ):
+        fits.clear()
+        result = job(spark, sf0001)
+        assert len(fits) == expected
+        # Writing reads every column, unlike counting.
+        result.write.format("noop").mode("overwrite").save()
