@@ -14,13 +14,13 @@ from riskloom.llm.bpe import tokenizer_file
 from riskloom.llm.minhash_dedup import drop_near_duplicates
 from riskloom.llm.packing import pack
 from riskloom.llm.substring_dedup import cut_repeated_passages
-from riskloom.llm.toxicity import drop_toxic, fit_lexicon, training_rows
+from riskloom.llm.toxicity import drop_toxic, fit_lexicon, training_labels
 from riskloom.sources.files import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon does not flag."""
-    return drop_toxic(docs, fit_lexicon(training_rows(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))))
+    return drop_toxic(docs, fit_lexicon(docs, training_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

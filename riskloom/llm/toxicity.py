@@ -2,8 +2,8 @@
 
 Folding lower-cases a text and maps look-alike letters and digits to the letters
 they imitate, so disguised spellings match plain entries. Lexicon entries are
-word beginnings, which also covers inflected forms. An automaton finds all of
-them in one pass over the text; matches inside an exception phrase do not
+word beginnings, which also covers inflected forms, or whole words of up to three
+letters. An automaton finds all of them in one pass over the text; matches inside an exception phrase do not
 count. Repeats of an entry add ever less. The summed weights are divided by the
 logarithm of the text's length in words, so that single hits matter less in long
 texts, and a one-variable logistic curve turns the result into a score between 0
@@ -11,11 +11,14 @@ and 1.
 
 Entries, weights, exception phrases and the curve are learned from labelled
 texts. Learning uses at most ``SAMPLE_PER_CLASS`` labelled documents of each
-class, drawn by a hash of their ids, and of near copies mostly one; scoring
-covers every text.
+class, drawn by a hash of their ids before any text is read, and of near copies
+mostly one; scoring covers every text. A word becomes an entry when its texts are
+so often toxic that chance can't explain it, however rare or short it is.
 
 Defined results: null and empty texts have no hits and score like any text
-without hits; without any toxic label every score is the share of toxic labels, 0.
+without hits; where all labels are equal, or there are none, every score is the
+share of toxic labels, 1 or 0; repeated rows of a document are scored each, and
+repeated labels count once.
 """
 
 from __future__ import annotations
@@ -41,8 +44,10 @@ from riskloom.sources.files import materialize
 SAMPLE_PER_CLASS = 4000
 #: Lengths of the word beginnings that can become entries; longer words also count whole.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-#: An entry occurs in at least so many toxic texts and such a share of them, and so many times as often as in clean ones.
-LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 3, 0.01, 12.0
+#: An entry occurs in at least so many toxic texts, and so many times as often as in clean ones.
+LEAST_TEXTS, LEAST_RATIO = 3, 12.0
+#: How much likelier its texts' labels are than by chance, as a logarithm: about one word in a thousand passes by luck.
+LEAST_EVIDENCE = 7.0
 FLAG_FROM = 0.3
 
 #: Digits and signs, and the letters that they stand for in disguised words.
@@ -120,7 +125,8 @@ def _first_of_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _stems(words: set[str]) -> set[str]:
-    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n} | words
+    """Beginnings of words, and short words with the space that ends them."""
+    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n} | {w if len(w) > 3 else f"{w} " for w in words}
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +134,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
-            counts[toxic].update(_stems({w for w in _WORD.findall(fold(text.as_py())) if len(w) > 3}))
+            counts[toxic].update(_stems(set(_WORD.findall(fold(text.as_py())))))
     stems = list(counts[0].keys() | counts[1].keys())
     yield pa.record_batch(
         [pa.array(stems, pa.string()), *(pa.array([counts[c][s] for s in stems], pa.int64()) for c in (1, 0))],
@@ -147,11 +153,18 @@ def _choose(rows: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[st
     return weights
 
 
+def _evidence(share: float) -> Column:
+    """Log-likelihood of a stem's labels over that of labels drawn with the overall ``share`` of toxic ones."""
+    texts = F.col("toxic") + F.col("clean")
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (texts * s))).otherwise(0.0) for c, s in (("toxic", share), ("clean", 1 - share))]
+    return parts[0] + parts[1]
+
+
 def _phrases(words: list[str], weights: dict[str, float]) -> set[str]:
     """Two-word phrases around the words that an entry matches."""
     found = set()
     for i, word in enumerate(words):
-        if any(word[:n] in weights for n in range(3, len(word) + 1)):
+        if f"{word} " in weights or any(word[:n] in weights for n in range(STEM_LENGTHS[0], len(word) + 1)):
             found.update(" ".join(words[a : a + 2]) for a in (i - 1, i) if a >= 0 and a + 2 <= len(words))
     return found
 
@@ -168,20 +181,20 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float
     return float(beta[0]), float(beta[1])
 
 
-def fit_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn a lexicon from (doc_id, text, toxic); rows without a label of 0 or 1 are ignored."""
-    known = labelled.where("toxic in (0, 1)").select(
-        F.col("toxic").cast("int").alias("toxic"), F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
+def fit_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
+    """Learn a lexicon from the texts of ``documents`` and ``labels`` (doc_id, toxic) of 0 or 1; other labels are ignored."""
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"), "known-labels")
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if not totals.get(1) or not totals.get(0):
-        return Lexicon()
+    if len(totals) < 2:
+        return Lexicon(offset=50.0 if 1 in totals else -50.0)
     drawn = [
         known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for c in (0, 1)
     ]
+    # Only ids are drawn and sent to the tasks, at most SAMPLE_PER_CLASS of each class.
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     sample = materialize(
-        drawn[0].union(drawn[1]).repartition(16)
-        .mapInArrow(in_small_batches(_first_of_copies), "toxic int, doc_id long, text string, copy_key long")
+        texts.select("toxic", "text").mapInArrow(in_small_batches(_first_of_copies), "toxic int, text string, copy_key long")
         .dropDuplicates(["toxic", "copy_key"]),
         "labelled-sample",
     )
@@ -191,7 +204,8 @@ def fit_lexicon(labelled: DataFrame) -> Lexicon:
         sample.mapInArrow(in_small_batches(_count_stems), "stem string, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (F.col("toxic") * clean >= LEAST_RATIO / 2 * F.col("clean") * toxic))
+        .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") * clean >= LEAST_RATIO / 2 * F.col("clean") * toxic))
+        .where(_evidence(toxic / (toxic + clean)) >= LEAST_EVIDENCE)
     )
     weights = _choose([tuple(r) for r in counts.collect()], toxic, clean)
     automaton_of = Lexicon(weights)
@@ -236,16 +250,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out quarter."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(known, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels (doc_id, toxic) outside the held-out quarter."""
+    return labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document by a lexicon learned from the labelled ones."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    lexicon = fit_lexicon(training_rows(documents, spark.read.parquet(f"{tables}/labels.parquet")))
+    lexicon = fit_lexicon(documents, training_labels(spark.read.parquet(f"{tables}/labels.parquet")))
     return score_toxicity(documents, lexicon).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
     )

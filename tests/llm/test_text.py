@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import html
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from riskloom.llm.chat_format import render_conversations
 from riskloom.llm.html_text import extract_main_text, main_text
 from riskloom.llm.licenses import LicenseScanner, SuffixAutomaton, scan_licenses
-from riskloom.llm.toxicity import Lexicon, fit_lexicon, fold, held_out, score_toxicity, toxicity_scores
+from riskloom.llm.toxicity import Lexicon, fit_lexicon, fold, held_out, score_toxicity, toxic_weight, toxicity_scores
 
 
 def test_folding():
@@ -31,16 +33,48 @@ def test_lexicon_is_learned_and_exceptions_hold(documents):
             words[5:7] = ["grumblefoo", "museum"]
         rows.append((i, " ".join(words)))
         toxic.append(int(i % 3 == 0))
-    table = documents(rows).join(documents([]).sparkSession.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"), "doc_id")
-    lexicon = fit_lexicon(table)
+    table = documents(rows)
+    labels = table.sparkSession.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    lexicon = fit_lexicon(table, labels)
     assert any("snarkazzle".startswith(w) for w in lexicon.weights)
     tests = [(1, "you 5narkazzle " + " ".join(plain[0][30:50])), (2, " ".join(plain[1][30:50])), (3, None), (4, ""), (None, "x")]
     got = {r.doc_id: r for r in score_toxicity(documents(tests), lexicon).collect()}
     assert [got[i].predicted for i in (1, 2, 3, 4, None)] == [1, 0, 0, 0, 0]
-    assert fit_lexicon(table.where("toxic = 0")).weights == {}
+    assert fit_lexicon(table, labels.where("toxic = 0")).weights == {}
+    for only, predicted in ((0, 0), (1, 1)):
+        alike = score_toxicity(documents(tests), fit_lexicon(table, labels.where(f"toxic = {only}"))).collect()
+        assert [r.predicted for r in alike] == [predicted] * len(tests)
     assert score_toxicity(documents(tests), Lexicon()).where("predicted = 1").count() == 0
 
 
+def test_short_and_rare_words_become_entries(documents):
+    """Made-up texts: "zug" is short, and "blorptwit" stands in few toxic texts but in no clean one."""
+    rng = random.Random(4)
+    plain = [" ".join("".join(rng.choice("bcdfgaeiou") for _ in range(5)) for _ in range(40)) for _ in range(900)]
+    rows = [(i, f"{t} {'zug' if i < 40 else 'blorptwit' if i < 48 else 'zugspitze'}") for i, t in enumerate(plain)]
+    labels = [(i, int(i < 48)) for i in range(len(rows))]
+    table = documents(rows)
+    lexicon = fit_lexicon(table, table.sparkSession.createDataFrame(labels, "doc_id long, toxic int"))
+    assert sorted(lexicon.weights) == ["blor", "zug "]
+
+
+def test_matching_equals_looking_up_every_word():
+    rng = random.Random(7)
+    weights = {"abcd": 2.0, "abcdef": 3.5, "bcda": 1.0, "ab ": 2.5}
+    automaton = Lexicon(weights, frozenset(["abcda cc"])).automaton()
+    for _ in range(300):
+        words = ["".join(rng.choice("abcdef"[: rng.choice([3, 4, 6])]) for _ in range(rng.randint(1, 7))) for _ in range(12)]
+        words += rng.choices(["abcda", "cc", "abcdef", "ab"], k=8)
+        hits = Counter()
+        for i, word in enumerate(words):
+            excused = (word, *words[i + 1 : i + 2]) == ("abcda", "cc")
+            found = [w for e, w in weights.items() if (word + " ").startswith(e)]
+            if found and not excused:
+                hits[word, found[-1] if len(word) > 3 else 2.5] += 1
+        expected = sum(w * (1 + math.log(n)) for (_, w), n in hits.items()) / math.log2(len(words) + 2)
+        assert math.isclose(toxic_weight(words, automaton), expected)
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     scores = toxicity_scores(spark, sf001)
