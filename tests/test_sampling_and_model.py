@@ -80,9 +80,9 @@ def test_fitted_coefficients_zero_the_objective_gradient(spark, sf0001):
 
 def test_reloaded_model_predicts_the_same(spark, sf0001):
     split = model_jobs.split_feature_matrix(spark, sf0001)
-    model, _ = model_jobs._fit_on_training_rows(split)
-    folder = model_jobs.run_dir(spark, "model_test") + "/model"
-    model_jobs.save_model(model, folder)
+    train = split.filter("in_holdout = 0").drop("in_holdout", "features")
+    model = model_ops.fit_classifier(train, model_ops.fit_scaler(train))
+    folder = model_jobs.save_model(model, model_jobs.run_dir(spark, "model_test") + "/model")
     holdout = split.filter("in_holdout = 1")
     first = model_ops.predict(model, holdout).orderBy("claim_id").collect()
     second = model_ops.predict(model_jobs.load_model(folder), holdout).orderBy("claim_id").collect()
