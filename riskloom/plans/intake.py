@@ -1,18 +1,14 @@
 """Intake jobs: parse delivered claim files, validate deliveries, merge them into current claims, export.
 
-``upsert_into`` keeps a claims table keyed by ``claim_id`` as a series of
-immutable snapshot folders (``v000001-<attempt>``, ``v000002-<attempt>`` ...). A merge reads the
-newest complete snapshot, adds the batch, keeps the latest delivery per claim
-and writes the next snapshot; Spark's commit marker (``_SUCCESS``) decides
-which snapshots are complete, so what a stopped merge left behind is ignored. Re-running a merge after a failure, or merging
-the same batch twice, yields the same rows, and an older delivery never
-replaces a newer one because the latest ``received_at`` always wins.
+``upsert_into`` keeps a claims table with the latest delivery per ``claim_id``. The
+merged rows are written beside the table and take its place in one step, so a stopped
+merge leaves the table as it was. Merging the same batch twice yields the same rows,
+and an older delivery never replaces a newer one, because the latest ``received_at``
+always wins.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +17,7 @@ from riskloom.operators.current import current_claims
 from riskloom.plans.inputs import RAW_CURRENT_CLAIMS_SQL, load_current_claims
 from riskloom.session import run_dir
 from riskloom.sources import read_claim_files, read_claims, read_providers
-from riskloom.sources.files import path_exists, write_csv_set, write_once, write_table
+from riskloom.sources.files import path_exists, replace_table, write_csv_set, write_once, write_table
 from riskloom.sources.tables import CLAIM_COLUMNS, CLAIMS_SCHEMA
 
 
@@ -82,44 +78,18 @@ VALIDATE_CLAIMS_SQL = (
 )
 
 
-def _versions(spark: SparkSession, target: str) -> list[str]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/{name}/_SUCCESS")):
-            names.append(name)
-    return sorted(names)
-
-
-def read_current_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete snapshot of a merged claims table, or None when there is none."""
-    versions = _versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(f"{target}/{versions[-1]}")
-
-
 def upsert_into(spark: SparkSession, target: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of claim deliveries into ``target``; return the new snapshot."""
-    existing = read_current_snapshot(spark, target)
-    versions = _versions(spark, target)
-    merged_input = batch if existing is None else existing.unionByName(batch)
-    merged = current_claims(merged_input.select(*CLAIMS_SCHEMA.fieldNames()))
-    number = int(versions[-1][1:7]) + 1 if versions else 1
-    out = f"{target}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-    write_table(merged, out)
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(out)
+    """Merge a batch of claim deliveries into the claims table at ``target``; return the merged table."""
+    rows = batch.select(*CLAIMS_SCHEMA.fieldNames())
+    if path_exists(spark, target):
+        rows = spark.read.schema(CLAIMS_SCHEMA).parquet(target).unionByName(rows)
+    replace_table(current_claims(rows), target)
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(target)
 
 
 def upsert_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every delivery into one current claims table keyed by claim_id."""
-    target = run_dir(spark, "current_claims")
-    return upsert_into(spark, target, read_claims(spark, tables_dir))
+    return upsert_into(spark, run_dir(spark, "current_claims") + "/table", read_claims(spark, tables_dir))
 
 
 UPSERT_CLAIMS_SQL = "WITH " + RAW_CURRENT_CLAIMS_SQL + "\nSELECT * FROM raw_current_claims"

@@ -4,7 +4,7 @@ Row-level tables are written in parallel, one file per task, into a staging
 folder that is then renamed to its final name. A folder with that name is
 therefore always complete: a stopped job can tell what it has already written,
 and a new export takes the place of an earlier one in one step. The earlier one
-is kept beside it under a name holding ``.replaced-<id>``, as nothing that an
+is kept beside it as ``.<name>.replaced-<id>``, as nothing that an
 earlier run made is ever deleted here. Summary
 reports (a few rows per month, category or provider) are written as one
 headed CSV file with a fixed name, as BI tools expect: the report goes
@@ -59,9 +59,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _beside(path: str, purpose: str) -> str:
-    """A new name in the same folder as ``path`` that readers of the folder ignore."""
+    """A new name in the same folder as ``path``; readers of the folder ignore names that start with a dot."""
     folder, name = path.rstrip("/").rsplit("/", 1)
-    return f"{folder}/_{name}.{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{folder}/.{name}.{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def write_once(df: DataFrame, path: str) -> bool:
@@ -75,17 +75,28 @@ def write_once(df: DataFrame, path: str) -> bool:
     return True
 
 
+def _take_place(spark: SparkSession, staging: str, path: str) -> None:
+    """Move a finished folder to ``path``; what was there stays beside it."""
+    if path_exists(spark, path):
+        _rename(spark, path, _beside(path, "replaced"))
+    _rename(spark, staging, path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet in place of the table at ``path``, which ``df`` may be computed from."""
+    staging = _beside(path, "staging")
+    df.write.parquet(staging)
+    _take_place(df.sparkSession, staging, path)
+
+
 def write_csv_set(df: DataFrame, path: str) -> None:
     """Write a row-level table as a set of headed CSV files, one per task, in place of an earlier set.
 
     Text is written as it is. A null is an empty field, an empty text a quoted one.
     """
-    spark = df.sparkSession
     staging = _beside(path, "staging")
     df.write.options(**_CSV_FORMAT).csv(staging)
-    if path_exists(spark, path):
-        _rename(spark, path, _beside(path, "replaced"))
-    _rename(spark, staging, path)
+    _take_place(df.sparkSession, staging, path)
 
 
 def read_csv_set(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:

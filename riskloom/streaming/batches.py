@@ -1,132 +1,30 @@
-"""Exactly-once batch outputs for ``foreachBatch`` writers.
+"""Outputs of micro-batches: one partition of a Parquet table for each batch.
 
-A streaming query that is stopped and restarted may hand the same
-micro-batch (same id, same rows) to ``foreachBatch`` again. Every output of a
-batch is therefore written once into its own folder, ``b<batch id>-<attempt>``,
-and counts as written only once Spark's commit marker ``_SUCCESS`` is in it.
-A replayed batch finds its committed folder and writes nothing; a folder left half-written by a crash has no marker,
-is ignored by readers and is never deleted here. Readers take exactly one
-committed folder per batch id.
+A streaming query that is stopped and restarted may hand the same micro-batch to
+``foreachBatch`` again. Each output of a batch is its own partition (``batch=<id>``)
+that appears complete or not at all, so a repeated batch finds it and writes nothing.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-_NAME = re.compile(r"^b(\d{9})-[0-9a-f]{12}$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
-    """Batch id -> the committed folder chosen for it, under ``base``."""
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return {}
-    found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        match = _NAME.match(name)
-        if not match:
-            continue
-        folder = f"{base.rstrip('/')}/{name}"
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        batch = int(match.group(1))
-        if batch not in found and fs.exists(marker):
-            found[batch] = folder
-    return found
-
-
-def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
-    """Write ``df`` as the output of ``batch_id`` under ``base`` unless already committed."""
-    spark = df.sparkSession
-    if batch_id in committed_batches(spark, base):
-        return False
-    df.write.parquet(f"{base.rstrip('/')}/b{batch_id:09d}-{uuid.uuid4().hex[:12]}")
-    return True
+from pyspark.sql import types as T
 
-
-def read_batches(spark: SparkSession, base: str, schema: StructType, upto: int | None = None) -> DataFrame:
-    """All committed batch outputs under ``base`` (those with id <= ``upto`` when given)."""
-    folders = [f for b, f in sorted(committed_batches(spark, base).items()) if upto is None or b <= upto]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def latest_batch(spark: SparkSession, base: str, schema: StructType, before: int) -> DataFrame | None:
-    """The committed output of the greatest batch id below ``before``, or None."""
-    earlier = [b for b in committed_batches(spark, base) if b < before]
-    if not earlier:
-        return None
-    return spark.read.schema(schema).parquet(committed_batches(spark, base)[max(earlier)])
+from riskloom.sources.files import path_exists, write_once
 
 
-def read_log(
-    spark: SparkSession, base: str, schema: StructType, before: int | None = None
-) -> DataFrame | None:
-    """Every stored row of a merge log as of batch ``before`` (exclusive), not yet merged:
-    the newest compacted base below it and the batch outputs after that base."""
-    limit = (1 << 62) if before is None else before
-    compacted = {b: f for b, f in committed_batches(spark, f"{base}/compacted").items() if b < limit}
-    start = max(compacted) if compacted else -1
-    parts = [compacted[start]] if compacted else []
-    parts += [f for b, f in sorted(committed_batches(spark, f"{base}/deltas").items()) if start < b < limit]
-    if not parts:
-        return None
-    return spark.read.schema(schema).parquet(*parts)
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as the rows of batch ``batch_id`` in ``table``, unless they are there already.
 
-
-def read_merged(
-    spark: SparkSession,
-    base: str,
-    schema: StructType,
-    keys: list[str],
-    order: list[str],
-    before: int | None = None,
-    greatest: bool = True,
-    only: DataFrame | None = None,
-) -> DataFrame | None:
-    """The keyed table as of batch ``before`` (exclusive): one row per key over the
-    newest compacted base below it and the batch outputs after that base.
-
-    ``base`` holds ``deltas`` (each batch's own rows) and ``compacted`` (a full
-    merge written every few batches). With ``only`` (a frame of keys) just those
-    keys are merged, so a batch looking up its own keys does not merge the whole
-    log. None when nothing is committed yet.
+    A repeated batch is computed all the same, as that is what brings Spark's state store up to date.
     """
-    from riskloom.operators.current import latest_per_key
+    if not write_once(df, f"{table}/batch={batch_id}"):
+        df.write.format("noop").mode("overwrite").save()
 
-    rows = read_log(spark, base, schema, before)
-    if rows is None:
-        return None
-    if only is not None:
-        rows = rows.join(only.select(*keys).distinct(), keys, "left_semi")
-    return latest_per_key(rows, keys, order, greatest)
 
-
-def append_and_compact(
-    rows: DataFrame,
-    base: str,
-    batch_id: int,
-    schema: StructType,
-    keys: list[str],
-    order: list[str],
-    compact_every: int = 16,
-    greatest: bool = True,
-) -> None:
-    """Store a batch's keyed rows; every ``compact_every`` batches also fold all rows
-    so far into a compacted base, so reads never scan more than that many deltas."""
-    spark = rows.sparkSession
-    write_batch_once(rows, f"{base}/deltas", batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        merged = read_merged(spark, base, schema, keys, order, batch_id + 1, greatest)
-        if merged is not None:
-            write_batch_once(merged, f"{base}/compacted", batch_id)
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows written to ``table`` so far, with the ``batch`` that wrote them."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)

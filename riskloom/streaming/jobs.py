@@ -1,27 +1,26 @@
 """Structured Streaming jobs over the claims feed.
 
-Every job reads its table as a file stream with a declared schema, runs
-micro-batches through ``foreachBatch`` with a checkpoint folder (so a
-restarted query resumes at the first unfinished batch), and commits each
-batch's outputs exactly once (see ``riskloom.streaming.batches``).
-
-Keyed state:
-
-* keyed tables (current claims, latest model scores) are merge logs
-  (``riskloom.streaming.batches``): a batch stores only its own latest row per
-  key, every few batches a compaction folds the rows into a new base, and a
-  reader takes the latest row per key over the base and the newer batches. No
-  batch rewrites the whole table;
-* counts per month or per provider look up the previous version of only the
-  claims a batch touches (the latest delivery decides a claim's key, late or
-  out-of-order corrections included) and store the batch's count changes (-1
-  for the key a claim leaves, +1 for the key it joins), one row per key;
-* repeat-claim alerts are recomputed for the (patient, drug) pairs a batch
-  touches; a pair's alerts are those of the last batch that recomputed it;
-* duplicate alerts are a merge log too, where the earliest qualifying delivery
-  of a claim wins, in whatever order deliveries arrive;
-* claim-file intake stores each batch's valid and rejected lines; the accepted
-  claim per id (smallest file, then line) is resolved on read.
+Every job reads its table as a file stream with a declared schema and has a
+checkpoint folder, so a restarted query resumes at the first unfinished batch.
+
+Spark's state store holds what must be known of earlier deliveries:
+
+* current claims and latest scores are a streaming aggregation that keeps the
+  greatest delivery per key. Each batch writes the keys it touched, and a reader
+  takes the latest row of each key;
+* duplicate alerts keep the earliest qualifying delivery per claim and write it
+  when it is new;
+* counts per month or provider keep the deliveries of each claim with the time of
+  the batch that brought them. A batch thus knows the version of a claim before and
+  after itself, and writes -1 for the month the claim leaves and +1 for the one it
+  joins;
+* repeat-claim alerts know in the same way which (patient, drug) pairs a batch
+  touches, and are recomputed for these pairs; a pair's alerts are those of the last
+  batch that touched it.
+
+Deliveries may come in any order, late and repeatedly. Claim-file intake stores each
+batch's valid and rejected lines; the accepted claim per id (smallest file, then
+line) is resolved on read.
 
 The ``stream_*`` functions run a job over a folder of tables until the data
 available at start is processed (``availableNow``) and return its result
@@ -32,14 +31,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions import month_key
 from riskloom.operators import intake
-from riskloom.operators.current import current_claims, latest_per_key
+from riskloom.operators.current import current_claims, latest_model_scores, latest_per_key
 from riskloom.operators.labels import days_since_previous
 from riskloom.operators.model import feature_matrix, predict
 from riskloom.operators.scoring import clean_amounts, duplicate_flag
@@ -47,22 +46,15 @@ from riskloom.operators.stats import claim_weighted_zscore, entity_volume, group
 from riskloom.session import run_dir
 from riskloom.sources.files import materialize
 from riskloom.sources.tables import CLAIMS_SCHEMA, MODEL_SCORES_SCHEMA
-from riskloom.streaming.batches import (
-    append_and_compact,
-    committed_batches,
-    read_batches,
-    read_log,
-    read_merged,
-    write_batch_once,
-)
+from riskloom.streaming.batches import read_batches, write_batch
 from riskloom.streaming.sources import claim_files_stream, claims_stream, model_scores_stream
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
 def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start ``handler`` over ``stream`` with checkpointed progress."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Start ``handler`` over what each batch of ``stream`` adds or changes, with checkpointed progress."""
+    writer = stream.writeStream.foreachBatch(handler).outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -71,62 +63,52 @@ def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- latest row per key
-
+def append_to(table: str) -> BatchHandler:
+    """Writes each batch's rows to ``table``."""
+    return lambda batch, batch_id: write_batch(batch, table, batch_id)
 
-def merge_log_handler(
-    base: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType, compact_every: int = 16
-) -> BatchHandler:
-    """Keep a table keyed by ``keys`` where the greatest ``order`` wins, merged on read.
 
-    A batch stores only its own latest row per key; every ``compact_every``
-    batches the rows so far are folded into a compacted base.
-    """
+# ---------------------------------------------------------------- latest row per key
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
-        append_and_compact(rows, base, batch_id, schema, list(keys), list(order), compact_every)
 
-    return handle
+def greatest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key the row of ``stream`` so far that is greatest by ``order``."""
+    return (
+        stream.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+        .agg(F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("row"))
+        .select("row.*")
+    )
 
 
-def read_table_state(
-    spark: SparkSession, base: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The current contents of a merged keyed table (empty when nothing is committed)."""
-    found = read_merged(spark, base, schema, list(keys), list(order))
-    return found if found is not None else spark.createDataFrame([], schema)
+def start_upsert_claims(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
+    rows = greatest_rows(claims_stream(spark, folder, kw.get("max_files")), ["claim_id"], ["received_at"])
+    return run_stream(rows, append_to(f"{out}/table"), f"{out}/checkpoint", kw.get("available_now", True))
 
 
-def start_upsert_claims(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    handler = merge_log_handler(f"{out}/table", ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), handler, f"{out}/checkpoint",
-                      kw.get("available_now", True))
+def read_current_claims(spark: SparkSession, out: str) -> DataFrame:
+    """The latest delivery of each claim so far."""
+    return current_claims(read_batches(spark, f"{out}/table", CLAIMS_SCHEMA).drop("batch"))
 
 
 def stream_upsert_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current claims table up to date as deliveries stream in; latest delivery wins."""
     out = run_dir(spark, "stream_current_claims")
     _finish(start_upsert_claims(spark, tables_dir, out))
-    return read_table_state(spark, f"{out}/table", CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
+    return read_current_claims(spark, out)
 
 
 def start_latest_model_scores(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    handler = merge_log_handler(
-        f"{out}/table", ["claim_id", "model_version"], ["scored_at", "score_id"], MODEL_SCORES_SCHEMA
-    )
-    return run_stream(model_scores_stream(spark, folder, kw.get("max_files")), handler, f"{out}/checkpoint",
-                      kw.get("available_now", True))
+    scores = model_scores_stream(spark, folder, kw.get("max_files"))
+    rows = greatest_rows(scores, ["claim_id", "model_version"], ["scored_at", "score_id"])
+    return run_stream(rows, append_to(f"{out}/table"), f"{out}/checkpoint", kw.get("available_now", True))
 
 
 def stream_latest_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the latest production score per claim and model version as scoring events stream in."""
     out = run_dir(spark, "stream_latest_scores")
     _finish(start_latest_model_scores(spark, tables_dir, out))
-    snap = read_table_state(
-        spark, f"{out}/table", MODEL_SCORES_SCHEMA, ["claim_id", "model_version"], ["scored_at", "score_id"]
-    )
-    return snap.select("claim_id", "model_version", "score_id", "scored_at", "fraud_probability", "predicted_fraud")
+    latest = latest_model_scores(read_batches(spark, f"{out}/table", MODEL_SCORES_SCHEMA))
+    return latest.select("claim_id", "model_version", "score_id", "scored_at", "fraud_probability", "predicted_fraud")
 
 
 # The latest score per (claim, model version) in DuckDB, over the view model_scores.
@@ -136,70 +118,48 @@ FROM (SELECT *, row_number() OVER (PARTITION BY claim_id, model_version ORDER BY
 WHERE rn = 1"""
 
 
-# ---------------------------------------------------------------- counts as deltas
+# ---------------------------------------------------------------- counts
 
 
-DELTA_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("delta", T.LongType())])
+def changed_claims(claims: DataFrame, **columns: Column) -> DataFrame:
+    """Claims whose latest delivery changed: claim_id with ``columns`` before (``old``, null if new) and now (``new``).
 
-
-def claim_delta_handler(base: str, key: Callable[[DataFrame], DataFrame], compact_every: int = 16) -> BatchHandler:
-    """Per-batch count deltas of ``key(claims)`` over current claims.
-
-    The current claims are kept as a merge log (``base/claims``); a batch looks
-    up the previous version of only the claims it touches. ``key`` maps claim
-    rows to a single ``key`` column (null keys are not counted).
+    Within a batch ``current_timestamp`` is one fixed time, which Spark keeps with the batch's progress, so it tells a
+    batch's own deliveries from earlier ones, also when the batch is repeated.
     """
-    claims_base, deltas = f"{base}/claims", f"{base}/deltas"
-
-    def counts(df: DataFrame, sign: int) -> DataFrame:
-        return (
-            key(df)
-            .filter(F.col("key").isNotNull())
-            .groupBy("key")
-            .agg((F.count(F.lit(1)) * F.lit(sign)).alias("delta"))
-        )
+    arrived = F.current_timestamp()
+    version = F.struct("received_at", F.struct(*[c.alias(n) for n, c in columns.items()]).alias("row"), arrived.alias("arrived"))
+    versions = claims.select("claim_id", version.alias("version")).groupBy("claim_id").agg(F.collect_set("version").alias("versions"))
+    earlier = F.filter("versions", lambda v: v["arrived"] < arrived)
+    return versions.select(
+        "claim_id", F.array_max(earlier)["row"].alias("old"), F.array_max("versions")["row"].alias("new"),
+        F.array_max("versions")["received_at"].alias("received_at"),
+    ).filter(~F.col("old").eqNullSafe(F.col("new")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch's rows are used three times; cached for this handler only.
-        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
-        try:
-            old = read_merged(
-                spark, claims_base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], batch_id, only=rows
-            )
-            if old is None:
-                old = spark.createDataFrame([], CLAIMS_SCHEMA)
-                new = rows
-            else:
-                new = current_claims(old.unionByName(rows))
-            change = counts(new, 1).unionByName(counts(old, -1)).groupBy("key").agg(F.sum("delta").alias("delta"))
-            write_batch_once(change.filter(F.col("delta") != 0), deltas, batch_id)
-            append_and_compact(
-                rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every
-            )
-        finally:
-            rows.unpersist()
 
-    return handle
+CHANGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("change", T.LongType())])
 
 
-def read_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Key and count summed over all committed deltas; keys whose count fell to 0 are dropped."""
-    deltas = read_batches(spark, f"{base}/deltas", DELTA_SCHEMA)
-    return deltas.groupBy("key").agg(F.sum("delta").alias("n")).filter(F.col("n") > 0)
+def _start_counts(spark: SparkSession, folder: str, out: str, key: Column, **kw) -> StreamingQuery:
+    """Write what each batch changes in the number of current claims per ``key``; null keys are not counted."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        moves = batch.select(F.inline(F.array(F.struct("new.key", F.lit(1).alias("by")), F.struct("old.key", F.lit(-1).alias("by")))))
+        changes = moves.filter(F.col("key").isNotNull()).groupBy("key").agg(F.sum("by").alias("change"))
+        write_batch(changes.filter(F.col("change") != 0), f"{out}/changes", batch_id)
 
-def _month_of(df: DataFrame) -> DataFrame:
-    return df.select(month_key("claim_date").alias("key"))
+    claims = claims_stream(spark, folder, kw.get("max_files"))
+    return run_stream(changed_claims(claims, key=key), handle, f"{out}/checkpoint", kw.get("available_now", True))
 
 
-def _provider_of(df: DataFrame) -> DataFrame:
-    return df.select(F.col("provider_id").alias("key"))
+def read_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Key and count so far; keys whose count fell to 0 are dropped."""
+    changes = read_batches(spark, f"{out}/changes", CHANGE_SCHEMA)
+    return changes.groupBy("key").agg(F.sum("change").alias("n")).filter(F.col("n") > 0)
 
 
 def start_monthly_claim_counts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), claim_delta_handler(out, _month_of),
-                      f"{out}/checkpoint", kw.get("available_now", True))
+    return _start_counts(spark, folder, out, month_key("claim_date"), **kw)
 
 
 def stream_monthly_claim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +172,7 @@ def stream_monthly_claim_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def start_provider_volume(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), claim_delta_handler(out, _provider_of),
-                      f"{out}/checkpoint", kw.get("available_now", True))
+    return _start_counts(spark, folder, out, F.col("provider_id"), **kw)
 
 
 def stream_provider_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,28 +198,23 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def duplicate_alert_handler(base: str, compact_every: int = 16) -> BatchHandler:
-    """Keep one alert per claim submitted more than once, from its earliest such delivery."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        qualifying = batch.filter(F.col("submission_count") > 1).withColumn("alert_at", F.col("received_at"))
-        rows = latest_per_key(qualifying.select(*ALERT_SCHEMA.fieldNames()), "claim_id", ("alert_at",), greatest=False)
-        append_and_compact(
-            rows, base, batch_id, ALERT_SCHEMA, ["claim_id"], ["alert_at"], compact_every, greatest=False
-        )
-
-    return handle
+def start_duplicate_submission_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
+    resubmitted = claims_stream(spark, folder, kw.get("max_files")).filter(F.col("submission_count") > 1)
+    alert = F.struct(*[c for c in ALERT_SCHEMA.fieldNames() if c != "alert_at"], F.col("received_at").alias("alert_at"))
+    first = (
+        resubmitted.withColumn("arrived", F.current_timestamp())
+        .groupBy(F.col("claim_id").alias("_claim_id"))
+        # Of repeated deliveries the one that came first counts, so they raise no second alert.
+        .agg(F.min_by(F.struct(alert.alias("alert"), "arrived"), F.struct("received_at", "arrived")).alias("first"))
+    )
+    new = first.filter(F.col("first.arrived") == F.current_timestamp()).select("first.alert.*")
+    return run_stream(new, append_to(f"{out}/alerts"), f"{out}/checkpoint", kw.get("available_now", True))
 
 
 def read_duplicate_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alerts so far, one per claim."""
-    found = read_merged(spark, f"{out}/alerts", ALERT_SCHEMA, ["claim_id"], ["alert_at"], greatest=False)
-    return found if found is not None else spark.createDataFrame([], ALERT_SCHEMA)
-
-
-def start_duplicate_submission_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), duplicate_alert_handler(f"{out}/alerts"),
-                      f"{out}/checkpoint", kw.get("available_now", True))
+    """The alerts so far, one per claim; an earlier delivery that came late takes the place of the first alert."""
+    alerts = read_batches(spark, f"{out}/alerts", ALERT_SCHEMA).drop("batch")
+    return latest_per_key(alerts, "claim_id", ("alert_at",), greatest=False)
 
 
 def stream_duplicate_submission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,73 +234,40 @@ REPEAT_SCHEMA = T.StructType(
         T.StructField("gap_days", T.IntegerType()),
     ]
 )
+PAIR = ["patient_id", "drug_code"]
+HISTORY_SCHEMA = T.StructType([*REPEAT_SCHEMA.fields[:4], T.StructField("received_at", T.TimestampType())])
 
 
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("patient_id", T.StringType()),
-        T.StructField("drug_code", T.StringType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-ALERT_LOG_SCHEMA = T.StructType([*REPEAT_SCHEMA.fields, T.StructField("batch", T.LongType())])
-
-
-def repeat_alert_handler(base: str, days: int = 7, compact_every: int = 16) -> BatchHandler:
-    """Keep repeat-claim alerts current: recompute the (patient, drug) pairs each batch touches.
-
-    Current claims are a merge log (``base/claims``). Each batch stores the
-    pairs it recomputed (``base/pairs``) and their alerts (``base/alerts``);
-    a pair's alerts are those of the last batch that recomputed it.
-    """
-    claims_base = f"{base}/claims"
-    pair = ["patient_id", "drug_code"]
+def start_repeat_claim_alerts(spark: SparkSession, folder: str, out: str, days: int = 7, **kw) -> StreamingQuery:
+    """Keep repeat-claim alerts current: recompute the (patient, drug) pairs each batch touches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch's rows are used several times; cached for this handler only.
-        rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames())).persist()
+        changed = batch.persist()
         try:
-            log = read_log(spark, claims_base, CLAIMS_SCHEMA, batch_id)
-            if log is None:
-                pairs = rows.select(*pair).dropna().distinct()
-                in_pairs = rows
-            else:
-                old = current_claims(log.join(rows.select("claim_id"), "claim_id", "left_semi"))
-                pairs = rows.select(*pair).unionByName(old.select(*pair)).dropna().distinct()
-                # The batch's own claims and those with any stored version in a touched pair, judged by
-                # their latest version, which may have lost its patient or drug.
-                candidates = log.join(pairs, pair, "left_semi").select("claim_id").union(rows.select("claim_id")).distinct()
-                versions = log.join(candidates, "claim_id", "left_semi").unionByName(rows)
-                in_pairs = current_claims(versions).join(pairs, pair, "left_semi")
-            fresh = (
-                days_since_previous(in_pairs.select("claim_id", *pair, "claim_date"))
-                .filter(F.col("gap_days").between(0, days))
-                .select(*REPEAT_SCHEMA.fieldNames())
-                .withColumn("batch", F.lit(batch_id).cast("long"))
-            )
-            write_batch_once(fresh, f"{base}/alerts", batch_id)
-            write_batch_once(pairs.withColumn("batch", F.lit(batch_id).cast("long")), f"{base}/pairs", batch_id)
-            append_and_compact(
-                rows, claims_base, batch_id, CLAIMS_SCHEMA, ["claim_id"], ["received_at"], compact_every
-            )
+            write_batch(changed.select("claim_id", "new.*", "received_at"), f"{out}/claims", batch_id)
+            pairs = changed.select("new.*").union(changed.select("old.*")).select(*PAIR).dropna().distinct()
+            write_batch(pairs, f"{out}/pairs", batch_id)
         finally:
-            rows.unpersist()
-
-    return handle
+            changed.unpersist()
+        pairs = read_batches(spark, f"{out}/pairs", T.StructType(REPEAT_SCHEMA.fields[1:3])).filter(F.col("batch") == batch_id).drop("batch")
+        history = read_batches(spark, f"{out}/claims", HISTORY_SCHEMA).drop("batch")
+        # A claim that once was in a touched pair counts where its latest version is.
+        once_there = history.join(pairs, PAIR, "left_semi").select("claim_id").distinct()
+        claims = current_claims(history.join(once_there, "claim_id", "left_semi")).join(pairs, PAIR, "left_semi")
+        repeats = days_since_previous(claims.drop("received_at")).filter(F.col("gap_days").between(0, days))
+        write_batch(repeats.select(*REPEAT_SCHEMA.fieldNames()), f"{out}/alerts", batch_id)
 
+    claims = claims_stream(spark, folder, kw.get("max_files"))
+    changed = changed_claims(claims, **{c: F.col(c) for c in (*PAIR, "claim_date")})
+    return run_stream(changed, handle, f"{out}/checkpoint", kw.get("available_now", True))
 
-def read_repeat_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts of each pair from the last batch that recomputed it."""
-    pairs = read_batches(spark, f"{base}/pairs", PAIR_SCHEMA)
-    last = pairs.groupBy("patient_id", "drug_code").agg(F.max("batch").alias("batch"))
-    alerts = read_batches(spark, f"{base}/alerts", ALERT_LOG_SCHEMA)
-    return alerts.join(last, ["patient_id", "drug_code", "batch"]).select(*REPEAT_SCHEMA.fieldNames())
 
-
-def start_repeat_claim_alerts(spark: SparkSession, folder: str, out: str, **kw) -> StreamingQuery:
-    return run_stream(claims_stream(spark, folder, kw.get("max_files")), repeat_alert_handler(out),
-                      f"{out}/checkpoint", kw.get("available_now", True))
+def read_repeat_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts of each pair from the last batch that touched it."""
+    pairs = read_batches(spark, f"{out}/pairs", T.StructType(REPEAT_SCHEMA.fields[1:3]))
+    last = pairs.groupBy(*PAIR).agg(F.max("batch").alias("batch"))
+    return read_batches(spark, f"{out}/alerts", REPEAT_SCHEMA).join(last, [*PAIR, "batch"]).select(*REPEAT_SCHEMA.fieldNames())
 
 
 def stream_repeat_claim_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,8 +305,8 @@ def ingest_handler(base: str) -> BatchHandler:
         try:
             valid = classified.filter(F.col("reason").isNull()).select(*ACCEPTED_STATE_SCHEMA.fieldNames())
             rejected = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            write_batch_once(rejected, f"{base}/rejected", batch_id)
-            write_batch_once(valid, f"{base}/valid", batch_id)
+            write_batch(rejected, f"{base}/rejected", batch_id)
+            write_batch(valid, f"{base}/valid", batch_id)
         finally:
             classified.unpersist()
 
@@ -407,7 +328,7 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     duplicates = ranked.filter(F.col("_copy") > 1).select(
         "file_name", "line_no", "line", F.lit("duplicate_claim_id").alias("reason")
     )
-    rejected = read_batches(spark, f"{out}/rejected", QUARANTINE_SCHEMA)
+    rejected = read_batches(spark, f"{out}/rejected", QUARANTINE_SCHEMA).drop("batch")
     return accepted, rejected.unionByName(duplicates)
 
 
@@ -438,9 +359,6 @@ def scoring_handler(base: str, model_path: str, category_stats: DataFrame, volum
     model = PipelineModel.load(model_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_batches(spark, base):
-            return
         rows = current_claims(batch.select(*CLAIMS_SCHEMA.fieldNames()))
         df = duplicate_flag(clean_amounts(rows))
         df = df.join(category_stats, "provider_category", "left")
@@ -453,7 +371,7 @@ def scoring_handler(base: str, model_path: str, category_stats: DataFrame, volum
         features = feature_matrix(df.withColumn("is_fraud_ground_truth", F.lit(0)), labelled_only=False)
         scored = predict(model, features.join(rows.select("claim_id", "received_at"), "claim_id"),
                          keep=("claim_id", "received_at"))
-        write_batch_once(scored, base, batch_id)
+        write_batch(scored, base, batch_id)
 
     return handle
 

@@ -6,9 +6,11 @@ import csv
 import datetime as dt
 import re
 
+import pytest
+
 from riskloom.operators import intake
-from riskloom.plans.intake import read_current_snapshot, upsert_into
-from riskloom.sources import read_claim_files, read_claims
+from riskloom.plans.intake import upsert_into
+from riskloom.sources import files, read_claim_files, read_claims
 
 HEADER = intake.CLAIM_FILE_HEADER
 
@@ -104,7 +106,7 @@ def test_validation_counts_every_check(spark, odd_dir):
 
 def test_upsert_laws(spark, sf0001, scratch_dir):
     from riskloom.operators.current import current_claims
-    from riskloom.sources import read_claims
+    from riskloom.sources import files, read_claims
 
     claims = read_claims(spark, sf0001)
     early = claims.filter("received_at < '2023-01-01'")
@@ -115,21 +117,22 @@ def test_upsert_laws(spark, sf0001, scratch_dir):
 
     want = rows(current_claims(claims))
 
-    upsert_into(spark, f"{scratch_dir}/a", early)
-    forward = upsert_into(spark, f"{scratch_dir}/a", late)
-    upsert_into(spark, f"{scratch_dir}/b", late)
-    backward = upsert_into(spark, f"{scratch_dir}/b", early)
-    again = upsert_into(spark, f"{scratch_dir}/b", early)
-    for got in (forward, backward, again):
-        assert rows(got) == want
+    for name, first, *others in (("a", early, late), ("b", late, early, early)):
+        upsert_into(spark, f"{scratch_dir}/{name}", first)
+        for batch in others:
+            assert rows(upsert_into(spark, f"{scratch_dir}/{name}", batch)) == want
 
 
-def test_upsert_ignores_what_a_stopped_merge_left(spark, sf0001, scratch_dir):
-    claims = read_claims(spark, sf0001)
-    want = upsert_into(spark, scratch_dir, claims).count()
-    claims.limit(3).write.parquet(f"{scratch_dir}/v000002-stopped")
-    fs = spark._jvm.org.apache.hadoop.fs
-    marker = fs.Path(f"{scratch_dir}/v000002-stopped/_SUCCESS")
-    marker.getFileSystem(spark._jsc.hadoopConfiguration()).delete(marker, False)
-    assert upsert_into(spark, scratch_dir, claims).count() == want
-    assert read_current_snapshot(spark, scratch_dir).count() == want
+def test_stopped_merge_leaves_the_table_as_it_was(spark, sf0001, scratch_dir, monkeypatch):
+    claims, target = read_claims(spark, sf0001), f"{scratch_dir}/claims"
+    want = upsert_into(spark, target, claims.filter("received_at < '2023-01-01'")).count()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "_take_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_into(spark, target, claims)
+    assert spark.read.parquet(target).count() == want
+    assert upsert_into(spark, target, claims).count() == claims.select("claim_id").distinct().count()

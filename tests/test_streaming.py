@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.operators.current import current_claims
 from riskloom.operators.labels import days_since_previous
 from riskloom.sources.tables import CLAIMS_SCHEMA
 from riskloom.streaming import jobs
-from riskloom.streaming.batches import committed_batches
+from riskloom.streaming.batches import read_batches
 
 
 def claim(cid, provider, day, received, patient="A", drug="D", count=1, amount=10.0):
@@ -47,6 +49,14 @@ def stage(spark, folder, i):
     fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{folder}/feed/claims_{i:03d}.parquet"))
 
 
+def feed(spark, folder, start, batches):
+    """Run a stream over ``batches``, each arriving as a file of its own."""
+    for i, rows in enumerate(batches):
+        write_batch(spark, folder, i, rows)
+        stage(spark, folder, i)
+    start(spark, f"{folder}/feed", f"{folder}/out", max_files=1).awaitTermination()
+
+
 def all_rows():
     return [r for b in BATCHES for r in b]
 
@@ -65,8 +75,8 @@ def run_in_two_sessions(spark, folder, start, out):
 def test_upsert_and_counts_survive_restart(spark, scratch_dir):
     out = f"{scratch_dir}/upsert"
     run_in_two_sessions(spark, scratch_dir, jobs.start_upsert_claims, out)
-    assert len(committed_batches(spark, f"{out}/table/deltas")) == 3
-    got = jobs.read_table_state(spark, f"{out}/table", CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
+    assert read_batches(spark, f"{out}/table", CLAIMS_SCHEMA).select("batch").distinct().count() == 3
+    got = jobs.read_current_claims(spark, out)
     want = current_claims(spark.createDataFrame(all_rows(), CLAIMS_SCHEMA))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -104,41 +114,52 @@ def test_duplicate_alerts_raised_once(spark, scratch_dir):
 
 
 def test_duplicate_alert_takes_the_earliest_delivery_of_any_batch(spark, scratch_dir):
-    handler = jobs.duplicate_alert_handler(f"{scratch_dir}/alerts")
     late = claim("C1", "P1", "2022-01-05", "2022-01-09T00:00:00", count=3)
     early = claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00", count=2)
-    handler(spark.createDataFrame([late], CLAIMS_SCHEMA), 0)
-    handler(spark.createDataFrame([early], CLAIMS_SCHEMA), 1)
-    assert [r["submission_count"] for r in jobs.read_duplicate_alerts(spark, scratch_dir).collect()] == [2]
+    feed(spark, scratch_dir, jobs.start_duplicate_submission_alerts, [[late], [early], [early, late]])
+    assert [r["submission_count"] for r in jobs.read_duplicate_alerts(spark, f"{scratch_dir}/out").collect()] == [2]
+    # The third batch only repeats deliveries, so it raises nothing.
+    assert read_batches(spark, f"{scratch_dir}/out/alerts", jobs.ALERT_SCHEMA).count() == 2
 
 
-def test_stale_delivery_raises_no_repeat_alert(spark, scratch_dir):
-    handler = jobs.repeat_alert_handler(scratch_dir)
+def test_stale_delivery_changes_nothing(spark, scratch_dir):
     current = claim("C2", "P1", "2022-01-08", "2022-01-20T00:00:00", patient=None)
-    handler(spark.createDataFrame([claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00"), current], CLAIMS_SCHEMA), 0)
-    handler(spark.createDataFrame([claim("C2", "P1", "2022-01-08", "2022-01-09T00:00:00")], CLAIMS_SCHEMA), 1)
-    assert jobs.read_repeat_alerts(spark, scratch_dir).count() == 0
-
-
-def test_replayed_batch_changes_nothing(spark, scratch_dir):
-    base = f"{scratch_dir}/replay"
-    handler = jobs.merge_log_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA)
-    batch = spark.createDataFrame(BATCHES[0], CLAIMS_SCHEMA)
-    handler(batch, 0)
-    handler(batch, 0)
-    assert len(committed_batches(spark, f"{base}/deltas")) == 1
-    assert jobs.read_table_state(spark, base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"]).count() == 2
-
-
-def test_compaction_keeps_the_latest_rows(spark, scratch_dir):
-    base = f"{scratch_dir}/compact"
-    handler = jobs.merge_log_handler(base, ["claim_id"], ["received_at"], CLAIMS_SCHEMA, compact_every=2)
-    for i, rows in enumerate(BATCHES):
-        handler(spark.createDataFrame(rows, CLAIMS_SCHEMA), i)
-    assert len(committed_batches(spark, f"{base}/compacted")) == 1
-    got = jobs.read_table_state(spark, base, CLAIMS_SCHEMA, ["claim_id"], ["received_at"])
-    want = current_claims(spark.createDataFrame(all_rows(), CLAIMS_SCHEMA))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    batches = [
+        [claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00"), current],
+        [claim("C2", "P7", "2022-02-08", "2022-01-09T00:00:00")],
+    ]
+    feed(spark, f"{scratch_dir}/repeats", jobs.start_repeat_claim_alerts, batches)
+    assert jobs.read_repeat_alerts(spark, f"{scratch_dir}/repeats/out").count() == 0
+    feed(spark, f"{scratch_dir}/providers", jobs.start_provider_volume, batches)
+    assert [tuple(r) for r in jobs.read_counts(spark, f"{scratch_dir}/providers/out").collect()] == [("P1", 2)]
+
+
+def test_repeat_alert_goes_when_its_claim_moves(spark, scratch_dir):
+    batches = [
+        [claim("C1", "P1", "2022-01-05", "2022-01-06T00:00:00"), claim("C2", "P1", "2022-01-08", "2022-01-09T00:00:00")],
+        [claim("C1", "P1", "2022-01-05", "2022-01-10T00:00:00", patient="B")],
+        [claim("C3", "P1", "2022-01-02", "2022-03-01T00:00:00", patient="B")],
+    ]
+    feed(spark, scratch_dir, jobs.start_repeat_claim_alerts, batches)
+    assert [r["claim_id"] for r in jobs.read_repeat_alerts(spark, f"{scratch_dir}/out").collect()] == ["C1"]
+
+
+def test_repeated_batch_changes_nothing(spark, scratch_dir, monkeypatch):
+    """The second batch is stopped after its output was written and before Spark noted that, so it runs again."""
+    write = jobs.write_batch
+    stops = iter([False, True, False, False])
+
+    def stop_once(*args):
+        write(*args)
+        if next(stops):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "write_batch", stop_once)
+    with pytest.raises(StreamingQueryException):
+        feed(spark, scratch_dir, jobs.start_monthly_claim_counts, BATCHES)
+    jobs.start_monthly_claim_counts(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out", max_files=1).awaitTermination()
+    counts = {r["key"]: r["n"] for r in jobs.read_counts(spark, f"{scratch_dir}/out").collect()}
+    assert counts == {"2022-01": 2, "2022-02": 2, "2022-03": 1}
 
 
 def test_ingest_stream_matches_batch_parse(spark, scratch_dir, sf0001):
