@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions import parse_date
 from riskloom.sources.tables import CLAIM_COLUMNS
 
 # The header line of a claims delivery file, as delivered.
@@ -76,7 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         },
     )
     f = {name: F.col(f"_f_{name}") for name in CLAIM_COLUMNS}
-    parsed_date = F.try_to_date(f["claim_date"], "yyyy-MM-dd")
+    parsed_date = parse_date(f["claim_date"])
     date_ok = f["claim_date"].rlike(_DATE) & parsed_date.isNotNull()
     count_ok = f["submission_count"].rlike(_COUNT) & (
         F.coalesce(f["submission_count"].try_cast("int"), F.lit(0)) >= 1

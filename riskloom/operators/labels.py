@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_flag, seeded_unit
+from riskloom.functions import as_flag, days_between, seeded_unit
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.sampling import bernoulli, smallest_k_cutoff
 from riskloom.operators.scoring import Barrier, no_barrier
@@ -57,7 +57,7 @@ def days_since_previous(
     """Attach ``previous_date`` (previous claim of the same keys) and ``gap_days``."""
     out = previous_in_order(df, keys, [date, tiebreak], [date])
     out = out.withColumnRenamed("previous_" + date, "previous_date")
-    return out.withColumn("gap_days", F.datediff(F.col(date), F.col("previous_date")).cast("int"))
+    return out.withColumn("gap_days", days_between(date, "previous_date").cast("int"))
 
 
 def repeat_rule(df: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:

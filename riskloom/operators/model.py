@@ -29,7 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_flag, seeded_unit
+from riskloom.functions import as_flag, fill_missing, seeded_unit
 from riskloom.operators.sampling import largest_remainder, smallest_k_cutoff
 from riskloom.operators.scoring import FEATURES
 from riskloom.operators.stats import attach_scalars
@@ -43,7 +43,7 @@ def feature_matrix(scored: DataFrame, features: Sequence[str] = FEATURES, labell
     df = scored
     if labelled_only:
         df = df.filter(F.col("is_fraud_ground_truth").isNotNull())
-    cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+    cols = [fill_missing(F.col(f).cast("double"), 0.0).alias(f) for f in features]
     out = df.select("claim_id", *cols, F.col("is_fraud_ground_truth").cast("int").alias("label"))
     return out.select(
         "claim_id", *features, F.array(*[F.col(f) for f in features]).alias("features"), "label"

@@ -25,7 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_flag, clip, nan_to_null, round_even
+from riskloom.functions import as_flag, clip, nan_to_null, replace_value, round_even
 from riskloom.operators.stats import (
     attach_group_stats,
     attach_scalars,
@@ -76,8 +76,7 @@ def duplicate_flag(df: DataFrame, count_col: str = "submission_count") -> DataFr
 
 def zscore_against(value: str, mean: str, std: str) -> Column:
     """``(value - mean) / std`` where a std of exactly 0 reads as 1; null stays null."""
-    scale = F.when(F.col(std) == 0, F.lit(1.0)).otherwise(F.col(std))
-    return (F.col(value) - F.col(mean)) / scale
+    return (F.col(value) - F.col(mean)) / replace_value(std, 0.0, 1.0)
 
 
 def category_features(

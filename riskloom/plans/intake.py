@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators import cleaning
 from riskloom.operators import intake as ops
 from riskloom.operators.current import current_claims
+from riskloom.operators.versions import VALUES, claim_versions
 from riskloom.plans.inputs import RAW_CURRENT_CLAIMS_SQL, load_current_claims
 from riskloom.session import run_dir
 from riskloom.sources import read_claim_files, read_claims, read_providers
-from riskloom.sources.files import path_exists, replace_table, write_csv_set, write_once, write_table
+from riskloom.sources.files import materialize, path_exists, replace_table, write_csv_set, write_once, write_table
 from riskloom.sources.tables import CLAIM_COLUMNS, CLAIMS_SCHEMA
 
 
@@ -118,3 +120,56 @@ EXPORT_CLAIMS_BY_DATE_SQL = (
     + ", ".join(CLAIM_COLUMNS)
     + " FROM raw_current_claims ORDER BY claim_date ASC NULLS LAST, claim_id"
 )
+
+
+def build_claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep every version of each claim with the time it was valid, as a table."""
+    return materialize(claim_versions(read_claims(spark, tables_dir)), "claim_history")
+
+
+_DIFFERS = [f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in VALUES]
+
+BUILD_CLAIM_HISTORY_SQL = f"""WITH deliveries AS (SELECT DISTINCT ON (claim_id, received_at) * FROM claims),
+compared AS (
+    SELECT *, row_number() OVER w AS delivery, list_filter([{", ".join(_DIFFERS)}], lambda c: c IS NOT NULL) AS changed
+    FROM deliveries WINDOW w AS (PARTITION BY claim_id ORDER BY received_at)
+)
+SELECT claim_id, CAST(row_number() OVER v AS INTEGER) AS version, received_at AS valid_from, lead(received_at) OVER v AS valid_to,
+       CASE WHEN delivery = 1 THEN [] ELSE changed END AS changed_columns, {", ".join(VALUES)}
+FROM compared WHERE delivery = 1 OR len(changed) > 0 WINDOW v AS (PARTITION BY claim_id ORDER BY received_at)"""
+
+
+def standardise_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the current claims and write them as a table that scoring can start from."""
+    current = load_current_claims(spark, tables_dir)
+    return materialize(cleaning.standardise_claims(current, read_providers(spark, tables_dir), materialize), "standard_claims")
+
+
+def _one_spelling_sql(table: str, column: str) -> str:
+    """DuckDB text that maps each value of ``column`` in lower case to its most frequent spelling."""
+    return (
+        f"(SELECT lower({column}) AS folded, first({column} ORDER BY n DESC, {column}) AS spelling "
+        f"FROM (SELECT {column}, count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY 1) GROUP BY 1)"
+    )
+
+
+_TIDY = ["provider_id", "drug_code", "patient_id", "region"]
+_SPACES_SQL = "||".join(f"chr({ord(c)})" for c in cleaning.WHITE_SPACE)
+
+STANDARDISE_CLAIMS_SQL = (
+    "WITH " + RAW_CURRENT_CLAIMS_SQL + f""",
+trimmed AS (
+    SELECT * REPLACE ({", ".join(f"nullif(trim({c}, {_SPACES_SQL}), '') AS {c}" for c in (*_TIDY, "provider_category"))})
+    FROM raw_current_claims
+),
+spelled AS (
+    SELECT t.* REPLACE ({", ".join(f"{c}_map.spelling AS {c}" for c in _TIDY)}) FROM trimmed t
+    {" ".join(f"LEFT JOIN {_one_spelling_sql('trimmed', c)} {c}_map ON lower(t.{c}) = {c}_map.folded" for c in _TIDY)}
+),
+filled AS (
+    SELECT s.* REPLACE (coalesce(s.provider_category, nullif(trim(p.provider_category, {_SPACES_SQL}), '')) AS provider_category)
+    FROM spelled s LEFT JOIN providers p ON s.provider_id = p.provider_id
+)
+SELECT f.* REPLACE (m.spelling AS provider_category, CASE WHEN NOT isnan(claim_amount) THEN claim_amount END AS claim_amount)
+FROM filled f LEFT JOIN {_one_spelling_sql("filled", "provider_category")} m ON lower(f.provider_category) = m.folded"""
+)

@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from riskloom.plans import backtest, distributions, evaluation, exports, intake, labels, reports, scoring
+from riskloom.plans import backtest, cases, distributions, evaluation, exports, intake, labels, reports, scoring
 
 CASES = {
+    "build_case_files": (cases.build_case_files, cases.BUILD_CASE_FILES_SQL),
+    "triage_unflagged_claims": (cases.triage_unflagged_claims, cases.TRIAGE_UNFLAGGED_CLAIMS_SQL),
+    "build_claim_history": (intake.build_claim_history, intake.BUILD_CLAIM_HISTORY_SQL),
+    "standardise_claims": (intake.standardise_claims, intake.STANDARDISE_CLAIMS_SQL),
     "backtest_monthly_flags": (backtest.backtest_monthly_flags, backtest.BACKTEST_MONTHLY_FLAGS_SQL),
     "reload_scored_claims": (exports.reload_scored_claims, exports.RELOAD_SCORED_CLAIMS_SQL),
     "score_claims": (scoring.score_claims, scoring.SCORE_CLAIMS_SQL),
@@ -82,6 +86,10 @@ ORDERED = {
 
 # The dirty copy (nulls, repeated rows and keys) exercises the null and NaN rules.
 DIRTY_CASES = [
+    "build_case_files",
+    "triage_unflagged_claims",
+    "build_claim_history",
+    "standardise_claims",
     "backtest_monthly_flags",
     "reload_scored_claims",
     "repeat_claim_clusters",
