@@ -8,7 +8,8 @@ remaining ones are rendered with role markers.
 
 Defined results: rows with a null conv_id or turn are ignored; repeated rows
 count once; of different texts for the same turn all count, in text order;
-null roles and texts are rendered as empty.
+null roles and texts are rendered as empty; where a role or text holds "<|", it is
+written as "<\\|", so that no text can pass for a marker and open a turn of its own.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def _turns(turns: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns, snapshots, text): one rendered transcript per maximal conversation."""
     lines = _turns(turns).join(maximal_conversations(turns), "conv_id")
+    lines = lines.withColumns({c: F.replace(c, F.lit("<|"), F.lit("<\\|")) for c in ("role", "text")})
     rendered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     return lines.groupBy("conv_id", "n_turns", "snapshots").agg(
         F.array_join(F.transform(rendered, lambda t: F.format_string(TURN_FORMAT, t["role"], t["text"])), "").alias("text")

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import in_small_batches
 
+# A tag without its ">" ends before the next one, so broken markup is read once, not again from every tag.
+_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^<>])*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<[!?][^>]*+>|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)"
+    rf"|<[!?][^<>]*+>?|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})>?",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -52,8 +55,12 @@ CLUTTER_NAMES = frozenset(
 )
 #: Those of them that mark what readers wrote, which can be longer than the article.
 READER_NAMES = frozenset("comment comments disqus reply replies".split())
-#: Words that can stand beside them where a whole name has to mark such a part.
-_PART_WORDS = frozenset("area block body box buttons container form items links list posts articles section thread wrapper".split())
+#: Words that can stand beside them: a name marks such a part only if all its words do.
+_PART_WORDS = frozenset(
+    "aligned area articles block body bottom box button buttons col column container content desktop fixed floating form global group "
+    "inner inline item items large layer left link links list main mobile outer overlay page panel posts primary region right row "
+    "secondary section site slot small sticky thread top unit wrap wrapper zone".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that an opening tag of the same kind, or of another block for p, closes.
 _CLOSED_BY = {
@@ -67,11 +74,12 @@ _WHOLE_PAGE = frozenset("html body main article".split())
 class Element:
     """A block element with its own texts and points; ``marks`` are the words that make it look like clutter."""
 
-    __slots__ = ("tag", "parent", "clutter", "marks", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "clutter", "marks", "points", "size", "linked", "depth")
 
     def __init__(self, tag: str, parent: Element | None, clutter: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.clutter, self.marks = tag, parent, clutter, marks
         self.points, self.size, self.linked = 0.0, 0, 0
+        self.depth: int = parent.depth + 1 if parent else 0
 
     def upwards(self) -> Iterator[Element]:
         """This element and all around it."""
@@ -92,40 +100,64 @@ def _is_clutter(tag: str, attributes: str, parent: Element) -> bool:
 def _marks(tag: str, attributes: str) -> frozenset[str]:
     """Words in the names of an element that mark clutter."""
     found = {"form"} if tag == "form" else set()
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body", "main") or tag in _HEADINGS:
         return frozenset(found)
-    for kind, *values in _NAMES.findall(attributes):
-        slug = kind.lower() == "id" and (tag in _HEADINGS or tag == "section")
+    for _, *values in _NAMES.findall(attributes):
         for name in "".join(values).split():
-            words = {part.lower() for part in _NAME_PART.findall(name)}
-            marks = words & CLUTTER_NAMES
-            # Ids of headings and sections are often made from their titles; articles carry names of what surrounds them.
-            if (slug or tag == "article") and (tag in _HEADINGS or words - marks - _PART_WORDS):
-                continue
-            found |= marks
-    return frozenset(found)
+            words = {part.lower() for part in _NAME_PART.findall(name) if len(part) > 1}
+            if not words - CLUTTER_NAMES - _PART_WORDS:
+                found |= words & CLUTTER_NAMES
+    # A paragraph may be called a comment or a reply where the article makes one; readers' comments stand in a part of their own.
+    return frozenset(found - READER_NAMES if tag == "p" else found)
+
+
+def _around(blocks: list[tuple[Element, str]]) -> list[Element]:
+    """The elements of the blocks and all around them, outer ones first."""
+    found: set[Element] = set()
+    for element, _ in blocks:
+        for above in element.upwards():
+            if above in found:
+                break
+            found.add(above)
+    return sorted(found, key=lambda e: e.depth)
+
+
+def _totals(elements: list[Element]) -> dict[Element, tuple[int, int]]:
+    """Characters of text, and of linked text, in each element and all that it holds."""
+    sums = {e: (e.size, e.linked) for e in elements}
+    for e in reversed(elements):
+        if e.parent is not None:
+            (size, linked), (inner, inner_linked) = sums[e.parent], sums[e]
+            sums[e.parent] = size + inner, linked + inner_linked
+    return sums
+
+
+def _inside(elements: list[Element], chosen: Callable[[Element], bool]) -> set[Element]:
+    """The chosen ones of ``elements`` (outer ones first) and all elements in them."""
+    found: set[Element] = set()
+    for e in elements:
+        if e.parent in found or chosen(e):
+            found.add(e)
+    return found
 
 
 def _without_marked(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
     """The blocks outside marked elements, but for marked ones that wrap the article."""
-    if not any(above.marks for element in {e for e, _ in blocks} for above in element.upwards()):
+    elements = _around(blocks)
+    if not any(e.marks for e in elements):
         return blocks
-    unlinked: dict[Element, int] = {}
-    for element in dict.fromkeys(e for e, _ in blocks):
-        for above in element.upwards():
-            unlinked[above] = unlinked.get(above, 0) + element.size - element.linked
-    articles = [e for e in unlinked if e.tag in ("article", "main")]
+    unlinked = {e: size - linked for e, (size, linked) in _totals(elements).items()}
+    marked: dict[Element | None, int] = {None: 0}
+    for e in elements:
+        marked[e] = marked[e.parent] + bool(e.marks)
+    articles = [e for e in elements if e.tag in ("article", "main")]
     if articles:
-        article = min(articles, key=lambda e: (sum(bool(above.marks) for above in e.upwards()), -unlinked[e]))
-        wrappers = set(article.upwards())
+        wrappers = set(min(articles, key=lambda e: (marked[e], -unlinked[e])).upwards())
     else:
         total = max(unlinked.values())
         wrappers = {e for e, size in unlinked.items() if 3 * size > 2 * total and e.marks.isdisjoint(READER_NAMES)}
-    dropped: dict[Element, bool] = {}
-    for element, _ in blocks:
-        if element not in dropped:
-            dropped[element] = any(above.marks and above not in wrappers for above in element.upwards())
-    return [(element, text) for element, text in blocks if not dropped[element]]
+    dropped = _inside(elements, lambda e: bool(e.marks) and e not in wrappers)
+    return [(element, text) for element, text in blocks if element not in dropped]
 
 
 def read_blocks(page: str) -> list[tuple[Element, str]]:
@@ -133,6 +165,7 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
     here = Element("", None, False)
     blocks: list[tuple[Element, str]] = []
     texts: list[str] = []
+    open_tags: Counter[str] = Counter()
     linked = links = 0
     end = 0
 
@@ -146,6 +179,19 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             texts.clear()
         linked = 0
 
+    def leave(tags: set[str], within: frozenset[str] = frozenset()) -> None:
+        """Close the nearest open element of these tags, and all in it, unless one of ``within`` comes first."""
+        nonlocal here
+        if not any(open_tags[t] for t in tags):
+            return
+        last = here
+        while last.parent is not None and last.tag not in tags and last.tag not in within:
+            last = last.parent
+        if last.tag in tags:
+            while here is not last.parent:
+                open_tags[here.tag] -= 1
+                here = here.parent
+
     for found in _MARKUP.finditer(page):
         if found.start() > end:
             texts.append(page[end : found.start()])
@@ -162,24 +208,18 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             continue
         close_block()
         if found[2]:
-            above: Element | None = here
-            while above is not None and above.tag != tag:
-                above = above.parent
-            if above is not None and above.parent is not None:
-                here = above.parent
+            leave({tag})
             continue
         if tag in VOID:
             continue
         if here.tag == "p":
-            here = here.parent
-        closes = _CLOSED_BY.get(tag, ())
-        above = here
-        while closes and above.parent is not None and above.tag not in _SCOPES:
-            if above.tag in closes:
-                here = above.parent
-            above = above.parent
+            leave({"p"})
+        closes = _CLOSED_BY.get(tag, set())
+        for _ in closes:
+            leave(closes, _SCOPES)
         here = Element(tag, here, _is_clutter(tag, found[4], here), _marks(tag, found[4]))
-    texts.append(page[end:] if not page[end:].startswith("<") else "")
+        open_tags[tag] += 1
+    texts.append(page[end:])
     close_block()
     return _without_marked(blocks)
 
@@ -187,27 +227,18 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by blank lines."""
     blocks = read_blocks(page or "")
-    sizes: dict[Element, list[int]] = {}
+    if not blocks:
+        return ""
     for element, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = element if element.parent is None or element.tag in ("div", "body", "article", "section", "main") else element.parent
         container.points += points
         if container.parent is not None:
             container.parent.points += points / 2
-        above: Element | None = element
-        while above is not None:
-            total = sizes.setdefault(above, [0, 0])
-            total[0] += len(text)
-            above = above.parent
-    for element in {e for e, _ in blocks}:
-        above = element
-        while above is not None:
-            sizes[above][1] += element.linked
-            above = above.parent
-    if not sizes:
-        return ""
+    elements = _around(blocks)
+    sizes = _totals(elements)
     scores = {e: e.points * (1 - linked / size) for e, (size, linked) in sizes.items()}
-    best = max(scores, key=scores.__getitem__)
+    best = max(scores, key=lambda e: (scores[e], e.depth))
     around = list(best.upwards())
     whole = next((e for tag in ("article", "main") for e in around if e.tag == tag), None)
     kept, loose = {whole or best}, set()
@@ -218,7 +249,8 @@ def main_text(page: str | None) -> str:
         loose = {e for e in around[1:] if 3 * e.linked <= e.size}
         outer = set(around[1:])
         kept |= {e for e, (size, linked) in sizes.items() if e.parent in outer and e not in outer and 3 * linked <= size}
-    return "\n\n".join(text for element, text in blocks if element in loose or any(e in kept for e in element.upwards()))
+    kept = _inside(elements, kept.__contains__) | loose
+    return "\n\n".join(text for element, text in blocks if element in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.vectors import dimensions, matrix, usable
+from riskloom.sources.files import materialize
 
 PIVOTS = 24
 #: Queries in a block, about.
@@ -105,7 +106,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     ["query_id", "vec_id", "score"],
                 )
 
-        part = rows.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score long")
+        # Stored before the next block is read, so that the driver and the tasks hold one block at a time.
+        part = materialize(rows.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score long"), "block-matches")
+        shared.destroy()
         found = part if found is None else found.union(part)
     if found is None:
         found = spark.createDataFrame([], "query_id long, vec_id long, score long")

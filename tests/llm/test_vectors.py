@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import topk_search
 from riskloom.llm.embedding_dedup import NearestFilters, near_duplicate_vectors
 from riskloom.llm.topk_search import top_matches
 
@@ -38,6 +39,13 @@ def test_top_matches(spark, vectors):
     assert got == expected
 
 
+def test_blocks_of_queries_give_the_same_matches(spark, vectors, monkeypatch):
+    table = spark.createDataFrame([(i, v, 1, "x") for i, v in vectors], SCHEMA).repartition(3)
+    whole = sorted(map(tuple, top_matches(table, F.col("vec_id") % 50 == 0).collect()))
+    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 9)
+    assert sorted(map(tuple, top_matches(table, F.col("vec_id") % 50 == 0).collect())) == whole
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5], 1, ""), (1, [0.5, 0.5], 1, ""), (50, [1.0], 1, "")], SCHEMA)
     assert sorted(tuple(r) for r in top_matches(few, F.col("vec_id") % 50 == 0).collect()) == [
