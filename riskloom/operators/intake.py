@@ -21,7 +21,7 @@ from riskloom.sources.tables import CLAIM_COLUMNS
 # The header line of a claims delivery file, as delivered.
 CLAIM_FILE_HEADER = ",".join(CLAIM_COLUMNS)
 
-# Split on commas outside double quotes.
+# Split on commas outside double quotes. This looks ahead to the end of the line, so lines without quotes don't use it.
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -66,7 +66,9 @@ def _evaluate_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach parsed fields, ``skip`` and ``reason`` (null for a valid line) to each raw line."""
     raw = ["file_name", "line_no", "line"]
-    parts = _evaluate_once(lines, raw, {"_parts": F.split(F.col("line"), _FIELD_SPLIT, -1)})
+    quoted = F.contains("line", F.lit('"'))
+    fields = F.when(quoted, F.split("line", _FIELD_SPLIT, -1)).otherwise(F.split("line", ",", -1))
+    parts = _evaluate_once(lines, raw, {"_parts": fields})
     fields = _evaluate_once(
         parts,
         raw,
