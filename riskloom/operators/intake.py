@@ -21,8 +21,8 @@ from riskloom.sources.tables import CLAIM_COLUMNS
 # The header line of a claims delivery file, as delivered.
 CLAIM_FILE_HEADER = ",".join(CLAIM_COLUMNS)
 
-# Split on commas outside double quotes. This looks ahead to the end of the line, so lines without quotes don't use it.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split. Unicode reserves U+FFFF for such internal uses.
+_BETWEEN_FIELDS = "\uffff"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _COUNT = r"^[0-9]+$"
@@ -39,6 +39,15 @@ REASONS = (
 )
 
 
+def _split_fields(line: Column) -> Column:
+    """Split on commas outside double quotes, in time proportional to the line. An open quote runs to the end."""
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", _BETWEEN_FIELDS)).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), _BETWEEN_FIELDS, -1)
+
+
 def _field(raw: Column) -> Column:
     """Trim, remove one pair of surrounding double quotes (undoubling inner quotes), trim again."""
     t = F.trim(raw)
@@ -67,7 +76,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach parsed fields, ``skip`` and ``reason`` (null for a valid line) to each raw line."""
     raw = ["file_name", "line_no", "line"]
     quoted = F.contains("line", F.lit('"'))
-    fields = F.when(quoted, F.split("line", _FIELD_SPLIT, -1)).otherwise(F.split("line", ",", -1))
+    fields = F.when(quoted, _split_fields(F.col("line"))).otherwise(F.split("line", ",", -1))
     parts = _evaluate_once(lines, raw, {"_parts": fields})
     fields = _evaluate_once(
         parts,

@@ -15,7 +15,7 @@ from riskloom.plans.inputs import load_scored_claims, with_scored
 from riskloom.plans.labels import REPEAT_CLAIM_CLUSTERS_SQL, RULE_LABELS_SQL, repeat_claim_clusters, rule_labels
 from riskloom.session import run_dir
 from riskloom.sources import read_model_scores, read_providers
-from riskloom.sources.files import materialize, write_table, write_text_file
+from riskloom.sources.files import materialize, temporary_stages, write_table, write_text_file
 
 
 def latest_score_of_any_model(scores: DataFrame) -> DataFrame:
@@ -48,11 +48,14 @@ def case_files_frame(scored: DataFrame, providers: DataFrame, scores: DataFrame,
 
 def build_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather for every claim flagged for review what an investigator needs, and write it as a table."""
-    clusters = materialize(repeat_claim_clusters(spark, tables_dir).select("claim_ids"), "repeat_clusters")
-    files = case_files_frame(
-        load_scored_claims(spark, tables_dir), read_providers(spark, tables_dir), read_model_scores(spark, tables_dir), clusters
-    )
-    return materialize(files, "case_files")
+    out = run_dir(spark, "case_files") + "/table"
+    with temporary_stages(spark):
+        clusters = materialize(repeat_claim_clusters(spark, tables_dir).select("claim_ids"), "repeat_clusters")
+        files = case_files_frame(
+            load_scored_claims(spark, tables_dir), read_providers(spark, tables_dir), read_model_scores(spark, tables_dir), clusters
+        )
+        write_table(files, out)
+    return spark.read.parquet(out)
 
 
 _LATEST_OF_ANY_MODEL_SQL = """latest AS (
@@ -88,9 +91,10 @@ def triage_frame(scored: DataFrame, rules: DataFrame, scores: DataFrame) -> Data
 
 def triage_unflagged_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triage the claims that the flag leaves out; also writes how much of the missed fraud this catches."""
-    triage = triage_frame(load_scored_claims(spark, tables_dir), rule_labels(spark, tables_dir), read_model_scores(spark, tables_dir))
     out = run_dir(spark, "triage")
-    write_table(triage, f"{out}/table")
+    with temporary_stages(spark):
+        scored, rules = load_scored_claims(spark, tables_dir), rule_labels(spark, tables_dir)
+        write_table(triage_frame(scored, rules, read_model_scores(spark, tables_dir)), f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     fraud = F.col("is_fraud_ground_truth") == 1
     missed = written.agg(F.count_if(fraud).alias("missed_by_flag"), F.count_if(fraud & (F.col("route") == "check")).alias("caught_by_triage"))

@@ -340,3 +340,20 @@ def recalibrate_fraud_probabilities(spark: SparkSession, tables_dir: str) -> Dat
     latest = latest_model_scores(read_model_scores(spark, tables_dir)).filter(F.col("fraud_probability").isNotNull())
     scores = materialize(latest.select("model_version", "claim_id", "fraud_probability"), "latest_scores")
     return apply_calibrations(spark, folder, scores)
+
+
+def calibration_by_score_band(spark: SparkSession, tables_dir: str, bands: int = 10) -> DataFrame:
+    """Per model version and equal part of the range 0 to 1: mean probability before and after recalibration, and the fraud rate.
+
+    A mean probability far above the confirmed fraud rate shows an overconfident model, one far below a timid one.
+    """
+    folder = run_dir(spark, "probability_calibration")
+    evaluated = materialize(_eval_set(spark, tables_dir).select("model_version", "label", "score"), "evaluated_scores")
+    save_calibrations(evaluated, folder, materialize)
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return apply_calibrations(spark, folder, evaluated, "score").groupBy("model_version", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.avg("score").alias("mean_probability"),
+        F.avg("calibrated_probability").alias("mean_calibrated_probability"),
+        F.avg("label").alias("fraud_rate"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import labels as ops
 from riskloom.plans.inputs import load_clean_current_claims, load_current_claims, with_current
 from riskloom.session import run_dir
-from riskloom.sources.files import materialize, write_table
+from riskloom.sources.files import materialize, temporary_stages, write_table
 
 
 def amount_rule_hits(spark: SparkSession, tables_dir: str, factor: float = ops.AMOUNT_RULE_FACTOR) -> DataFrame:
@@ -123,9 +123,10 @@ def label_claims_by_rules(
     spark: SparkSession, tables_dir: str, rate: float = ops.TOP_UP_RATE, seed: int = 42
 ) -> DataFrame:
     """Label current claims by the three rules, top up to ``rate`` and write the labelled table."""
-    labelled = label_claims_by_rules_frame(load_current_claims(spark, tables_dir), rate, seed)
     out = run_dir(spark, "labelled_claims") + "/table"
-    write_table(labelled.drop("topped_up", "previous_date", "gap_days", "cat_mean"), out)
+    with temporary_stages(spark):
+        labelled = label_claims_by_rules_frame(load_current_claims(spark, tables_dir), rate, seed)
+        write_table(labelled.drop("topped_up", "previous_date", "gap_days", "cat_mean"), out)
     return spark.read.parquet(out).select(
         "claim_id", "duplicate_rule", "amount_rule", "repeat_rule", "rule_label", "label"
     )

@@ -33,7 +33,7 @@ from riskloom.plans.inputs import (
     with_scored,
 )
 from riskloom.session import run_dir
-from riskloom.sources.files import materialize, write_table, write_text_file
+from riskloom.sources.files import materialize, temporary_stages, write_table, write_text_file
 
 SCORE_CLAIMS_COLUMNS = [
     "claim_id",
@@ -61,7 +61,8 @@ def review_workload_frame(scored: DataFrame) -> DataFrame:
 def write_scored_claims(spark: SparkSession, tables_dir: str) -> str:
     """Score current claims, write the scored table and workload summary; return the folder."""
     out = run_dir(spark, "scored_claims")
-    write_table(score_whole_claims(load_current_claims(spark, tables_dir)), f"{out}/table")
+    with temporary_stages(spark):
+        write_table(score_whole_claims(load_current_claims(spark, tables_dir)), f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     summary = review_workload_frame(table).first()
     write_text_file(spark, f"{out}/review_workload.json", json.dumps(summary.asDict()))
@@ -305,7 +306,8 @@ FROM scored_claims WHERE high_risk = 1"""
 def high_risk_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the review queue (flagged claims, most risky first, ranked) as a table and return it."""
     out = run_dir(spark, "review_queue") + "/table"
-    write_table(review_queue_frame(load_scored_claims(spark, tables_dir)), out)
+    with temporary_stages(spark):
+        write_table(review_queue_frame(load_scored_claims(spark, tables_dir)), out)
     return spark.read.parquet(out).orderBy("review_rank")
 
 

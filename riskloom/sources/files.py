@@ -16,6 +16,9 @@ atomically. Only the staging folder made by this call is removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -157,17 +160,42 @@ def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).csv(path)
 
 
+# Folders stored inside the innermost ``temporary_stages`` block.
+_stage_folders: ContextVar[list[str] | None] = ContextVar("stage_folders", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages that ``materialize`` stores inside the ``with`` block when it ends.
+
+    For jobs that write their result: do so inside the block, and read it from where it was written.
+    """
+    folders: list[str] = []
+    outer = _stage_folders.set(folders)
+    try:
+        yield
+    finally:
+        _stage_folders.reset(outer)
+        for folder in folders:
+            _, conf, path = _hadoop(spark, folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh folder of the shared work folder and read it back.
 
     This is the lineage cut used between whole-table barriers: later stages
     read a columnar table (pruned to the columns they need) instead of
     recomputing the plan, and a lost executor re-reads files rather than
-    re-running the shuffles that produced them.
+    re-running the shuffles that produced them. The folder stays, unless this
+    happens inside ``temporary_stages``.
     """
     from riskloom.session import run_dir
 
     spark = df.sparkSession
-    path = run_dir(spark, name) + "/table"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = run_dir(spark, name)
+    folders = _stage_folders.get()
+    if folders is not None:
+        folders.append(folder)
+    df.write.parquet(f"{folder}/table")
+    return spark.read.parquet(f"{folder}/table")

@@ -42,3 +42,18 @@ def test_saved_calibration_applies_to_later_scores(spark, scratch_dir):
     values = {(r[0], r[1]): r[2] for r in got.collect()}
     assert values.pop(("new", 0.5)) is None
     assert np.allclose([values[v] for v in later[:4]], [0, 0.25, 0.75, 1])
+
+
+def test_score_bands_show_the_effect_of_calibration(spark, sf0001):
+    rows = evaluation.model_evaluation_set(spark, sf0001).toPandas()
+    got = evaluation.calibration_by_score_band(spark, sf0001).toPandas().set_index(["model_version", "band"]).sort_index()
+    rows["band"] = np.minimum(np.floor(rows["score"] * 10), 9).astype(int)
+    fitted = rows["score"].copy()
+    for _, part in rows.groupby("model_version"):
+        fitted[part.index] = np.interp(part["score"], *best_fit(part["score"].to_numpy(), part["label"].to_numpy()))
+    expected = rows.assign(fitted=fitted).groupby(["model_version", "band"]).agg(
+        claims=("label", "size"), mean_probability=("score", "mean"),
+        mean_calibrated_probability=("fitted", "mean"), fraud_rate=("label", "mean"),
+    )
+    assert list(got.index) == list(expected.index)
+    np.testing.assert_allclose(got[expected.columns], expected, atol=1e-9)

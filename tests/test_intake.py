@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+import time
 
 import pytest
 
@@ -95,6 +96,14 @@ def test_odd_lines(spark):
     assert reasons == {("a.csv", 3): "bad_claim_date", ("a.csv", 4): "field_count", ("b.csv", 1): "duplicate_claim_id"}
 
 
+def test_long_quoted_lines_take_linear_time(spark):
+    """The line is made up: two megabytes of commas and quoted fields."""
+    lines = spark.createDataFrame([("a.csv", 1, '"a,b",c,' * 250_000)], "file_name STRING, line_no INT, line STRING")
+    start = time.monotonic()
+    assert intake.parse_claim_lines(lines)[1].first()["reason"] == "field_count"
+    assert time.monotonic() - start < 20
+
+
 def test_validation_counts_every_check(spark, odd_dir):
     from riskloom.plans.intake import validate_claims
 

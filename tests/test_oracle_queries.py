@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from riskloom.plans import backtest, cases, distributions, evaluation, exports, intake, labels, reports, scoring
+from riskloom.plans import backtest, cases, distributions, evaluation, exports, intake, labels, reports, review, scoring
 
 CASES = {
+    "schedule_reviews": (review.schedule_reviews, review.SCHEDULE_REVIEWS_SQL),
     "build_case_files": (cases.build_case_files, cases.BUILD_CASE_FILES_SQL),
     "triage_unflagged_claims": (cases.triage_unflagged_claims, cases.TRIAGE_UNFLAGGED_CLAIMS_SQL),
     "build_claim_history": (intake.build_claim_history, intake.BUILD_CLAIM_HISTORY_SQL),
@@ -86,6 +87,7 @@ ORDERED = {
 
 # The dirty copy (nulls, repeated rows and keys) exercises the null and NaN rules.
 DIRTY_CASES = [
+    "schedule_reviews",
     "build_case_files",
     "triage_unflagged_claims",
     "build_claim_history",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.plans import exports, model, reports, scoring
-from riskloom.sources.files import read_csv_report
+from riskloom.sources.files import materialize, path_exists, read_csv_report, temporary_stages, write_table
 from riskloom.streaming.jobs import stream_score_claims_with_saved_model
 
 
@@ -54,3 +54,31 @@ def test_classifier_jobs_run_after_an_export_and_fit_once(spark, sf0001, monkeyp
         assert len(fits) == expected
         # Writing reads every column, unlike counting.
         result.write.format("noop").mode("overwrite").save()
+
+
+def test_temporary_stages_go_and_others_stay(spark, scratch_dir):
+    def folder(df):
+        return df.inputFiles()[0].rsplit("/", 2)[0]
+
+    before = folder(materialize(spark.range(3), "kept"))
+    with pytest.raises(KeyError):
+        with temporary_stages(spark):
+            outer = materialize(spark.range(5), "outer")
+            with temporary_stages(spark):
+                inner = folder(materialize(outer, "inner"))
+                write_table(outer, f"{scratch_dir}/result")
+            assert path_exists(spark, folder(outer)) and not path_exists(spark, inner)
+            stored = folder(outer)
+            raise KeyError("a failing job")
+    assert path_exists(spark, before) and not path_exists(spark, stored)
+    assert spark.read.parquet(f"{scratch_dir}/result").count() == 5
+
+
+def test_writing_the_scored_table_leaves_only_that(spark, sf0001, tmp_path):
+    spark.conf.set("spark.riskloom.workDir", str(tmp_path))
+    try:
+        scored = scoring.score_claims(spark, sf0001)
+        left = [p for p in tmp_path.glob("*/*") if p.is_dir()]
+        assert [p.parent.name for p in left] == ["scored_claims"] and scored.count() > 0
+    finally:
+        spark.conf.unset("spark.riskloom.workDir")
