@@ -15,7 +15,8 @@ windows fingerprinted and matched. Every aggregation takes a minimum, which
 combines before the shuffle, so a passage may occur in any share of the corpus.
 
 Defined results: null texts have no words; rows that repeat a doc_id are one
-document and never remove each other's text; a null doc_id keeps all words.
+document and never remove each other's text, whether their texts are equal or
+not; a null doc_id keeps all words.
 """
 
 from __future__ import annotations
@@ -41,11 +42,13 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, anchor, segment, first, n): runs of window starts with one representative."""
+    """(doc_id, text_key, anchor, segment, first, n): runs of window starts with one representative."""
     memo = WordHashes()
+    names = ["doc_id", "text_key", "anchor", "segment", "first", "n"]
     for batch in batches:
-        out: list[list[np.ndarray]] = [[], [], [], [], []]
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        out: list[list[np.ndarray]] = [[] for _ in names]
+        keys = batch.column("text_key").to_pylist()
+        for doc_id, text_key, text in zip(batch.column("doc_id").to_pylist(), keys, batch.column("text"), strict=True):
             words = _words(text.as_py())
             if doc_id is None or len(words) < WINDOW_WORDS:
                 continue
@@ -55,44 +58,44 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = np.diff(np.append(first, len(anchors)))
             for column, values in zip(
                 out,
-                (np.full(len(first), doc_id, np.int64), signed(anchors[first]),
+                (np.full(len(first), doc_id, np.int64), np.full(len(first), text_key, np.int64), signed(anchors[first]),
                  signed(mix(runs.of(first, n + (WINDOW_WORDS - 1)))), first.astype(np.int32), n.astype(np.int32)),
                 strict=True,
             ):
                 column.append(values)
         if out[0]:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in out], ["doc_id", "anchor", "segment", "first", "n"])
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in out], names)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, passage) for each window of the row's segments, wherever the document repeats it."""
+    """(doc_id, text_key, start, passage) for each window of the row's segments, wherever the document repeats it."""
     memo = WordHashes()
     for batch in batches:
-        for doc_id, text, segments in zip(*(batch.column(c) for c in ("doc_id", "text", "segments")), strict=True):
+        columns = (batch.column(c) for c in ("doc_id", "text_key", "text", "segments"))
+        for doc_id, text_key, text, segments in zip(*columns, strict=True):
             runs = Runs(memo.of(_words(text.as_py())))
             passages = runs.all(WINDOW_WORDS)
             wanted = np.concatenate([passages[s["first"] : s["first"] + s["n"]] for s in segments.as_py()])
             starts = np.flatnonzero(np.isin(passages, wanted))
             yield pa.record_batch(
-                [pa.array(np.full(len(starts), doc_id.as_py(), np.int64)), pa.array(starts.astype(np.int32)),
-                 pa.array(signed(passages[starts]))],
-                ["doc_id", "start", "passage"],
+                [*(pa.array(np.full(len(starts), x.as_py(), np.int64)) for x in (doc_id, text_key)),
+                 pa.array(starts.astype(np.int32)), pa.array(signed(passages[starts]))],
+                ["doc_id", "text_key", "start", "passage"],
             )
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, n): window starts whose words also start in an earlier document."""
-    segments = materialize(
-        documents.mapInArrow(in_small_batches(_segments), "doc_id long, anchor long, segment long, first int, n int"), "segments"
-    )
+    """(doc_id, text_key, first, n): window starts whose words also start in an earlier document."""
+    kinds = "doc_id long, text_key long, anchor long, segment long, first int, n int"
+    segments = materialize(documents.mapInArrow(in_small_batches(_segments), kinds), "segments")
     distinct = materialize(
         segments.groupBy("segment").agg(
-            F.min(F.struct("doc_id", "first", "n", "anchor")).alias("at"), F.max("doc_id").alias("last")
+            F.min(F.struct("doc_id", "first", "n", "anchor", "text_key")).alias("at"), F.max("doc_id").alias("last")
         ),
         "distinct-segments",
     )
     copied = distinct.where("last > at.doc_id").select("segment", F.col("at.doc_id").alias("earliest"))
-    whole = segments.join(copied, "segment").where("doc_id > earliest").select("doc_id", "first", "n")
+    whole = segments.join(copied, "segment").where("doc_id > earliest").select("doc_id", "text_key", "first", "n")
     first_seen = distinct.select("at.*")
     shared = (
         first_seen.groupBy("anchor")
@@ -101,17 +104,19 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         .select("anchor")
     )
     open_segments = (
-        first_seen.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("segments"))
+        first_seen.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "n")).alias("segments"))
+    )
+    texts = documents.join(open_segments, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "segments")
+    windows = materialize(
+        texts.mapInArrow(in_small_batches(_windows), "doc_id long, text_key long, start int, passage long"), "windows"
     )
-    texts = documents.join(open_segments, "doc_id").select("doc_id", "text", "segments")
-    windows = materialize(texts.mapInArrow(in_small_batches(_windows), "doc_id long, start int, passage long"), "windows")
     earliest = (
         windows.groupBy("passage")
         .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
         .where("earliest < last")
     )
-    single = windows.join(earliest, "passage").where("doc_id > earliest").select("doc_id", F.col("start").alias("first"), F.lit(1).alias("n"))
-    return whole.union(single)
+    single = windows.join(earliest, "passage").where("doc_id > earliest")
+    return whole.union(single.select("doc_id", "text_key", F.col("start").alias("first"), F.lit(1).alias("n")))
 
 
 def _uncovered(text: str | None, spans: list[dict] | None) -> tuple[int, int, str]:
@@ -138,16 +143,19 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    """doc_id, text, and a key that tells different texts of one doc_id apart."""
+    text = F.col("text").cast("string")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
 def _spans(documents: DataFrame) -> DataFrame:
-    return repeated_windows(_texts(documents)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    spans = F.collect_list(F.struct("first", "n")).alias("spans")
+    return repeated_windows(_texts(documents)).groupBy("doc_id", "text_key").agg(spans)
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_words, n_removed, kept_text."""
-    return _texts(documents).join(_spans(documents), "doc_id", "left").mapInArrow(
+    return _texts(documents).join(_spans(documents), ["doc_id", "text_key"], "left").mapInArrow(
         in_small_batches(_report), "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
@@ -172,8 +180,9 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
                 changed["n_chars"] = pa.array(sizes, batch.schema.field("n_chars").type)
             yield pa.record_batch([changed.get(c, batch.column(c)) for c in columns], columns).filter(pa.array(stays, pa.bool_()))
 
-    spans = _spans(documents).select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("repeated_spans"))
-    joined = documents.join(spans, documents["doc_id"] == spans["cut_id"], "left").drop("cut_id")
+    spans = _spans(documents).select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), F.col("spans").alias("repeated_spans"))
+    same_text = (documents["doc_id"] == spans["cut_id"]) & (F.xxhash64(documents["text"]) == spans["cut_key"])
+    joined = documents.join(spans, same_text, "left").drop("cut_id", "cut_key")
     return joined.mapInArrow(in_small_batches(cut), documents.schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.minhash_dedup import drop_near_duplicates, near_duplicates
-from riskloom.llm.substring_dedup import remove_repeated_passages
+from riskloom.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,6 +71,18 @@ def test_passages_match_brute_force(documents):
         )
 
 
+def test_texts_that_share_a_doc_id_are_cut_apart(documents):
+    """Made-up texts: one doc_id has a short text, a long one with a copied passage, and a copy of its own passage."""
+    passage, own = " ".join(f"p{i}" for i in range(60)), " ".join(f"q{i}" for i in range(55))
+    before = " ".join(f"b{i}" for i in range(300))
+    rows = [(1, passage), (2, "short text"), (2, f"{before} {passage} end"), (2, f"{own} x"), (2, f"y {own}"), (3, own)]
+    table = documents(rows)
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(table).collect())
+    kept = [(1, passage), (2, "short text"), (2, f"{before} end"), (2, f"{own} x"), (2, f"y {own}"), (3, "")]
+    assert got == sorted((i, len(t.split()), len(t.split()) - len(k.split()), k) for (i, t), (_, k) in zip(rows, kept, strict=True))
+    assert sorted(tuple(r) for r in cut_repeated_passages(table).select("doc_id", "text").collect()) == sorted(kept[:-1])
+
+
 def shingles(text: str | None) -> frozenset:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
