@@ -3,13 +3,16 @@
 The automaton holds the words of all templates. A file's words are streamed
 through it once; at each word it knows the longest template passage that ends
 there (the matching statistic). Long passages are chained along each template,
-allowing small gaps for names, years and edits, and a template is reported when
-its chained passages cover enough of it. Short phrases such as "mit license" are
-templates too: every place where one stands completely is counted.
+allowing small gaps for names, years and edits, and a template is reported
+wherever its chained passages cover enough of it: ``scan_licenses`` gives the
+labels of each text, ``license_spans`` the words that each license takes up.
+Short phrases such as "mit license" are templates too: every place where one
+stands completely is counted. Notices and short licenses are built in; longer
+ones can be read from a folder of license texts.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z lower-cased. Defined results: null and empty texts have no words, no
-labels and a score of 0.
+labels, no spans and a score of 0; rows that repeat a doc_id are scanned one by one.
 """
 
 from __future__ import annotations
@@ -28,8 +31,43 @@ from riskloom.llm.batches import in_small_batches
 #: Phrases that name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Standard grant and notice texts, and their labels.
+#: Whole short licenses, standard grants and notices, and their labels.
 TEMPLATES = {
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+    persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+    this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED
+    "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+    MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS
+    BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""": "mit",
+    """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE
+    COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+    HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+    (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+    INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+    DAMAGE.""": "bsd",
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+    provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS"
+    AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+    AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+    DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+    TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""": "isc",
+    """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+    for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+    purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+    restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+    software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but
+    is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+    original software. 3. This notice may not be removed or altered from any source distribution.""": "zlib",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
     "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software": "mit",
@@ -131,8 +169,8 @@ class LicenseScanner:
         self.automaton = SuffixAutomaton(sequences)
         self.vocabulary = {word for s in sequences for word in s}
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """Starts and labels of all complete phrases, and the best covered share of each label's templates."""
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, int, str, float]]]:
+        """Starts and labels of all complete phrases; first word, end, label and covered share of all templates found."""
         places: list[tuple[int, str]] = []
         passages: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         known = [i for i, word in enumerate(words) if word in self.vocabulary]
@@ -140,12 +178,12 @@ class LicenseScanner:
             span = [i for _, i in group]
             if len(span) > 1:
                 self._passages(words, span[0], span[-1] + 1, places, passages)
-        shares: dict[str, float] = {}
-        for template, found in passages.items():
-            share = self._chain(found) / self.sizes[template]
-            if share >= COVERED:
-                shares[self.labels[template]] = max(share, shares.get(self.labels[template], 0.0))
-        return places, shares
+        spans = [
+            (first, end, self.labels[template], min(1.0, covered / self.sizes[template]))
+            for template, found in passages.items()
+            for first, end, covered in self._chains(found, COVERED * self.sizes[template])
+        ]
+        return places, spans
 
     def _passages(self, words, start, end, places, passages) -> None:
         reached = list(self.automaton.stream(words[start:end]))
@@ -168,20 +206,37 @@ class LicenseScanner:
             state = self.automaton.link[state]
             length = min(length, self.automaton.length[state])
 
-    def _chain(self, passages: list[tuple[int, int, int]]) -> int:
-        """Most template words that passages in file and template order cover, with small gaps."""
-        best = 0
-        open_chains: list[tuple[int, int, int]] = []  # end in the file, end in the template, words covered
+    def _chains(self, passages: list[tuple[int, int, int]], least: float) -> list[tuple[int, int, int]]:
+        """First word, end and covered template words of chains that cover ``least`` words, apart from each other.
+
+        Passages of a chain follow each other in the file and in the template, with small gaps.
+        """
+        found: list[tuple[int, int, int]] = []
+        open_chains: list[tuple[int, int, int, int]] = []  # end in the file, end in the template, words covered, first word
         for end, stop, length in sorted(passages):
-            covered = length
+            covered, first = length, end - length
             open_chains = [c for c in open_chains if c[0] >= end - length - GAP_WORDS - PASSAGE_WORDS]
-            for file_end, template_end, so_far in open_chains:
+            for file_end, template_end, so_far, start in open_chains:
                 new = min(length, end - file_end, stop - template_end)
-                if new > 0 and stop - length - template_end <= GAP_WORDS:
-                    covered = max(covered, so_far + new)
-            open_chains.append((end, stop, covered))
-            best = max(best, covered)
-        return best
+                if new > 0 and stop - length - template_end <= GAP_WORDS and so_far + new > covered:
+                    covered, first = so_far + new, start
+            open_chains.append((end, stop, covered, first))
+            if covered >= least:
+                if found and first < found[-1][1]:  # overlaps the chain before: the fuller one stays
+                    if covered > found[-1][2]:
+                        found[-1] = (first, end, covered)
+                else:
+                    found.append((first, end, covered))
+        return found
+
+
+def read_templates(spark: SparkSession, folder: str) -> dict[str, str]:
+    """License texts of a folder, one license a file, labelled with the file names without their last ending.
+
+    They are few and small, and every task holds the automaton of them all.
+    """
+    files = spark.read.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("name"))
+    return {text: name.rsplit(".", 1)[0] for text, name in files.collect() if license_words(text)}
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -196,12 +251,12 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
             out: list[list] = [[] for _ in range(7)]
             for text in batch.column("text"):
                 words = license_words(text.as_py())
-                places, shares = scanner.scan(words)
+                places, spans = scanner.scan(words)
                 starts, base = [p for p, _ in places], {label for _, label in places}
                 values = (
                     len(words), len(places), min(starts, default=None), max(starts, default=None),
-                    ",".join(sorted(base)), ",".join(sorted(base | shares.keys())),
-                    1.0 if base else min(1.0, max(shares.values(), default=0.0)),
+                    ",".join(sorted(base)), ",".join(sorted(base | {label for _, _, label, _ in spans})),
+                    1.0 if base else max((share for *_, share in spans), default=0.0),
                 )
                 for column, value in zip(out, values, strict=True):
                     column.append(value)
@@ -218,6 +273,27 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
     )
 
 
+def license_spans(documents: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+    """One row for each place in ``documents`` (doc_id, text) that a template covers: doc_id, label, first_word, n_words, share.
+
+    Words count from 0, and ``share`` is the covered part of the template. A notice inside a whole license has its own row.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = LicenseScanner({}, templates)
+        for batch in batches:
+            rows = [
+                {"doc_id": doc_id, "label": label, "first_word": first, "n_words": end - first, "share": share}
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
+                for first, end, label, share in sorted(scanner.scan(license_words(text.as_py()))[1])
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(in_small_batches(scan), "doc_id long, label string, first_word long, n_words long, share double")
+
+
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licenses that every document names or quotes."""
     return scan_licenses(spark.read.parquet(f"{tables}/documents.parquet"))

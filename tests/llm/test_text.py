@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.chat_format import render_conversations
 from riskloom.llm.html_text import extract_main_text, main_text
-from riskloom.llm.licenses import LicenseScanner, SuffixAutomaton, scan_licenses
+from riskloom.llm.licenses import (
+    TEMPLATES,
+    LicenseScanner,
+    SuffixAutomaton,
+    license_spans,
+    license_words,
+    read_templates,
+    scan_licenses,
+)
 from riskloom.llm.toxicity import Lexicon, fit_lexicon, fold, held_out, score_toxicity, toxic_weight, toxicity_scores
 
 
@@ -114,6 +122,29 @@ def test_licenses(documents):
     assert got[6].labels == "bsd" and 0.8 <= got[6].score <= 1
 
 
+def test_every_place_of_a_license_is_found(spark, documents, tmp_path):
+    """The license is made up, and so are its edits: a name put in, and two words changed."""
+    license_text = [f"clause{i}" for i in range(100)]
+    (tmp_path / "own-license.txt").write_text(" ".join(license_text))
+    (tmp_path / "empty.txt").write_text("")
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == {" ".join(license_text): "own-license"}
+    edited = license_text[:30] + ["by", "Some", "Body"] + license_text[30:]
+    edited[60] = edited[61] = "changed"
+    words = ["code"] * 20 + license_text + ["code"] * 40 + edited + ["code"] + license_text[:60]
+    got = license_spans(documents([(1, " ".join(words)), (2, None), (3, ""), (None, " ".join(license_text))]), templates).collect()
+    spans = {(r.doc_id, r.first_word, r.n_words): r.share for r in got}
+    assert spans == {(1, 20, 100): 1.0, (1, 160, 103): 0.98, (None, 0, 100): 1.0}
+    assert license_spans(documents([]), templates).count() == scan_licenses(documents([])).count() == 0
+
+
+def test_whole_licenses_take_one_span_and_their_notice_another(documents):
+    mit = next(t for t, label in TEMPLATES.items() if label == "mit")
+    got = license_spans(documents([(1, f"Copyright 2020 Some Body. {mit} import os")])).collect()
+    assert {(r.label, r.first_word, r.n_words) for r in got} >= {("mit", 4, len(license_words(mit)))}
+    assert {r.label for r in got} == {"mit"}
+
+
 def test_phrases_match_a_plain_search(spark, sf001):
     phrases = {"a b": "x", "b a b": "y", "a": "z", "c a": "w"}
     scanner, rng = LicenseScanner(phrases, {"c a b c b a b": "t"}), random.Random(8)
