@@ -3,7 +3,13 @@
 Each stage takes the documents that the one before it kept: toxic documents go,
 one document of each group of near-duplicates stays, passages that an earlier
 document holds are cut, and what is left is packed into sequences of tokens.
-Between stages the documents are stored in the session's shared work folder.
+Between stages the documents are stored in the session's shared work folder;
+what a stage stores on its way is removed when its result is written.
+
+Defined results: documents with null texts are kept and packed as empty ones;
+of rows that repeat a doc_id one stays; without toxic labels no document is
+toxic; an empty table gives no pieces; other columns of documents pass through
+to the packing.
 """
 
 from __future__ import annotations
@@ -15,7 +21,8 @@ from riskloom.llm.minhash_dedup import drop_near_duplicates
 from riskloom.llm.packing import pack
 from riskloom.llm.substring_dedup import cut_repeated_passages
 from riskloom.llm.toxicity import drop_toxic, fit_lexicon, training_labels
-from riskloom.sources.files import materialize
+from riskloom.session import run_dir
+from riskloom.sources.files import temporary_stages, write_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,5 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table of a tables folder; returns the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        out = f"{run_dir(spark, f'corpus-{name}')}/table"
+        with temporary_stages(spark):
+            write_table(stage(spark, docs, sf_dir), out)
+        docs = spark.read.parquet(out)
     return docs
