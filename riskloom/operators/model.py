@@ -127,9 +127,13 @@ def _scaling_stage(stats: ScalerStats) -> SQLTransformer:
 def fit_classifier(
     train: DataFrame, stats: ScalerStats, max_iter: int = 1000, tol: float = 1e-6, label: str = "label"
 ) -> PipelineModel:
-    """Fit the class-weighted L2 logistic regression on ``train`` (raw feature columns + label)."""
+    """Fit the class-weighted L2 logistic regression on ``train`` (raw feature columns + label).
+
+    ``train`` is read a few times, so pass a stored table. Only its numbers go to MLlib, which caches them itself in
+    compact blocks; a cached ``train`` would be a second copy, and a larger one for each task to read.
+    """
     weights = class_weights(train, label).select(F.col("label").alias(label), "weight")
-    weighted = train.join(F.broadcast(weights), label)
+    weighted = train.select(*stats.features, label).join(F.broadcast(weights), label)
     weight_sum = float(weighted.agg(F.sum("weight")).first()[0])
     lr = LogisticRegression(
         featuresCol="scaled_features",
@@ -147,11 +151,7 @@ def fit_classifier(
         inputCols=[f"scaled_{f}" for f in stats.features], outputCol="scaled_features", handleInvalid="keep"
     )
     pipeline = Pipeline(stages=[_scaling_stage(stats), assembler, lr])
-    cached = weighted.withColumn(label, F.col(label).cast("double")).persist()
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+    return pipeline.fit(weighted.withColumn(label, F.col(label).cast("double")))
 
 
 def coefficients_frame(spark, model: PipelineModel, stats: ScalerStats) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from riskloom.operators import labels
 from riskloom.operators import model as model_ops
 from riskloom.operators.sampling import largest_remainder
+from riskloom.operators.scoring import FEATURES
 from riskloom.plans import labels as label_jobs
 from riskloom.plans import model as model_jobs
 
@@ -77,6 +80,18 @@ def test_fitted_coefficients_zero_the_objective_gradient(spark, sf0001):
     assert list(coef["term"]) == ["intercept", *feats]
 
 
+def test_training_rows_are_cached_once_and_as_numbers(spark, monkeypatch):
+    fit, given = Pipeline.fit, []
+    monkeypatch.setattr(
+        Pipeline, "fit", lambda self, rows: given.append((set(rows.columns), rows.storageLevel)) or fit(self, rows)
+    )
+    rows = [(f"K{i:03d}", i % 2, i % 3, i / 50, float(i % 7), int(i % 5 == 0)) for i in range(450)]
+    train = spark.createDataFrame(rows, ["claim_id", *FEATURES, "label"]).withColumn("features", F.array(*FEATURES))
+    model_ops.fit_classifier(train, model_ops.fit_scaler(train))
+    # MLlib caches what it is given itself.
+    assert given == [({*FEATURES, "label", "weight"}, StorageLevel.NONE)]
+
+
 def test_reloaded_model_predicts_the_same(spark, sf0001):
     split = model_jobs.split_feature_matrix(spark, sf0001)
     train = split.filter("in_holdout = 0").drop("in_holdout", "features")
